@@ -20,19 +20,13 @@ def without_retries(requests: DataFrame) -> DataFrame:
 
 def browse_kind() -> Column:
     """What a row of the browse log asks for."""
-    tab = F.col("tab")
-    return (
-        F.when((tab == "database") & (F.col("film_key") != ""), LOOKUP)
-        .when(tab == "database", PAGE)
-        .when(tab == "cluster", DETAIL)
-        .when(tab == "charts", CHARTS)
-        .otherwise(UNROUTED)
-    )
+    kinds = [F.when(condition, kind) for kind, condition in _conditions().items()]
+    return F.coalesce(*kinds, F.lit(UNROUTED))
 
 
 def of_kind(browse_requests: DataFrame, kind: str) -> DataFrame:
-    """The distinct requests of one kind in the browse log."""
-    return without_retries(browse_requests.where(browse_kind() == kind))
+    """The distinct requests of one known kind in the browse log."""
+    return without_retries(browse_requests.where(_conditions()[kind]))
 
 
 def liked_films(like_requests: DataFrame) -> DataFrame:
@@ -41,3 +35,13 @@ def liked_films(like_requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id", F.posexplode(id_list(F.col("liked"))).alias("position", "film_id")
     )
+
+
+def _conditions() -> dict[str, Column]:
+    tab, film_key = F.col("tab"), F.col("film_key")
+    return {
+        LOOKUP: (tab == "database") & (film_key != ""),
+        PAGE: (tab == "database") & (film_key.isNull() | (film_key == "")),
+        DETAIL: tab == "cluster",
+        CHARTS: tab == "charts",
+    }

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,9 +107,9 @@ class VectorIndex:
                 return nothing
             return task(tile_queries, vector_tasks.sorted_films(tile_films))
 
-        tile = ["cell", "shard", "lane"]
         visits = self._with_excluded(visits, excluded)
-        return visits.groupBy(tile).cogroup(films.groupBy(tile)).applyInArrow(run, schema)
+        query_tiles = _by_tile(visits, "query_id", "features", "floor", "excluded")
+        return query_tiles.cogroup(_by_tile(films, "film_id", "features")).applyInArrow(run, schema)
 
     def _with_excluded(self, visits: DataFrame, excluded: DataFrame | None) -> DataFrame:
         """Give each visit the query's excluded films in that shard, which bounds the list."""
@@ -124,6 +124,12 @@ class VectorIndex:
         return visits.join(lists, visit, "left")
 
 
+def _by_tile(rows: DataFrame, *columns: str) -> GroupedData:
+    tile = ("cell", "shard", "lane")
+    # Both sides of the co-grouping share an ancestor; new aliases keep their columns apart.
+    return rows.select([F.col(name).alias(name) for name in (*tile, *columns)]).groupBy(*tile)
+
+
 def _each_below(bound: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), bound - 1))
 

@@ -84,7 +84,8 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five high-scoring films of every stored user, found without scoring all films."""
-    return recommend.recommend_for_users(*_vectors(spark, data_dir), search=approx_top_matches)
+    picks = recommend.recommend_for_users(*_vectors(spark, data_dir), search=approx_top_matches)
+    return picks.select("user_id", "film_id", "score", "pick_no")
 
 
 def publish_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:

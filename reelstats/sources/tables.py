@@ -32,9 +32,14 @@ SCHEMAS = {
 BYTES_PER_BATCH = 64 * 2**30
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table. Columns beyond its declared schema are ignored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -46,7 +51,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read an input table as a stream: first its present files, then those added to it."""
-    require_paths(spark, f"{data_dir}/{name}.parquet")
+    require_paths(spark, table_path(data_dir, name))
     # The file source takes a plain path for a folder; a pattern also matches a single file.
     return (
         spark.readStream.schema(SCHEMAS[name])
