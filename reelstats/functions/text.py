@@ -18,7 +18,9 @@ def strip(text: Column) -> Column:
 
 def clean_text(text: Column) -> Column:
     """Fit text on one line of a delimited file: tabs and line breaks become spaces, then strip."""
-    return strip(F.translate(text, "\t\n\r", "   "))
+    for character in "\t\n\r":
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return strip(text)
 
 
 def or_default(text: Column, default: str) -> Column:

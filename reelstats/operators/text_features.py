@@ -26,8 +26,11 @@ def with_tokens(films: DataFrame, separator: str = AT_WHITE_SPACE) -> DataFrame:
 
 def token_rows(tokenized: DataFrame) -> DataFrame:
     """One row per film and token, with ``token_no`` counting from 1 in text order."""
-    tokens = tokenized.select("film_id", F.posexplode("tokens").alias("position", "token"))
-    return tokens.select("film_id", (F.col("position") + 1).alias("token_no"), "token")
+    # A plain posexplode makes Spark test for empty arrays first, tokenizing each text three times.
+    tokens = tokenized.select("film_id", F.posexplode_outer("tokens").alias("position", "token"))
+    return tokens.where(F.isnotnull("position")).select(
+        "film_id", (F.col("position") + 1).alias("token_no"), "token"
+    )
 
 
 def with_tf_idf(tokenized: DataFrame, buckets: int = TERM_BUCKETS) -> DataFrame:

@@ -165,8 +165,6 @@ def _scan_broadcast(
         return local_frame(spark, [], schema)
     shared = spark.sparkContext.broadcast(tuple(vector_tasks.sorted_films(table)))
 
-    # Queries are few bytes but much work, so they are spread by count rather than by size.
-    queries = queries.repartition(task_count(spark), "query_id")
     if excluded is None:
         queries = queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
     else:
@@ -179,7 +177,8 @@ def _scan_broadcast(
         for batch in batches:
             yield from task(pa.table(batch), vector_tasks.Films(*shared.value)).to_batches()
 
-    return queries.mapInArrow(run, schema)
+    # Queries are few bytes but much work, so they are spread by count rather than by size.
+    return queries.repartition(task_count(spark), F.xxhash64("query_id")).mapInArrow(run, schema)
 
 
 def _best(picks: DataFrame, count: int) -> DataFrame:

@@ -16,8 +16,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RANKED_DECIMALS = 9
 
 # A block of scores this size stays in the processor's cache.
-BLOCK_QUERIES = 128
-BLOCK_FILMS = 1024
+BLOCK_QUERIES = 256
+BLOCK_FILMS = 256
+
+# A search remembers one number per query and block of films, for this many queries at a time.
+CHUNK_QUERIES = 4096
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -44,36 +47,49 @@ def sorted_films(table: pa.Table) -> Films:
     return Films(table["film_id"].to_numpy(), matrix(table["features"]))
 
 
-def _score_blocks(queries: pa.Table, films: Films) -> Iterator[tuple[slice, int, np.ndarray]]:
-    """Dot products block by block, as query rows, first film and scores; -inf where excluded."""
-    vectors = matrix(queries["features"])
-    excluded_ids = np.asarray(pc.list_flatten(queries["excluded"]))
-    present = np.isin(excluded_ids, films.ids)
-    excluded_rows = np.asarray(pc.list_parent_indices(queries["excluded"]))[present]
-    excluded_films = np.searchsorted(films.ids, excluded_ids[present])
-    for first_query in range(0, len(vectors), BLOCK_QUERIES):
-        rows = slice(first_query, first_query + BLOCK_QUERIES)
-        own = slice(*np.searchsorted(excluded_rows, [rows.start, rows.stop]))
-        for first in range(0, len(films.ids), BLOCK_FILMS):
-            scores = vectors[rows] @ films.vectors[first : first + BLOCK_FILMS].T
-            columns = excluded_films[own] - first
-            inside = (columns >= 0) & (columns < BLOCK_FILMS)
-            scores[excluded_rows[own][inside] - first_query, columns[inside]] = -np.inf
-            yield rows, first, scores
+class _Queries:
+    """Queries with ``query_id``, ``features``, a ``floor`` to score above and ``excluded`` ids."""
+
+    def __init__(self, table: pa.Table | pa.RecordBatch, films: Films):
+        self.ids, self.floors = table["query_id"].to_numpy(), table["floor"].to_numpy()
+        self.vectors, self.films = matrix(table["features"]), films
+        excluded_ids = np.asarray(pc.list_flatten(table["excluded"]))
+        places = np.searchsorted(films.ids, excluded_ids).clip(max=len(films.ids) - 1)
+        present = np.flatnonzero(films.ids[places] == excluded_ids)
+        by_film = present[np.argsort(places[present])]
+        self.excluded_rows = np.asarray(pc.list_parent_indices(table["excluded"]))[by_film]
+        self.excluded_films = places[by_film]
+
+    def scores(self, rows: np.ndarray, first: int) -> np.ndarray:
+        """Ascending query rows times the block of films from ``first``; -inf where excluded."""
+        scores = self.vectors[rows] @ self.films.vectors[first : first + BLOCK_FILMS].T
+        block = slice(*np.searchsorted(self.excluded_films, [first, first + BLOCK_FILMS]))
+        places = np.searchsorted(rows, self.excluded_rows[block]).clip(max=len(rows) - 1)
+        asked = rows[places] == self.excluded_rows[block]
+        scores[places[asked], self.excluded_films[block][asked] - first] = -np.inf
+        return scores
 
 
 def best_matches(queries: pa.Table, films: Films, count: int) -> pa.Table:
-    """Each query's ``count`` best films among those that score above its ``floor``."""
-    floors = queries["floor"].to_numpy()
-    best_scores = np.full((len(floors), count), -np.inf)
-    best_films = np.zeros((len(floors), count), dtype=np.int64)
-    for block, first, scores in _score_blocks(queries, films):
-        improved = scores.max(axis=1) > np.maximum(floors[block], best_scores[block, -1])
-        rows, scores = block.start + np.flatnonzero(improved), scores[improved]
-        offered = np.where(scores > floors[rows, None], scores.round(RANKED_DECIMALS), -np.inf)
+    """Each query's ``count`` best films among those that score above its floor."""
+    chunks = queries.combine_chunks().to_batches(CHUNK_QUERIES)
+    return pa.concat_tables([_best_of_chunk(_Queries(chunk, films), count) for chunk in chunks])
+
+
+def _best_of_chunk(queries: _Queries, count: int) -> pa.Table:
+    best_scores = np.full((len(queries.ids), count), -np.inf)
+    best_films = np.zeros((len(queries.ids), count), dtype=np.int64)
+    for block, contenders in enumerate(_contenders(queries, count)):
+        if not contenders.any():
+            continue
+        rows, first = np.flatnonzero(contenders), block * BLOCK_FILMS
+        scores = queries.scores(rows, first)
+        improved = scores.max(axis=1) > best_scores[rows, -1]
+        rows, scores = rows[improved], scores[improved]
+        scores[scores <= queries.floors[rows, None]] = -np.inf
         # Earlier films come first and argmax takes the first maximum, so ties go to the lower id.
-        contest, holders = np.hstack([best_scores[rows], offered]), best_films[rows]
-        each = np.arange(len(rows))
+        contest = np.hstack([best_scores[rows], scores.round(RANKED_DECIMALS)])
+        each, holders = np.arange(len(rows)), best_films[rows]
         for place in range(count):
             winner = contest.argmax(axis=1)
             holder = holders[each, np.minimum(winner, count - 1)]
@@ -83,32 +99,59 @@ def best_matches(queries: pa.Table, films: Films, count: int) -> pa.Table:
 
     rows, places = np.nonzero(np.isfinite(best_scores))
     picked = best_films[rows, places]
-    # A matrix product's last bit depends on the position in the block; this sum's does not.
-    scores = (matrix(queries["features"])[rows] * films.vectors[picked]).sum(axis=1)
     return pa.table(
         {
-            "query_id": queries["query_id"].to_numpy()[rows],
+            "query_id": queries.ids[rows],
             "pick_no": (places + 1).astype(np.int32),
-            "film_id": films.ids[picked],
-            "score": scores,
+            "film_id": queries.films.ids[picked],
+            # A matrix product's last bit depends on the position in the block; this sum's does not.
+            "score": (queries.vectors[rows] * queries.films.vectors[picked]).sum(axis=1),
         }
     )
 
 
+def _contenders(queries: _Queries, count: int) -> np.ndarray:
+    """Per block of films, the queries that may have a pick in it.
+
+    A quick pass in single precision finds each block's peak score. A query's picks reach at least
+    its ``count``-th highest peak, so a block that stays below that by more than the rounding error
+    holds none of them.
+    """
+    distinct, copy_of = np.unique(queries.vectors, axis=0, return_inverse=True)
+    # Scaled to lengths of at most 1, no score overflows and all share one error bound.
+    lengths = np.linalg.norm(distinct, axis=1).clip(min=1e-100)
+    longest_film = max(np.linalg.norm(queries.films.vectors, axis=1).max(), 1e-100)
+    films = _blocks((queries.films.vectors / longest_film).astype(np.float32), BLOCK_FILMS)
+    directions = _blocks((distinct / lengths[:, None]).astype(np.float32))
+    peaks = np.hstack([[(block @ some.T).max(axis=0) for block in films] for some in directions])
+    peaks, scale = peaks[:, copy_of], lengths[copy_of] * longest_film
+
+    # A peak may belong to an excluded film, so such a block proves nothing about the others.
+    proven = np.pad(peaks.T, [(0, 0), (0, count)], constant_values=-np.inf)
+    proven[queries.excluded_rows, queries.excluded_films // BLOCK_FILMS] = -np.inf
+    bar = np.maximum(np.partition(proven, -count, axis=1)[:, -count], queries.floors / scale)
+    error = 2 * (distinct.shape[1] + 2) * np.finfo(np.float32).eps + 10.0**-RANKED_DECIMALS / scale
+    return peaks >= bar - error
+
+
 def match_totals(queries: pa.Table, films: Films) -> pa.Table:
-    """Per query, the number, the highest and the sum of the scores above its ``floor``."""
-    floors = queries["floor"].to_numpy()
-    matches, total = np.zeros(len(floors), dtype=np.int64), np.zeros(len(floors))
-    best = np.full(len(floors), -np.inf)
-    for rows, _, scores in _score_blocks(queries, films):
-        passed = scores > floors[rows, None]
-        matches[rows] += np.count_nonzero(passed, axis=1)
-        total[rows] += np.where(passed, scores, 0.0).sum(axis=1)
-        best[rows] = np.maximum(best[rows], scores.max(axis=1))
+    """Per query, the number, the highest and the sum of the scores above its floor."""
+    blocks = queries.combine_chunks().to_batches(BLOCK_QUERIES)
+    return pa.concat_tables([_totals_of_block(_Queries(block, films)) for block in blocks])
+
+
+def _totals_of_block(queries: _Queries) -> pa.Table:
+    rows = np.arange(len(queries.ids))
+    matches, total, best = np.zeros_like(rows), np.zeros(len(rows)), np.full(len(rows), -np.inf)
+    for first in range(0, len(queries.films.ids), BLOCK_FILMS):
+        scores = queries.scores(rows, first)
+        best = np.maximum(best, scores.max(axis=1))
+        passed = scores > queries.floors[:, None]
+        matches += passed.sum(axis=1, dtype=np.int16)
+        # Excluded films get a finite score here, since -inf times zero is no number.
+        total += np.einsum("ij,ij->i", scores.clip(-1e300, 1e300, out=scores), passed)
     best = pa.array(best, mask=matches == 0)
-    return pa.table(
-        {"query_id": queries["query_id"], "matches": matches, "best": best, "total": total}
-    )
+    return pa.table({"query_id": queries.ids, "matches": matches, "best": best, "total": total})
 
 
 def nearest_axes(vectors: np.ndarray, axes: np.ndarray) -> pa.Array:
@@ -166,5 +209,5 @@ def _angles(projections: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 
 
-def _blocks(rows: np.ndarray) -> list[np.ndarray]:
-    return np.split(rows, range(BLOCK_QUERIES, len(rows), BLOCK_QUERIES))
+def _blocks(rows: np.ndarray, size: int = BLOCK_QUERIES) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))

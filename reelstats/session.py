@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes building large plans slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 12
