@@ -33,10 +33,11 @@ def _ingest(workspace: Workspace, args: argparse.Namespace) -> None:
     ingest.warehouse_summary(workspace).show()
 
 
-def _refresh(workspace: Workspace, _args: argparse.Namespace) -> None:
+def _refresh(workspace: Workspace, args: argparse.Namespace) -> None:
     """From the warehouse, train the recommender, sync the catalogue and segment the films."""
     table = workspace.warehouse.table
-    rebuild.refresh_serving_tables(workspace, table("movies"), table("ratings"))
+    ratings = rating_streams.streamed_ratings(workspace) if args.streamed else table("ratings")
+    rebuild.refresh_serving_tables(workspace, table("movies"), ratings)
 
 
 def _train(workspace: Workspace, _args: argparse.Namespace) -> None:
@@ -69,6 +70,12 @@ def _report(workspace: Workspace, _args: argparse.Namespace) -> None:
     metrics_report(workspace.model_metrics.read()).orderBy("model_id").show(truncate=False)
 
 
+def _superseded(workspace: Workspace, _args: argparse.Namespace) -> None:
+    """List the folders of replaced table and model versions, which nothing here deletes."""
+    for folder in workspace.superseded():
+        print(folder)
+
+
 # Per streaming job: its function, the table that it follows and the fixed inputs that it needs.
 _STREAMS = {
     "ratings": (rating_streams.curate_ratings, "raw_ratings", ["mapping"]),
@@ -128,7 +135,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("ingest", _ingest, exports)
-    command("refresh", _refresh)
+    command("refresh", _refresh).add_argument(
+        "--streamed", action="store_true", help="learn from the ratings that the stream appended"
+    )
     command("train", _train)
     command("sync", _sync)
     command("rebuild", _rebuild, exports).add_argument(
@@ -136,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("serve", _serve, tables)
     command("report", _report)
+    command("superseded", _superseded)
     stream = command("stream", _stream, tables)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="like '1 minute'; without it, stop once caught up")

@@ -61,7 +61,7 @@ def main_genre_counts(films: DataFrame, genre_names: DataFrame) -> DataFrame:
 def top_genres(counts: DataFrame, limit: int = TOP_GENRES) -> DataFrame:
     """The genres with the most films and their ``place``; ties go to the lower label."""
     order = [F.desc("films"), F.asc("genre")]
-    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    place = F.row_number().over(Window.orderBy(*order))
     return counts.orderBy(*order).limit(limit).withColumn("place", place)
 
 

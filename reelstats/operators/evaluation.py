@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.draws import SEED, draw_below
+from reelstats.session import task_count
 
 HELD_OUT_PERCENT = 20
 FOLDS = 3
 
+# The copies of one row are restored in runs of at most this many.
+COPIES_PER_RUN = 100_000
+
 
 def with_split(
     frame: DataFrame,
@@ -20,14 +24,28 @@ def with_split(
 ) -> DataFrame:
     """Add ``held_out``, and for the other rows a cross-validation ``fold``, both at random.
 
-    The draws depend only on ``key`` and ``seed``. Rows with an equal key stay together, so no copy
-    of a test row is trained on.
+    The draws depend only on ``key`` and ``seed``, so rows with an equal key stay together.
     """
     held_out = draw_below(100, "hold-out", key, seed) < held_out_percent
     fold = F.when(~held_out, draw_below(folds, "fold", key, seed))
     return frame.withColumns({"held_out": held_out, "fold": fold})
 
 
+def with_copy_numbers(frame: DataFrame, run_length: int = COPIES_PER_RUN) -> DataFrame:
+    """Add ``copy_no``, which counts identical rows from 0 and so makes every row distinct.
+
+    Copies are counted and then restored, rather than sorted. Where there are many, their runs are
+    spread over tasks.
+    """
+    counted = frame.groupBy(frame.columns).agg((F.count("*") - 1).alias("last"))
+    run_starts = F.explode(F.sequence(F.lit(0), "last", F.lit(run_length)))
+    few = counted.where(F.col("last") < run_length).withColumn("first", F.lit(0))
+    many = counted.where(F.col("last") >= run_length).withColumn("first", run_starts)
+    runs = few.union(many.repartition(task_count(frame.sparkSession), *many.columns))
+    numbers = F.sequence("first", F.least("last", F.col("first") + run_length - 1))
+    return runs.select(*frame.columns, F.explode(numbers).alias("copy_no"))
+
+
 def usable_folds(fold_sizes: Mapping[int | None, int]) -> list[int]:
     """The folds that have rows to score and leave other rows to learn from."""
     folds = sorted(fold for fold in fold_sizes if fold is not None)

@@ -10,16 +10,14 @@ MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 32
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join facts to a computed lookup table so that adaptive execution can split hot keys.
+def join_lookup(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join facts to a lookup table so that adaptive execution can split the facts' hot keys.
 
     Spark splits a skewed partition only if both sides come straight out of a shuffle. A lookup that
     was just grouped by the join key needs no shuffle, which would leave the hot key in one task.
-    Rebalancing it restores that shuffle. Spark still broadcasts it if it measures it to be small.
+    Recomputing its key hides that grouping. Spark still broadcasts a side that it finds small.
     """
-    return facts.join(lookup.hint("rebalance"), on, how)
+    return facts.join(lookup.withColumn(on, F.greatest(on, on)), on, how)
 
 
 def join_stream_lookup(

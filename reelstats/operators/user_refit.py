@@ -55,14 +55,15 @@ def refit_users(
 def _partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per user, the rating count and the summed products among film entries and rating."""
 
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        values = np.column_stack([matrix(batch["features"]), batch["rating"]])
-        counts = batch["count"].to_numpy()[:, None]
-        left, right = np.triu_indices(values.shape[1])
-        return np.hstack([counts, (values * counts)[:, left] * values[:, right]])
-
-    rows = ((batch["user_id"].to_numpy(), products(batch)) for batch in _slices(batches))
-    for users, sums in _sum_by_user(rows):
+    def products(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        users, starts = np.unique(batch["user_id"], return_index=True)
+        counts = batch["count"].to_numpy()
+        values = np.array([*matrix(batch["features"]).T, batch["rating"].to_numpy()])
+        upper_triangle = (values[row:] * (values[row] * counts) for row in range(len(values)))
+        sums = [np.add.reduceat(terms, starts, axis=1) for terms in upper_triangle]
+        return users, np.vstack([np.add.reduceat(counts, starts), *sums]).T
+
+    for users, sums in _sum_by_user(map(products, _slices(batches))):
         yield pa.record_batch({"user_id": users, "sums": _row_lists(sums)})
 
 

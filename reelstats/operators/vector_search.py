@@ -30,6 +30,9 @@ TOTALS = "query_id bigint, matches bigint, best double, total double"
 # Enough queries to measure recall to within about one percentage point.
 PILOT_QUERIES = 1000
 
+# With fewer cells than this, an approximate search has too little to choose from.
+MIN_APPROX_CELLS = 32
+
 
 @dataclass(frozen=True)
 class SearchLimits:
@@ -57,25 +60,11 @@ def top_matches(
     nine decimals, ties by lower film id.
     """
     queries = _with_floor(queries, above)
-    task = partial(vector_tasks.best_matches, count=count)
     film_count, size = _measure(films)
     if size <= limits.broadcast_bytes:
+        task = partial(vector_tasks.best_matches, count=count)
         return _scan_broadcast(queries, films, excluded, task, PICKS)
-
-    # The picks from a query's most promising cell set a bar that most other cells cannot reach.
-    index = _exact_index(films, film_count, limits)
-    probing = checkpoint(queries.withColumn("cells", index.promising_cells(1, count)))
-    first_picks = checkpoint(_best(index.scan(probing, excluded, task, PICKS), count))
-    tie_margin = 2 * 10.0**-vector_tasks.RANKED_DECIMALS * F.greatest(F.abs("score"), F.lit(1))
-    bars = first_picks.where(F.col("pick_no") == count).select(
-        "query_id", (F.col("score") - tie_margin).alias("bar")
-    )
-    remaining = checkpoint(
-        probing.join(bars, "query_id", "left")
-        .withColumn("floor", F.greatest("floor", "bar"))
-        .withColumn("cells", F.array_except(index.reachable_cells(), "cells"))
-    )
-    return _best(first_picks.union(index.scan(remaining, excluded, task, PICKS)), count)
+    return _search_index(_index(films, film_count, limits), queries, excluded, count)
 
 
 def approx_top_matches(
@@ -96,20 +85,16 @@ def approx_top_matches(
     if not film_count:
         return local_frame(films.sparkSession, [], PICKS)
     queries = checkpoint(_with_floor(queries, above))
-    index = VectorIndex(films, film_count, math.isqrt(film_count), limits.tile_rows)
-    task = partial(vector_tasks.best_matches, count=count)
-
-    def search(some_queries: DataFrame, probes: int) -> DataFrame:
-        routed = some_queries.withColumn("cells", index.promising_cells(probes, count))
-        return _best(index.scan(checkpoint(routed), excluded, task, PICKS), count)
-
+    index = _index(films, film_count, limits, min(MIN_APPROX_CELLS, math.isqrt(film_count)))
     pilot = queries.where(has_direction()).orderBy(draw("pilot", ["query_id"])).limit(PILOT_QUERIES)
+    pilot = checkpoint(pilot.withColumn("cells", F.lit(index.cones.cells)))
     exact_picks = (
-        search(pilot, len(index.cones.cells))
+        _picks(index, pilot, excluded, count)
         .join(index.films.select("film_id", "cell"), "film_id")
         .join(pilot, "query_id")
     )
-    return search(queries, _probes_needed(exact_picks, index.cones, recall))
+    probes = _probes_needed(exact_picks, index.cones, recall)
+    return _search_index(index, queries, excluded, count, probes)
 
 
 def match_statistics(
@@ -126,7 +111,7 @@ def match_statistics(
         queries = checkpoint(queries)
         totals = _scan_broadcast(queries, films, excluded, vector_tasks.match_totals, TOTALS)
     else:
-        index = _exact_index(films, film_count, limits)
+        index = _index(films, film_count, limits)
         queries = checkpoint(queries.withColumn("cells", index.reachable_cells()))
         totals = index.scan(queries, excluded, vector_tasks.match_totals, TOTALS)
     every_query = queries.select("query_id", F.lit(0).alias("matches"))
@@ -150,8 +135,10 @@ def _measure(films: DataFrame) -> tuple[int, int]:
     return films.agg(F.count("*"), F.zeroifnull(F.sum(8 * (F.size("features") + 1)))).first()
 
 
-def _exact_index(films: DataFrame, film_count: int, limits: SearchLimits) -> VectorIndex:
-    cells = math.ceil(film_count / limits.films_per_cell)
+def _index(
+    films: DataFrame, film_count: int, limits: SearchLimits, min_cells: int = 1
+) -> VectorIndex:
+    cells = max(math.ceil(film_count / limits.films_per_cell), min_cells)
     return VectorIndex(films, film_count, cells, limits.tile_rows)
 
 
@@ -181,6 +168,38 @@ def _scan_broadcast(
     return queries.repartition(task_count(spark), F.xxhash64("query_id")).mapInArrow(run, schema)
 
 
+def _search_index(
+    index: VectorIndex,
+    queries: DataFrame,
+    excluded: DataFrame | None,
+    count: int,
+    probes: int | None = None,
+) -> DataFrame:
+    """Search each query's most promising cell, then those that could beat the picks from there.
+
+    With ``probes``, only that many of the most promising cells come into question.
+    """
+    probing = checkpoint(queries.withColumn("cells", index.promising_cells(1, count)))
+    first_picks = checkpoint(_picks(index, probing, excluded, count))
+    tie_margin = 2 * 10.0**-vector_tasks.RANKED_DECIMALS * F.greatest(F.abs("score"), F.lit(1))
+    bars = first_picks.where(F.col("pick_no") == count).select(
+        "query_id", (F.col("score") - tie_margin).alias("bar")
+    )
+    cells = F.array_except(index.reachable_cells(), "cells")
+    if probes is not None:
+        cells = F.array_intersect(cells, index.promising_cells(probes, count))
+    raised = probing.join(bars, "query_id", "left").withColumn("floor", F.greatest("floor", "bar"))
+    remaining = checkpoint(raised.withColumn("cells", cells))
+    return _best(first_picks.union(_picks(index, remaining, excluded, count)), count)
+
+
+def _picks(
+    index: VectorIndex, routed: DataFrame, excluded: DataFrame | None, count: int
+) -> DataFrame:
+    task = partial(vector_tasks.best_matches, count=count)
+    return _best(index.scan(routed, excluded, task, PICKS), count)
+
+
 def _best(picks: DataFrame, count: int) -> DataFrame:
     """Merge the picks that a query got from several tiles."""
     ranked_score = F.rint(F.col("score") * 10.0**vector_tasks.RANKED_DECIMALS)

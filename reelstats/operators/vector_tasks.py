@@ -16,7 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RANKED_DECIMALS = 9
 
 # A block of scores this size stays in the processor's cache.
-BLOCK_QUERIES = 256
+BLOCK_QUERIES = 512
 BLOCK_FILMS = 256
 
 # A search remembers one number per query and block of films, for this many queries at a time.
@@ -117,7 +117,9 @@ def _contenders(queries: _Queries, count: int) -> np.ndarray:
     its ``count``-th highest peak, so a block that stays below that by more than the rounding error
     holds none of them.
     """
-    distinct, copy_of = np.unique(queries.vectors, axis=0, return_inverse=True)
+    as_bytes = queries.vectors.view(f"V{queries.vectors[0].nbytes}").ravel()
+    _, originals, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+    distinct = queries.vectors[originals]
     # Scaled to lengths of at most 1, no score overflows and all share one error bound.
     lengths = np.linalg.norm(distinct, axis=1).clip(min=1e-100)
     longest_film = max(np.linalg.norm(queries.films.vectors, axis=1).max(), 1e-100)

@@ -61,15 +61,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: later readers prune columns and know the size.
-
-    The table is read back by ``spark``, by default the frame's own session.
-    """
-    spark = spark or frame.sparkSession
-    folder = scratch_folder(spark)
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: later readers prune columns and know the size."""
+    folder = scratch_folder(frame.sparkSession)
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def local_frame(

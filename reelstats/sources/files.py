@@ -1,6 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelstats.session import scratch_folder
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,3 +39,24 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder if need be. An existing file is an error."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that stores a DataFrame as Parquet for the length of the block.
+
+    The tables go to a folder that is created here under a new name, and only that is removed.
+    """
+    folder = scratch_folder(spark)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+    def stage(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield stage
+    finally:
+        file_system.delete(location, True)

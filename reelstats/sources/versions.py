@@ -40,6 +40,8 @@ class Versions:
         number = int(names[-1].split("-")[0]) + 1 if names else 1
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
         write(f"{self.path}/{name}")
+        if self._names() != names:
+            raise RuntimeError(f"Another job published to {self.path} meanwhile; run this one again")
         create_marker(self.spark, f"{self.path}/{_MARKERS}/{name}")
         return f"{self.path}/{name}"
 
@@ -49,6 +51,12 @@ class Versions:
         full = [place for place, version in enumerate(versions) if version.label == FULL]
         return versions[max(full, default=0) :]
 
+    def superseded(self) -> list[str]:
+        """The folders that a full version has replaced. They can go once no job reads them."""
+        folders = [f"{self.path}/{name}" for name in self._names()]
+        current = {version.folder for version in self.current()}
+        return [folder for folder in folders if folder not in current]
+
     def latest(self) -> str:
         """The newest folder. Raises ``FileNotFoundError`` if nothing was published yet."""
         versions = self.current()

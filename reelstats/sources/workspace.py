@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from reelstats.session import scratch_folder
+from reelstats.sources.files import list_names
 from reelstats.sources.keyed_table import KeyedTable
 from reelstats.sources.tables import SCHEMAS
 from reelstats.sources.versions import SnapshotTable, Versions
@@ -67,6 +68,15 @@ class Workspace:
         """The stored versions of a table's text export."""
         return Versions(self.spark, f"{self.root}/exports/{name}")
 
+    def superseded(self) -> list[str]:
+        """The folders of all replaced versions, for a retention job to remove."""
+        return [
+            folder
+            for area in ("warehouse", "tables", "models", "exports")
+            for name in list_names(self.spark, f"{self.root}/{area}")
+            for folder in Versions(self.spark, f"{self.root}/{area}/{name}").superseded()
+        ]
+
     def table_path(self, name: str) -> str:
         """The folder of a table outside the warehouse."""
         return f"{self.root}/tables/{name}"

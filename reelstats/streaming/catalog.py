@@ -13,7 +13,7 @@ from reelstats.operators.catalog import FACT_COLUMNS, catalog_facts
 from reelstats.operators.films import tidy_films
 from reelstats.operators.model_metrics import supplied_cells
 from reelstats.plans.catalog import CHARTS_TABLE
-from reelstats.session import scratch_table
+from reelstats.sources.files import staging_area
 from reelstats.sources.workspace import Workspace
 from reelstats.streaming import runtime
 
@@ -47,7 +47,8 @@ def refresh_dashboard(
     table = workspace.snapshot_table(CHARTS_TABLE)
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
-        table.replace(dashboard.charts(scratch_table(totals, workspace.spark), genre_names))
+        with staging_area(workspace.spark) as stage:
+            table.replace(dashboard.charts(stage(totals), genre_names))
 
     writer = dashboard.chart_totals(new_films).writeStream.outputMode("complete")
     return runtime.start(writer.foreachBatch(publish), workspace, CHARTS_TABLE, interval)

@@ -10,14 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelstats.session import scratch_table
+from reelstats.sources.files import staging_area
 from reelstats.sources.keyed_table import KeyedTable
 from reelstats.sources.versions import BatchLog
 from reelstats.sources.workspace import Workspace
 
-# State that never expires has to live on disk rather than on the heap.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires has to live on disk, and a batch should upload only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start(
@@ -31,14 +36,15 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", workspace.stream_path(name))
     settings = workspace.spark.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
+    unset = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
     # A query copies the session's settings as it starts, so the session can be left as it was.
-    settings.set(_STATE_STORE, _ROCKS_DB)
     try:
+        for key in unset:
+            settings.set(key, STATE_SETTINGS[key])
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE)
+        for key in unset:
+            settings.unset(key)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -81,7 +87,8 @@ def answering(
     def append(batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful steps exactly once, even when it is then skipped, and
         # lets the operator work on it with adaptive execution.
-        stored = scratch_table(batch, log.spark)
-        log.append_once(batch_id, lambda: answer(stored))
+        with staging_area(log.spark) as stage:
+            stored = stage(batch)
+            log.append_once(batch_id, lambda: answer(stored))
 
     return requests.writeStream.foreachBatch(append)

@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.session import local_frame, shared_folder
+from reelstats.session import local_frame, scratch_table, shared_folder
 from reelstats.sources import keyed_table
+from reelstats.sources.files import exists, staging_area
 from reelstats.sources.versions import FULL
 from reelstats.sources.workspace import Workspace
 from tests.odd_tables import day
@@ -70,6 +71,35 @@ def test_a_late_older_write_does_not_replace_a_newer_one(spark, workspace):
     assert workspace.model_metrics.read().collect() == [newer]
 
 
+def test_a_write_that_another_has_overtaken_is_refused(spark, workspace):
+    report = workspace.snapshot_table("report")
+
+    def write_slowly(folder):
+        report.replace(spark.range(1))
+        spark.range(2).write.parquet(folder)
+
+    with pytest.raises(RuntimeError, match="Another job"):
+        report.publish(write_slowly)
+    assert report.read().count() == 1
+
+
+def test_only_replaced_versions_are_listed_as_superseded(spark, workspace, table):
+    update = local_frame(spark, [(3, "three", 3.0)], SCHEMA)
+    table.upsert_small(update)
+    assert workspace.superseded() == []
+    replaced = [version.folder for version in table.versions.current()]
+    table.upsert(update)
+    assert workspace.superseded() == replaced
+
+
+def test_a_staging_area_removes_its_own_tables_and_nothing_else(spark):
+    kept = scratch_table(spark.range(3))
+    with staging_area(spark) as stage:
+        staged = stage(spark.range(5))
+        assert staged.count() == 5
+    assert not exists(spark, staged.inputFiles()[0]) and kept.count() == 3
+
+
 def test_reading_what_was_never_written_raises(workspace):
     for read in (
         workspace.catalog.read,
