@@ -10,6 +10,7 @@ from reelstats.functions.display import GENRE_LABELS
 from reelstats.operators.model_metrics import metrics_report
 from reelstats.operators.ratings import film_mapping
 from reelstats.plans import box_office, catalog, ingest, rebuild, recommender, serving
+from reelstats.queries import all_queries
 from reelstats.session import build_session, local_frame
 from reelstats.sources.files import exists
 from reelstats.sources.tables import SCHEMAS, read_table, read_tables, stream_table, table_path
@@ -37,7 +38,7 @@ def _refresh(workspace: Workspace, args: argparse.Namespace) -> None:
     """From the warehouse, train the recommender, sync the catalogue and segment the films."""
     table = workspace.warehouse.table
     ratings = rating_streams.streamed_ratings(workspace) if args.streamed else table("ratings")
-    rebuild.refresh_serving_tables(workspace, table("movies"), ratings)
+    rebuild.refresh_serving_tables(workspace, table("movies"), ratings, approximate=args.approx)
 
 
 def _train(workspace: Workspace, _args: argparse.Namespace) -> None:
@@ -103,6 +104,12 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
     start(workspace, *inputs, interval=args.interval).awaitTermination()
 
 
+def _query(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Run a ready-made query and store its result as the table query_<name>."""
+    result = all_queries()[args.name](workspace.spark, args.data)
+    workspace.snapshot_table(f"query_{args.name}").replace(result).show()
+
+
 def _exports(args: argparse.Namespace) -> ingest.RawExports:
     return ingest.RawExports(args.films, args.credits, args.links, args.ratings)
 
@@ -135,9 +142,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("ingest", _ingest, exports)
-    command("refresh", _refresh).add_argument(
-        "--streamed", action="store_true", help="learn from the ratings that the stream appended"
-    )
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("--streamed", action="store_true", help="learn from the streamed ratings")
+    refresh.add_argument("--approx", action="store_true", help="find users' picks approximately")
     command("train", _train)
     command("sync", _sync)
     command("rebuild", _rebuild, exports).add_argument(
@@ -149,4 +156,5 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, tables)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="like '1 minute'; without it, stop once caught up")
+    command("query", _query, tables).add_argument("name", choices=all_queries(), metavar="name")
     return parser

@@ -110,11 +110,10 @@ def standardize(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def clustering_input(films: DataFrame, *more_columns: Column) -> DataFrame:
+def clustering_input(films: DataFrame) -> DataFrame:
     """The clusterable films with their three figures and ``text``: genres, a space, keywords."""
     text = F.concat("genres", F.lit(" "), "keywords").alias("text")
-    clusterable = films.where(is_clusterable())
-    return clusterable.select("film_id", "title", *SEGMENT_FEATURES, text, *more_columns)
+    return films.where(is_clusterable()).select("film_id", "title", *SEGMENT_FEATURES, text)
 
 
 def segment_points(films: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def with_revenue_forecast(figures: DataFrame, forest: Forest) -> DataFrame:
 
 
 def with_profit_verdict(figures: DataFrame, forest: Forest) -> DataFrame:
-    """Add the forest's ``prediction``, whether the rules impose a ``forced_loss``, and ``verdict``."""
+    """Add the forest's ``prediction``, the rules' ``forced_loss`` and the ``verdict``."""
     forced = forced_loss(F.col("budget"), F.col("popularity"))
     return forest.predict(figures).withColumns(
         {

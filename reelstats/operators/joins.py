@@ -27,7 +27,7 @@ def join_stream_lookup(
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join a stream to a stored, narrow lookup table without help from adaptive execution.
+    """Join a stateful stream, for which adaptive execution is off, to a narrow stored table.
 
     A small lookup is broadcast. A larger one is repeated ``SALTS`` times, and each key's rows are
     dealt out among the copies.

@@ -12,7 +12,7 @@ from reelstats.functions.text import or_default
 from reelstats.operators.catalog import LISTING_COLUMNS, with_listing
 from reelstats.operators.joins import join_lookup
 from reelstats.operators.numbering import number_rows, with_value_range
-from reelstats.session import checkpoint
+from reelstats.scratch import checkpoint
 
 PAGE_SIZE = 20
 EVERY_GENRE = "all"

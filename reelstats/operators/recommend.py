@@ -16,7 +16,7 @@ from reelstats.operators.evaluation import rmse
 from reelstats.operators.joins import join_lookup
 from reelstats.operators.requests import liked_films
 from reelstats.operators.vector_search import match_statistics, top_matches
-from reelstats.session import checkpoint
+from reelstats.scratch import checkpoint
 
 PICK_COUNT = 5
 

@@ -4,13 +4,13 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.session import checkpoint
+from reelstats.scratch import checkpoint
 
 TERM_BUCKETS = 300
 
 # Splitting at white space alone leaves tokens that straddle list items, such as "action|science".
 AT_WHITE_SPACE = r"\s"
-AT_WORD_BREAKS = r"[\s|,]+"
+AT_LIST_ITEMS = r"\s*[|,]\s*"
 
 
 def with_tokens(films: DataFrame, separator: str = AT_WHITE_SPACE) -> DataFrame:

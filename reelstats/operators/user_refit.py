@@ -30,7 +30,7 @@ _SLICE_ROWS = 1024
 def refit_users(
     ratings: DataFrame, film_vectors: DataFrame, regularization: float = REGULARIZATION
 ) -> DataFrame:
-    """Per user, the number of usable ``ratings``, the least ``loss`` and ``features`` that reach it.
+    """Per user, the number of usable ``ratings``, the least ``loss`` and its ``features``.
 
     The loss of a non-negative vector is its squared error on the user's ratings of films with a
     vector, plus ``regularization`` times their number times its squared length.

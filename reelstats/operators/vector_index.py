@@ -21,7 +21,7 @@ from reelstats.functions.draws import SEED, draw_below
 from reelstats.functions.vectors import unit_vector
 from reelstats.operators import vector_tasks
 from reelstats.operators.joins import join_lookup
-from reelstats.session import checkpoint
+from reelstats.scratch import checkpoint
 
 # The summary of the cells goes to every task, so their number is bounded.
 MAX_CELLS = 4096
@@ -37,7 +37,7 @@ def has_direction() -> Column:
 
 
 class VectorIndex:
-    """The ``film_id`` and ``features`` of ``film_count`` films, split into up to ``cells`` cells."""
+    """The vectors of ``film_count`` films, split into about ``cells`` cells."""
 
     def __init__(self, films: DataFrame, film_count: int, cells: int, tile_rows: int = TILE_ROWS):
         axes = _learn_axes(films, film_count, min(cells, MAX_CELLS))
@@ -56,9 +56,8 @@ class VectorIndex:
         self.cones = vector_tasks.Cones(ids.astype(np.int32), sizes, axes[ids], angles, lengths)
         self.tile_rows = tile_rows
         self._shards = F.lit(shards)[F.col("cell")]
-        self.films = placed.select(
-            "film_id", "features", "cell", draw_below(self._shards, "shard", ["film_id"]).alias("shard")
-        )
+        shard = draw_below(self._shards, "shard", ["film_id"])
+        self.films = placed.select("film_id", "features", "cell", shard.alias("shard"))
 
     def promising_cells(self, probes: int, min_films: int) -> Column:
         """The ``probes`` best cells for a query, and more until they hold ``min_films``."""
@@ -92,6 +91,7 @@ class VectorIndex:
         """
         visits = routed.select("query_id", "features", "floor", F.explode("cells").alias("cell"))
         lanes = F.ceil(F.count("*") / self.tile_rows).cast("int").alias("lanes")
+        # One row per cell, so at most MAX_CELLS.
         demand = F.broadcast(visits.groupBy("cell").agg(lanes))
 
         films = self.films.join(demand, "cell").withColumn("lane", _each_below(F.col("lanes")))

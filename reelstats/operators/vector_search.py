@@ -22,7 +22,8 @@ from reelstats.functions.draws import draw
 from reelstats.operators import vector_tasks
 from reelstats.operators.joins import join_lookup
 from reelstats.operators.vector_index import TILE_ROWS, TileTask, VectorIndex, has_direction
-from reelstats.session import checkpoint, local_frame, task_count
+from reelstats.scratch import checkpoint
+from reelstats.session import local_frame, task_count
 
 PICKS = "query_id bigint, pick_no int, film_id bigint, score double"
 TOTALS = "query_id bigint, matches bigint, best double, total double"

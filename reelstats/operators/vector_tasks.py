@@ -1,7 +1,6 @@
 """The matrix arithmetic that one task of a vector search does on its Arrow batches."""
 
 import sys
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np

@@ -14,7 +14,8 @@ from reelstats.operators.recommend import answer_like_requests
 from reelstats.plans.box_office import PROFIT, REVENUE, load_forests
 from reelstats.plans.catalog import CHARTS_TABLE, POINTS_TABLE, publish_dashboard
 from reelstats.plans.recommender import load_recommender
-from reelstats.session import map_concurrently, scratch_table
+from reelstats.scratch import scratch_table
+from reelstats.session import map_concurrently
 from reelstats.sources.workspace import Workspace
 
 REPORT_TABLE = "metrics_report"

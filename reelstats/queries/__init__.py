@@ -4,3 +4,22 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. One that has to
 does so in a new scratch workspace. Where SQL can state the answer, the module of the same name
 ending in ``_sql`` holds that statement in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("curation", "catalog", "segments", "box_office", "recommender", "operations", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries by name: the public functions of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

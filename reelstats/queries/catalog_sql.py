@@ -106,7 +106,8 @@ BROWSE_CATALOG = f"""
     WHERE page_no = greatest(1, least(asked, total_pages))"""
 
 FETCH_LIKED_MOVIES = f"""
-    SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY position))::INT AS place,
+    SELECT request_id,
+        (row_number() OVER (PARTITION BY request_id ORDER BY position))::INT AS place,
         film_id, coalesce(title, 'Unknown') AS title
     FROM {LIKED_FILMS} JOIN movie_info USING (film_id)"""
 

@@ -10,7 +10,8 @@ from reelstats.operators.vector_search import approx_top_matches
 from reelstats.operators.vector_tasks import RANKED_DECIMALS
 from reelstats.plans import recommender as jobs
 from reelstats.queries.inputs import mapped_ratings
-from reelstats.session import local_frame, scratch_table
+from reelstats.scratch import scratch_table
+from reelstats.session import local_frame
 from reelstats.sources.tables import read_table, read_tables
 from reelstats.sources.workspace import Workspace
 

@@ -53,18 +53,22 @@ PREDICT_RATINGS = f"""
 
 RATING_RMSE = f"""
     SELECT count(*) AS scored, (SELECT count(rating) FROM {MAPPED_RATINGS}) - count(*) AS dropped,
-        sqrt(avg((rating - prediction) ^ 2)) AS rmse, sqrt(avg((rating - mean) ^ 2)) AS baseline_rmse
-    FROM (SELECT *, avg(rating) OVER () AS mean FROM ({PREDICT_RATINGS}) WHERE rating IS NOT NULL)"""
+        sqrt(avg((rating - prediction) ^ 2)) AS rmse,
+        sqrt(avg((rating - mean) ^ 2)) AS baseline_rmse
+    FROM (SELECT *, avg(rating) OVER () AS mean FROM ({PREDICT_RATINGS})
+        WHERE rating IS NOT NULL)"""
 
 RECOMMEND_FOR_USERS = _top_five(_ALL_SCORES, "user_id", "score")
 
 PUBLISH_USER_RECS = f"""
-    SELECT user_id, string_agg(format('{{}}:{{:.2f}}', film_id, score), ',' ORDER BY pick_no) AS picks
+    SELECT user_id,
+        string_agg(format('{{}}:{{:.2f}}', film_id, score), ',' ORDER BY pick_no) AS picks
     FROM ({RECOMMEND_FOR_USERS}) GROUP BY user_id"""
 
 RECOMMEND_UNSEEN_FILMS = f"""
     SELECT picks.*, coalesce(title, 'Unknown') AS title
-    FROM ({_top_five(_UNSEEN_SCORES, "user_id", "score")}) AS picks JOIN movie_info USING (film_id)"""
+    FROM ({_top_five(_UNSEEN_SCORES, "user_id", "score")}) AS picks
+        JOIN movie_info USING (film_id)"""
 
 RECOMMEND_COLD_USERS = _top_five(_similar(_COLD_LIKES, "user_id"), "user_id", "cosine")
 

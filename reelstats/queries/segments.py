@@ -44,7 +44,7 @@ def segment_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = workspace_with_catalog(spark, data_dir)
     run = jobs.segment_movies(workspace, clean_films(spark, data_dir))
     silhouette = F.lit(run.silhouette).cast("double").alias("silhouette")
-    return run.members.select("film_id", *SEGMENT_FEATURES, "cluster_id", "cluster_name", silhouette)
+    return run.members.drop(*centres.AXES).select("*", silhouette)
 
 
 def segment_movies_with_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
-"""Session settings, the cluster's shared folder and ways to cut lineage safely."""
+"""Session settings, and small helpers for working with a session."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -34,40 +32,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reelstats-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/reelstats-{uuid.uuid4().hex}"
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def scratch_table(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: later readers prune columns and know the size."""
-    folder = scratch_folder(frame.sparkSession)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:
@@ -84,6 +48,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side and return their results."""
+    return map_concurrently(spark, lambda step: step(), steps)
+
+
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply ``action`` to each item in a thread of its own, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -1,0 +1,78 @@
+"""Reading one large CSV file in parallel although its quoted fields hold line breaks.
+
+Spark's own reader gives such a file to a single task, since it cannot tell where a record starts.
+But a line starts a record exactly if an even number of quotes precedes it, and that count adds up
+from block to block. This holds if quotes occur only in quoted fields, as RFC 4180 prescribes.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def read_in_blocks(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The text fields of all data records. Fails on another header or a quote that stays open."""
+    record = F.regexp_replace("record", r"\r\z", "")
+    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
+    fields = F.from_csv(record, schema, {"escape": '"'})
+    names = F.array(*[fields[f"field_{place}"] for place in range(len(header))])
+    is_data = (
+        F.when(_quotes("record") % 2 == 1, _fault("A quote is never closed in "))
+        .when(F.col("record_no") > 1, record != "")
+        .when(names == F.lit(list(header)), False)
+        .otherwise(_fault("The CSV header does not conform to the others in "))
+    )
+    data = _records(spark, path).where(is_data)
+    return data.select(F.inline(F.array(fields))).toDF(*header)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` as text, with its ``file_path`` and its ``record_no`` there, from 1."""
+    block = ["file_path", "file_block_start"]
+    so_far_in_block = Window.partitionBy(block).orderBy("read_order")
+    so_far_in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    quotes = F.col("quotes")
+
+    # A block does not know whether it opens inside a quoted field, so it counts for both cases.
+    lines = (
+        spark.read.text(path, lineSep="\n")
+        .select(
+            "value",
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("read_order"),
+            _quotes("value").alias("quotes"),
+        )
+        .withColumn("parity", (F.sum(quotes).over(so_far_in_block) - quotes) % 2)
+        .select(
+            "*",
+            F.sum(1 - F.col("parity")).over(so_far_in_block).alias("starts_if_outside"),
+            F.sum("parity").over(so_far_in_block).alias("starts_if_inside"),
+        )
+    )
+    starts = F.expr("if(inside, starts_if_inside, starts_if_outside)")
+    blocks = (
+        lines.groupBy(block)
+        .agg(
+            F.sum(quotes).alias("quotes"),
+            F.max("starts_if_outside").alias("starts_if_outside"),
+            F.max("starts_if_inside").alias("starts_if_inside"),
+        )
+        .withColumn("inside", (F.sum(quotes).over(so_far_in_file) - quotes) % 2 == 1)
+        .select(*block, "inside", (F.sum(starts).over(so_far_in_file) - starts).alias("earlier"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "read_order", "value")))
+    return (
+        lines.join(blocks, block)
+        .groupBy("file_path", (F.col("earlier") + starts).alias("record_no"))
+        .agg(F.array_join(in_order["value"], "\n").alias("record"))
+    )
+
+
+def _quotes(column: str) -> Column:
+    return F.octet_length(column) - F.octet_length(F.replace(column, F.lit('"')))
+
+
+def _fault(message: str) -> Column:
+    return F.raise_error(F.concat(F.lit(message), "file_path"))

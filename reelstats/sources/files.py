@@ -1,22 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.session import scratch_folder
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -29,7 +24,7 @@ def require_paths(spark: SparkSession, *paths: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -37,26 +32,5 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder if need be. An existing file is an error."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
-
-
-@contextmanager
-def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that stores a DataFrame as Parquet for the length of the block.
-
-    The tables go to a folder that is created here under a new name, and only that is removed.
-    """
-    folder = scratch_folder(spark)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-
-    def stage(frame: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
-
-    try:
-        yield stage
-    finally:
-        file_system.delete(location, True)

@@ -41,7 +41,7 @@ class Versions:
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
         write(f"{self.path}/{name}")
         if self._names() != names:
-            raise RuntimeError(f"Another job published to {self.path} meanwhile; run this one again")
+            raise RuntimeError(f"Another job published to {self.path} meanwhile; start again")
         create_marker(self.spark, f"{self.path}/{_MARKERS}/{name}")
         return f"{self.path}/{name}"
 

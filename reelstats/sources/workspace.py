@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from reelstats.session import scratch_folder
+from reelstats.scratch import scratch_folder
 from reelstats.sources.files import list_names
 from reelstats.sources.keyed_table import KeyedTable
 from reelstats.sources.tables import SCHEMAS

@@ -13,7 +13,7 @@ from reelstats.operators.catalog import FACT_COLUMNS, catalog_facts
 from reelstats.operators.films import tidy_films
 from reelstats.operators.model_metrics import supplied_cells
 from reelstats.plans.catalog import CHARTS_TABLE
-from reelstats.sources.files import staging_area
+from reelstats.scratch import staging_area
 from reelstats.sources.workspace import Workspace
 from reelstats.streaming import runtime
 

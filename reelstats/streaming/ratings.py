@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators.joins import join_stream_lookup
-from reelstats.operators.ratings import RATING_COLUMNS, latest_links
-from reelstats.session import scratch_table
+from reelstats.operators.ratings import latest_links, map_ratings
+from reelstats.scratch import scratch_table
 from reelstats.sources.keyed_table import KeyedTable
 from reelstats.sources.workspace import Workspace
 from reelstats.streaming import runtime
@@ -24,8 +24,8 @@ def curate_ratings(
     workspace: Workspace, raw_ratings: DataFrame, mapping: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Map arriving ratings to films and append them to :func:`streamed_ratings`."""
-    mapped = join_stream_lookup(raw_ratings, scratch_table(mapping), "movie_id")
-    writer = runtime.appending(mapped.select(*RATING_COLUMNS), workspace.table_path(_RATINGS))
+    mapped = map_ratings(raw_ratings, scratch_table(mapping))
+    writer = runtime.appending(mapped, workspace.table_path(_RATINGS))
     return runtime.start(writer, workspace, _RATINGS, interval)
 
 

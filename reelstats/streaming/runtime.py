@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelstats.sources.files import staging_area
+from reelstats.scratch import staging_area
 from reelstats.sources.keyed_table import KeyedTable
 from reelstats.sources.versions import BatchLog
 from reelstats.sources.workspace import Workspace

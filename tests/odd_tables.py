@@ -25,12 +25,16 @@ def day(number, hour=12):
 
 
 _RAW_MOVIES = [
-    (1, " Plain\tTitle\r\n", 2e8, 9e8, 120.0, 7.9, 900, 150.0, names("Action", "War"), "[]", "2009-12-10"),
+    (1, " Plain\tTitle\r\n", 2e8, 9e8, 120.0, 7.9, 900, 150.0,
+     names("Action", "War"), "[]", "2009-12-10"),
     (2, None, 0.0, 0.0, 12.5, None, None, None, None, names("a  b", "Émile"), "2009-13-45"),
     (3, "NA", None, 5e6, 3.0, 6.0, 10, 95.0, "[{'name': 'Drama'}]", "not json", "2009"),
-    (4, f'{WIDE_SPACE}"Q"\\{HARD_SPACE}', -1.0, -1.0, 0.0, 0.0, 0, 0.0, names(" Drama"), None, None),
-    (5, "null", 1e5, 1e5, 0.1, 5.5, 3, 60.0, names("Drama, Noir", "War"), names(None), "0000-00-00"),
-    (6, "  ", 3e6, 3e6, 4.9, 7.1, 40, 61.0, '{"name": "Drama"}', names(*"abcde", None), "2024-02-29"),
+    (4, f'{WIDE_SPACE}"Q"\\{HARD_SPACE}', -1.0, -1.0, 0.0, 0.0, 0, 0.0,
+     names(" Drama"), None, None),
+    (5, "null", 1e5, 1e5, 0.1, 5.5, 3, 60.0,
+     names("Drama, Noir", "War"), names(None), "0000-00-00"),
+    (6, "  ", 3e6, 3e6, 4.9, 7.1, 40, 61.0,
+     '{"name": "Drama"}', names(*"abcde", None), "2024-02-29"),
     (7, "Tiny", 5e5, 9e7, 4.0, 5.0, 7, 88.0, names("", "War"), '[{"name": "cut', "2023-02-29"),
     (8, "Flop", 1.5e8, None, 29.0, 4.0, 70, 130.0, names("-"), names("x\ny"), " 2020-01-01"),
     (9, "Quiet", 3e7, 2e7, None, 6.6, 5, 101.0, names("动作"), names("Spy"), "2020-1-1"),

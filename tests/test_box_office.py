@@ -59,7 +59,7 @@ def test_cells_are_bounded_and_account_for_every_film(spark):
         (F.col("id") % 7 * 1.0).alias("log_revenue"),
     )
     cells = TrainingCells(examples, REVENUE.target).cells
-    count, films, total = cells.agg(F.count("*"), F.sum("weight"), F.expr("sum(weight * label)")).first()
+    count, films, total = cells.selectExpr("count(*)", "sum(weight)", "sum(weight * label)").first()
     assert (count, films) == (30 * forests.LOTS, 300_000)
     assert total == pytest.approx(examples.agg(F.sum("log_revenue")).first()[0])
 

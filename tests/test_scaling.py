@@ -46,7 +46,8 @@ def test_a_film_with_a_third_of_all_credits_is_split(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_finds_the_same_as_a_broadcast_one(spark, odd_dir, how):
-    inputs = read_table(spark, odd_dir, "raw_ratings"), film_mapping(spark, odd_dir), "movie_id", how
+    raw_ratings = read_table(spark, odd_dir, "raw_ratings")
+    inputs = raw_ratings, film_mapping(spark, odd_dir), "movie_id", how
     salted = join_stream_lookup(*inputs, max_broadcast_rows=0)
     assert "_salt" in executed_plan(salted)
     assert_same_rows(salted.collect(), join_stream_lookup(*inputs).collect())

@@ -41,6 +41,7 @@ def test_copies_are_numbered_across_runs(spark):
 
 def test_a_fifth_is_held_out_for_training_even_if_a_third_are_copies(spark):
     user = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("user_id")
-    ratings = spark.range(30_000).select(user, F.lit(7).alias("film_id"), F.lit(4.0).alias("rating"))
+    same_rating = F.lit(7).alias("film_id"), F.lit(4.0).alias("rating")
+    ratings = spark.range(30_000).select(user, *same_rating)
     rows, share = split_ratings(ratings).selectExpr("count(*)", "avg(int(held_out))").first()
     assert (rows, share) == (30_000, pytest.approx(0.2, abs=0.01))

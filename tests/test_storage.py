@@ -3,9 +3,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.session import local_frame, scratch_table, shared_folder
+from reelstats.scratch import scratch_table, shared_folder, staging_area
+from reelstats.session import local_frame
 from reelstats.sources import keyed_table
-from reelstats.sources.files import exists, staging_area
+from reelstats.sources.files import exists
 from reelstats.sources.versions import FULL
 from reelstats.sources.workspace import Workspace
 from tests.odd_tables import day

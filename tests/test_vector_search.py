@@ -37,7 +37,8 @@ class Problem:
         self.film_ids = (2**40 + random.permutation(film_count)).tolist()
         self.scores = self.query_vectors @ self.film_vectors.T
         best = [self.film_ids[column] for column in self.scores.argmax(axis=1)]
-        self.excluded_pairs = {*enumerate(best), (1, -1), *[(0, film) for film in self.film_ids[2:]]}
+        nearly_all = [(0, film) for film in self.film_ids[2:]]
+        self.excluded_pairs = {*enumerate(best), (1, -1), *nearly_all}
 
         def frame(key, ids, vectors):
             rows = zip(ids, vectors.tolist())
@@ -105,17 +106,21 @@ def test_the_index_splits_crowded_cells_and_rules_out_distant_ones(spark):
     assert np.mean(visited.collect()) < len(index.cones.cells) / 2
 
 
+def exact_like_picks(spark, data_dir):
+    likes = liked_films(read_table(spark, data_dir, "like_requests"))
+    return recommend.recommend_from_likes(likes, read_table(spark, data_dir, "item_factors"))
+
+
 @pytest.mark.parametrize(
-    ("approximate", "exact", "key", "score"),
+    ("approximate", "exact"),
     [
-        (recommender.approx_user_recommendations, recommender.recommend_for_users, "user_id", "score"),
-        (recommender.approx_like_recommendations, None, "request_id", "cosine"),
+        (recommender.approx_user_recommendations, recommender.recommend_for_users),
+        (recommender.approx_like_recommendations, exact_like_picks),
     ],
-    ids=["users", "likes"],
 )
-def test_approximate_picks_are_mostly_the_exact_ones(spark, medium_dir, approximate, exact, key, score):
-    found = approximate(spark, medium_dir).toPandas()
-    wanted = (exact or exact_like_picks)(spark, medium_dir).toPandas()
+def test_approximate_picks_are_mostly_the_exact_ones(spark, medium_dir, approximate, exact):
+    found, wanted = approximate(spark, medium_dir).toPandas(), exact(spark, medium_dir).toPandas()
+    key, *_, score = wanted.columns
 
     bars = wanted.groupby(key)[score].min()
     hits = found[score] >= found[key].map(bars) - 1e-9
@@ -127,11 +132,6 @@ def test_approximate_picks_are_mostly_the_exact_ones(spark, medium_dir, approxim
         assert picks.film_id.is_unique and picks[score].is_monotonic_decreasing
 
 
-def exact_like_picks(spark, data_dir):
-    likes = liked_films(read_table(spark, data_dir, "like_requests"))
-    return recommend.recommend_from_likes(likes, read_table(spark, data_dir, "item_factors"))
-
-
 def test_likes_worked_out_by_hand(spark, odd_dir):
     picks = exact_like_picks(spark, odd_dir).where("film_id < 10").orderBy("pick_no").toPandas()
     films = picks.groupby("request_id").film_id.agg(list).to_dict()
