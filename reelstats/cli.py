@@ -25,7 +25,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelstats").setLevel(logging.INFO)
-    args.job(Workspace(spark or build_session(args.master), args.workspace, args.database), args)
+    workspace = Workspace(spark or build_session(args.master), args.workspace, args.database)
+    try:
+        args.job(workspace, args)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"reelstats {args.command}: {missing}") from None
 
 
 def _ingest(workspace: Workspace, args: argparse.Namespace) -> None:

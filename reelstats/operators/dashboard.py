@@ -86,10 +86,13 @@ def budget_revenue_points(catalog: DataFrame) -> DataFrame:
 def scatter_sample(catalog: DataFrame, size: int = SCATTER_POINTS, seed: int = SEED) -> DataFrame:
     """A uniform sample of exactly ``size`` plottable films, or all if there are fewer.
 
-    Each task keeps only its ``size`` lowest draws, so the catalogue is neither sorted nor shuffled.
+    These are the films with the lowest draws. Only a shortlist of about twice as many is sorted;
+    the chance that it falls short is below 1e-20.
     """
-    lot = draw("scatter", ["film_id"], seed)
-    return budget_revenue_points(catalog).orderBy(lot, "film_id").limit(size)
+    points = budget_revenue_points(catalog)
+    lot = F.shiftrightunsigned(draw("scatter", ["film_id"], seed), 11) / 2.0**53
+    shortlist = points.where(lot * points.agg(F.count("*")).scalar() < 2 * size + 100)
+    return shortlist.orderBy(lot, "film_id").limit(size)
 
 
 def segment_rating_summary(

@@ -33,14 +33,14 @@ def fit_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating next to the prediction of a model that never saw the held-out ones."""
     split = factorization.split_ratings(mapped_ratings(spark, data_dir))
-    factors = factorization.RatingMatrix(split.where(~F.col("held_out"))).factorize()
+    factors = factorization.rating_matrix(split.where(~F.col("held_out"))).factorize()
     return recommend.predict_ratings(split.drop("fold"), *factors, keep_unknown=True)
 
 
 def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated RMSE of the recommender's four settings, and the winner."""
     split = factorization.split_ratings(mapped_ratings(spark, data_dir))
-    errors = factorization.RatingMatrix(split.where(~F.col("held_out"))).cross_validate()
+    errors = factorization.rating_matrix(split.where(~F.col("held_out"))).cross_validate()
     winner = evaluation.best_setting(errors)
     return local_frame(
         spark,

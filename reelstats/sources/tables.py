@@ -56,5 +56,7 @@ def stream_table(
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", bytes_per_batch)
+        # By default, a file that is a week older than the newest one would be skipped.
+        .option("maxFileAge", "36500d")
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.sources.files import qualified
 from reelstats.sources.versions import Versions
 
 
@@ -26,7 +27,8 @@ class Warehouse:
         The catalog entry is brought up to date first, since a session without a metastore starts
         with none and a load may have stopped just short of it.
         """
-        folder = self._versions(name).latest()
+        # The catalog would take a relative path as relative to its own warehouse folder.
+        folder = qualified(self.spark, self._versions(name).latest())
         table = f"{self.database}.{name}"
         if self.spark.catalog.tableExists(table):
             self._run("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", table, folder)
@@ -34,7 +36,7 @@ class Warehouse:
             self._run(
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
                 self.database,
-                self.path,
+                qualified(self.spark, self.path),
             )
             self.spark.catalog.createTable(table, path=folder, source="parquet")
         return self.spark.table(table)

@@ -66,7 +66,7 @@ def test_scans_read_only_the_columns_that_a_query_needs(spark, small_dir):
 
 
 def test_filters_reach_the_scan(spark, small_dir):
-    ((pushed, _),) = scans(spark, catalog.budget_revenue_sample(spark, small_dir))
+    ((pushed, _),) = scans(spark, catalog.budget_revenue_points(spark, small_dir))
     assert "GreaterThan(budget,10000.0)" in pushed
     pushed = [filters for filters, _ in scans(spark, catalog.movie_detail(spark, small_dir))]
     assert any("EqualTo(tab,cluster)" in filters for filters in pushed)

@@ -1,3 +1,4 @@
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -128,6 +129,11 @@ def test_a_catalog_that_never_saw_a_warehouse_table_finds_it(spark, workspace):
     assert reopened.warehouse.table("films").count() == 3
 
 
+def test_a_workspace_may_be_a_relative_path_with_spaces(spark, workspace, tmp_path):
+    relative = Workspace(spark, os.path.relpath(tmp_path / "my films"), workspace.database)
+    assert [relative.warehouse.replace("films", spark.range(n)).count() for n in (1, 2)] == [1, 2]
+
+
 def stand_in_session(master, settings):
     chosen = []
     context = SimpleNamespace(

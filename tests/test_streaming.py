@@ -24,7 +24,10 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def deliver(spark, workspace, tmp_path):
-    """Feed an odd table to a job in three files, last rows first, restarting it for each."""
+    """Feed an odd table to a job in three files, last rows first, restarting it for each.
+
+    The last file bears a date long before the others.
+    """
 
     def run(job, table, *fixed_inputs):
         def catch_up():
@@ -33,7 +36,10 @@ def deliver(spark, workspace, tmp_path):
 
         for part in range(3):
             rows = ODD_TABLES[table][::-1][part::3]
-            write_parquet(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, rows)
+            path = tmp_path / f"{table}.parquet" / f"{part}.parquet"
+            write_parquet(path, table, rows)
+            if part == 2:
+                os.utime(path, (1000, 1000))
             catch_up()
             if part == 1:
                 forget_last_commit(workspace)
