@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -79,6 +80,16 @@ def test_cross_validation_on_cells_equals_scoring_film_by_film(films, model, sco
     assert scores[ForestSetting(20, 5)] == pytest.approx(expected, rel=0.1)
 
 
+def test_looking_outputs_up_equals_walking_the_trees(spark, films):
+    forest = forests.fit_forest(REVENUE.examples(films), REVENUE.target, SMALL)
+    rows = [(-1e300, 0.0, 1e300), (16.0, 2.0, 100.0), (19.0, -0.0, 0.0), (16.0, None, 100.0)]
+    figures = local_frame(spark, rows, ", ".join(f"{name} double" for name in FOREST_FEATURES))
+    found = forest.bins.transform(forest.predict(figures)).drop(*FOREST_FEATURES)
+    assert found.count() == len(rows)
+    for prediction, *bins in found.collect():
+        assert prediction == (None if None in bins else forest.trees.predict(Vectors.dense(bins)))
+
+
 def test_the_same_films_give_the_same_forest_however_they_are_partitioned(films):
     examples = PROFIT.examples(films)
     one, other = [
