@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import display
-from reelstats.functions.draws import SEED, draw
+from reelstats.functions.draws import SEED
 from reelstats.operators.joins import join_lookup
+from reelstats.operators.sampling import uniform_sample
 
 TOP_GENRES = 10
 SCATTER_POINTS = 2000
@@ -84,15 +85,8 @@ def budget_revenue_points(catalog: DataFrame) -> DataFrame:
 
 
 def scatter_sample(catalog: DataFrame, size: int = SCATTER_POINTS, seed: int = SEED) -> DataFrame:
-    """A uniform sample of exactly ``size`` plottable films, or all if there are fewer.
-
-    These are the films with the lowest draws. Only a shortlist of about twice as many is sorted;
-    the chance that it falls short is below 1e-20.
-    """
-    points = budget_revenue_points(catalog)
-    lot = F.shiftrightunsigned(draw("scatter", ["film_id"], seed), 11) / 2.0**53
-    shortlist = points.where(lot * points.agg(F.count("*")).scalar() < 2 * size + 100)
-    return shortlist.orderBy(lot, "film_id").limit(size)
+    """A uniform sample of exactly ``size`` plottable films, or all if there are fewer."""
+    return uniform_sample(budget_revenue_points(catalog), ["film_id"], size, seed)
 
 
 def segment_rating_summary(

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.draws import draw
 from reelstats.operators import vector_tasks
 from reelstats.operators.joins import join_lookup
+from reelstats.operators.sampling import uniform_sample
 from reelstats.operators.vector_index import TILE_ROWS, TileTask, VectorIndex, has_direction
 from reelstats.scratch import checkpoint
 from reelstats.session import local_frame, task_count
@@ -87,7 +87,7 @@ def approx_top_matches(
         return local_frame(films.sparkSession, [], PICKS)
     queries = checkpoint(_with_floor(queries, above))
     index = _index(films, film_count, limits, min(MIN_APPROX_CELLS, math.isqrt(film_count)))
-    pilot = queries.where(has_direction()).orderBy(draw("pilot", ["query_id"])).limit(PILOT_QUERIES)
+    pilot = uniform_sample(queries.where(has_direction()), ["query_id"], PILOT_QUERIES)
     pilot = checkpoint(pilot.withColumn("cells", F.lit(index.cones.cells)))
     exact_picks = (
         _picks(index, pilot, excluded, count)

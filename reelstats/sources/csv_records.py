@@ -1,77 +1,113 @@
 """Reading one large CSV file in parallel although its quoted fields hold line breaks.
 
 Spark's own reader gives such a file to a single task, since it cannot tell where a record starts.
-But a line starts a record exactly if an even number of quotes precedes it, and that count adds up
-from block to block. This holds if quotes occur only in quoted fields, as RFC 4180 prescribes.
+But a line starts a record exactly if an even number of quotes precedes it, provided that quotes
+occur only in quoted fields, as RFC 4180 prescribes. So a first pass counts each block's quotes. In
+the second, each block joins its own lines into records, and only the pieces at its two edges are
+shuffled to meet their neighbours.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstats.scratch import checkpoint, scratch_table
+
 
 def read_in_blocks(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     """The text fields of all data records. Fails on another header or a quote that stays open."""
-    record = F.regexp_replace("record", r"\r\z", "")
-    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
-    fields = F.from_csv(record, schema, {"escape": '"'})
-    names = F.array(*[fields[f"field_{place}"] for place in range(len(header))])
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+    )
+    blocks = checkpoint(_blocks(lines))
+    pieces = scratch_table(_pieces(lines, blocks))
+    at_edge = F.col("first") | F.col("unfinished")
+
+    record = F.rtrim(F.col("text"), F.lit("\r"))
+    columns = [f"field_{place}" for place in range(len(header))]
+    fields = F.from_csv(record, ", ".join(f"{name} string" for name in columns), {"escape": '"'})
     is_data = (
-        F.when(_quotes("record") % 2 == 1, _fault("A quote is never closed in "))
-        .when(F.col("record_no") > 1, record != "")
-        .when(names == F.lit(list(header)), False)
+        F.when(F.col("unfinished"), _fault("A quote is never closed in "))
+        .when(F.col("record_no") > 1, True)
+        .when(F.array([fields[name] for name in columns]) == F.lit(list(header)), False)
         .otherwise(_fault("The CSV header does not conform to the others in "))
     )
-    data = _records(spark, path).where(is_data)
-    return data.select(F.inline(F.array(fields))).toDF(*header)
-
-
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` as text, with its ``file_path`` and its ``record_no`` there, from 1."""
-    block = ["file_path", "file_block_start"]
-    so_far_in_block = Window.partitionBy(block).orderBy("read_order")
-    so_far_in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    quotes = F.col("quotes")
-
-    # A block does not know whether it opens inside a quoted field, so it counts for both cases.
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .select(
-            "value",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("read_order"),
-            _quotes("value").alias("quotes"),
-        )
-        .withColumn("parity", (F.sum(quotes).over(so_far_in_block) - quotes) % 2)
-        .select(
-            "*",
-            F.sum(1 - F.col("parity")).over(so_far_in_block).alias("starts_if_outside"),
-            F.sum("parity").over(so_far_in_block).alias("starts_if_inside"),
-        )
-    )
-    starts = F.expr("if(inside, starts_if_inside, starts_if_outside)")
-    blocks = (
-        lines.groupBy(block)
-        .agg(
-            F.sum(quotes).alias("quotes"),
-            F.max("starts_if_outside").alias("starts_if_outside"),
-            F.max("starts_if_inside").alias("starts_if_inside"),
-        )
-        .withColumn("inside", (F.sum(quotes).over(so_far_in_file) - quotes) % 2 == 1)
-        .select(*block, "inside", (F.sum(starts).over(so_far_in_file) - starts).alias("earlier"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "read_order", "value")))
+    stitched = _stitched(pieces.where(at_edge).join(blocks, "block")).where(is_data)
+    records = pieces.where(~at_edge).select("text").union(stitched.select("text"))
+    return records.where(record != "").select(F.inline(F.array(fields))).toDF(*header)
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block of each file, and whether it opens ``inside`` a quoted field."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     return (
-        lines.join(blocks, block)
-        .groupBy("file_path", (F.col("earlier") + starts).alias("record_no"))
-        .agg(F.array_join(in_order["value"], "\n").alias("record"))
+        lines.groupBy("block", "file_path", "file_block_start")
+        .agg(F.sum(quotes).alias("quotes"))
+        .withColumn("inside", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1)
     )
 
 
-def _quotes(column: str) -> Column:
-    return F.octet_length(column) - F.octet_length(F.replace(column, F.lit('"')))
+def _pieces(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``text`` of each record within a block; it may be the ``first`` or be ``unfinished``."""
+    # At most one number per input split, a list that Spark holds in one place anyway.
+    opens_inside = {row.block for row in blocks.where("inside").select("block").collect()}
+
+    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+        for batch in batches:
+            for block in batch["block"].unique():
+                yield block.as_py(), batch["value"].filter(pc.equal(batch["block"], block))
+
+    def joined(block: int, texts: pa.Array, ends, first: bool, unfinished: bool) -> pa.RecordBatch:
+        runs = pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), texts)
+        return pa.record_batch(
+            {
+                "block": np.full(len(runs), block),
+                "first": (np.arange(len(runs)) == 0) & first,
+                "unfinished": np.full(len(runs), unfinished),
+                "text": pc.binary_join(runs, "\n"),
+            }
+        )
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, chunks in groupby(by_block(batches), key=lambda chunk: chunk[0]):
+            held, first = pa.array([], pa.string()), True
+            for _, chunk in chunks:
+                held = pa.concat_arrays([held, chunk])
+                already_open = first and block in opens_inside
+                quotes = already_open + np.cumsum(pc.count_substring(held, '"'))
+                ends = np.flatnonzero(quotes % 2 == 0) + 1
+                if len(ends):
+                    yield joined(block, held, ends, first, unfinished=False)
+                    held, first = held[ends[-1] :], False
+            if len(held):
+                yield joined(block, held, [len(held)], first, unfinished=True)
+
+    schema = "block bigint, first boolean, unfinished boolean, text string"
+    return lines.select("block", "value").mapInArrow(assemble, schema)
+
+
+def _stitched(edges: DataFrame) -> DataFrame:
+    """The pieces at the blocks' edges as whole records; ``record_no`` 1 is a file's header."""
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start", F.desc("first"))
+    continues = F.col("first") & F.col("inside")
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "text")))
+    return (
+        edges.withColumn("record_no", F.count_if(~continues).over(so_far))
+        .groupBy("file_path", "record_no")
+        .agg(
+            F.array_join(in_order["text"], "\n").alias("text"),
+            F.bool_and("unfinished").alias("unfinished"),
+        )
+    )
 
 
 def _fault(message: str) -> Column:

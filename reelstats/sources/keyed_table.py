@@ -1,16 +1,19 @@
 """Parquet tables with one row per key, changed by upserts."""
 
 from collections.abc import Sequence
+from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelstats.operators.upsert import upsert_by_key
 from reelstats.session import local_frame
-from reelstats.sources.versions import Versions
+from reelstats.sources.versions import OvertakenError, Versions
 
 CHANGES = "changes"
 MAX_PENDING_CHANGES = 16
+MAX_RETRIES = 2
 
 
 class KeyedTable:
@@ -37,7 +40,7 @@ class KeyedTable:
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or from ``rows``, unless it exists."""
         if not self.versions.current():
-            self._rewrite(self._empty() if rows is None else rows)
+            self.versions.publish(partial(self._write, self._empty() if rows is None else rows))
 
     def read(self) -> DataFrame:
         """The table's content. Raises ``FileNotFoundError`` if it was never created."""
@@ -47,8 +50,20 @@ class KeyedTable:
         return self._merge(layers)
 
     def upsert(self, updates: DataFrame) -> None:
-        """Merge ``updates`` into the table, creating it if absent, and store the result."""
-        self._rewrite(self._merge([*(self._layers() or [self._empty()]), self._conform(updates)]))
+        """Merge ``updates`` into the table, creating it if absent, and store the result.
+
+        If another job changes the table meanwhile, the merge is redone on top of that.
+        """
+
+        def write_merged(folder: str) -> None:
+            stored = self._layers() or [self._empty()]
+            self._write(self._merge([*stored, self._conform(updates)]), folder)
+
+        for _ in range(MAX_RETRIES):
+            with suppress(OvertakenError):
+                self.versions.publish(write_merged)
+                return
+        self.versions.publish(write_merged)
 
     def upsert_small(self, updates: DataFrame) -> None:
         """Upsert at the cost of the updates rather than of the table, as micro-batches need.
@@ -57,8 +72,9 @@ class KeyedTable:
         them have gathered, the next upsert folds them in.
         """
         if 0 < len(self.versions.current()) <= MAX_PENDING_CHANGES:
-            changes = self._conform(updates)
-            self.versions.publish(self._merge([changes.limit(0), changes]).write.parquet, CHANGES)
+            supplied = self._conform(updates)
+            one_per_key = self._merge([supplied.limit(0), supplied])
+            self.versions.publish(one_per_key.write.parquet, CHANGES)
         else:
             self.upsert(updates)
 
@@ -78,6 +94,6 @@ class KeyedTable:
         stored, *updates = layers
         return upsert_by_key(stored, updates, self.key, self.newest_by) if updates else stored
 
-    def _rewrite(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> None:
         # Sorted files let a lookup by key skip most row groups and pages.
-        self.versions.publish(rows.to(self.schema).sortWithinPartitions(*self.key).write.parquet)
+        rows.to(self.schema).sortWithinPartitions(*self.key).write.parquet(folder)

@@ -17,6 +17,10 @@ FULL = "full"
 _MARKERS = "_published"
 
 
+class OvertakenError(RuntimeError):
+    """A write was not published because another one finished while it ran."""
+
+
 class Version(NamedTuple):
     """A published folder. The label ``FULL`` says that it replaces all earlier ones."""
 
@@ -41,7 +45,7 @@ class Versions:
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
         write(f"{self.path}/{name}")
         if self._names() != names:
-            raise RuntimeError(f"Another job published to {self.path} meanwhile; start again")
+            raise OvertakenError(f"Another job published to {self.path} meanwhile")
         create_marker(self.spark, f"{self.path}/{_MARKERS}/{name}")
         return f"{self.path}/{name}"
 

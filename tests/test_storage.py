@@ -85,6 +85,19 @@ def test_a_write_that_another_has_overtaken_is_refused(spark, workspace):
     assert report.read().count() == 1
 
 
+def test_an_overtaken_upsert_loses_neither_write(spark, workspace, table, monkeypatch):
+    rival, write = workspace.keyed_table("things", SCHEMA, ["id"]), table._write
+
+    def write_slowly(rows, folder):
+        monkeypatch.undo()
+        rival.upsert(local_frame(spark, [(3, "rival", 3.0)], SCHEMA))
+        write(rows, folder)
+
+    monkeypatch.setattr(table, "_write", write_slowly)
+    table.upsert(local_frame(spark, [(4, "own", 4.0)], SCHEMA))
+    assert sorted(row.id for row in table.read().collect()) == [1, 2, 3, 4]
+
+
 def test_only_replaced_versions_are_listed_as_superseded(spark, workspace, table):
     update = local_frame(spark, [(3, "three", 3.0)], SCHEMA)
     table.upsert_small(update)
