@@ -40,7 +40,7 @@ def run_sql(data_dir, statement):
     """The column names and rows that DuckDB finds over the tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in SCHEMAS:
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(statement)
