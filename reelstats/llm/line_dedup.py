@@ -131,8 +131,10 @@ def _hash(data: bytes) -> int:
 
 
 def _align(pair: dict, min_block_bytes: int) -> list[tuple]:
+    # Lines weigh by size, so that a short one shared by chance cannot displace a passage.
+    sizes = pair["sizes"]
     return [
         (pair["doc_id"], first, count, pair["source_id"], source_line)
-        for source_line, first, count in common_blocks(pair["source"], pair["lines"])
-        if sum(pair["sizes"][first : first + count]) >= min_block_bytes
+        for source_line, first, count in common_blocks(pair["source"], pair["lines"], sizes)
+        if sum(sizes[first : first + count]) >= min_block_bytes
     ]

@@ -1,16 +1,20 @@
 """Patience diff: aligning two sequences on the items that each of them holds once."""
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 
 
-def common_blocks(earlier: Sequence, later: Sequence) -> list[tuple[int, int, int]]:
+def common_blocks(
+    earlier: Sequence, later: Sequence, weights: Sequence[int] | None = None
+) -> list[tuple[int, int, int]]:
     """The aligned runs of equal items: start in ``earlier``, start in ``later``, and length.
 
     Equal ends are matched first. What lies between is anchored on the longest chain of unique
     items that is in the same order on both sides, and the gaps of that chain are aligned likewise.
+    ``weights`` say how much each item of ``later`` adds to a chain's length; by default 1.
     """
+    weights = weights or [1] * len(later)
     matches, gaps = [], [(0, len(earlier), 0, len(later))]
     while gaps:
         a, a_end, b, b_end = gaps.pop()
@@ -22,8 +26,8 @@ def common_blocks(earlier: Sequence, later: Sequence) -> list[tuple[int, int, in
             matches.append((a_end, b_end))
         if a == a_end or b == b_end:
             continue
-        chain = _longest_chain(_anchors(_places(earlier, a, a_end), _places(later, b, b_end)))
-        if chain:
+        anchors = _anchors(_places(earlier, a, a_end), _places(later, b, b_end))
+        if chain := _longest_chain(anchors, weights):
             matches += chain
             fences = [(a - 1, b - 1), *chain, (a_end, b_end)]
             gaps += [(p + 1, r, q + 1, s) for (p, q), (r, s) in zip(fences, fences[1:])]
@@ -51,13 +55,14 @@ def _anchors(earlier: dict, later: dict) -> list[tuple[int, int]]:
     return sorted(pair for left, right in unique or common for pair in zip(left, right))
 
 
-def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _longest_chain(pairs: list[tuple[int, int]], weights: Sequence[int]) -> list[tuple[int, int]]:
     """The longest subsequence of pairs whose second places rise, by patience sorting."""
-    tops, chains = [], [None]
+    tops, lengths, chains = [-1], [0], [None]
     for pair in pairs:
         pile = bisect_left(tops, pair[1])
-        tops[pile : pile + 1] = [pair[1]]
-        chains[pile + 1 : pile + 2] = [(pair, chains[pile])]
+        length, link = lengths[pile - 1] + weights[pair[1]], (pair, chains[pile - 1])
+        covered = slice(pile, bisect_right(lengths, length))
+        tops[covered], lengths[covered], chains[covered] = [pair[1]], [length], [link]
     chain, link = [], chains[-1]
     while link:
         pair, link = link
