@@ -6,6 +6,7 @@ the encoder takes the longest token that is compatible with the one before, and
 there is none. Each prefix has only one such sequence, so no position is reached twice.
 """
 
+import hashlib
 import math
 from array import array
 
@@ -102,43 +103,63 @@ class BacktrackingEncoder:
         return len(ranks) == (1 if left else 0)
 
 
-def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, ranks: dict[bytes, int], round_trip: bool = False
+) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole text, for every row, without special tokens.
 
     A null or empty text has no ids. Bytes that are not valid UTF-8 are read as U+FFFD. Nothing is
     shuffled, and the time is linear in a text's length even if it is one unbroken word.
+
+    With ``round_trip`` the ids are decoded in the same pass. That adds ``ids_sha256``, a digest of
+    the ids as little-endian 32-bit integers, and ``decoded_sha256``, one of the decoded bytes.
     """
-    word_ids = once_per_worker(
-        documents.sparkSession,
-        lambda ranks: WordMemo(BacktrackingEncoder(ranks).encode_words),
-        ranks,
-    )
+    codec = once_per_worker(documents.sparkSession, _codec, ranks)
 
     def encode(batch: pa.RecordBatch):
-        ids = encode_by_word(batch["text"], word_ids())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
+        word_ids, tokens = codec()
+        ids = encode_by_word(batch["text"], word_ids)
+        columns = {"doc_id": batch["doc_id"], "ids": ids}
+        if round_trip:
+            items, bounds = flat_items(ids)
+            columns["ids_sha256"] = _digests(cut_bytes(items.to_numpy().astype("<u4"), 4 * bounds))
+            columns["decoded_sha256"] = _digests(_decode(ids, tokens))
+        yield pa.record_batch(columns)
+
+    digests = ", ids_sha256 string, decoded_sha256 string" if round_trip else ""
     texts = documents.select(doc_id(), utf8_text())
-    return map_batches(texts, encode, "doc_id long, ids array<int>")
+    return map_batches(texts, encode, f"doc_id long, ids array<int>{digests}")
 
 
 def decoded(spark: SparkSession, ids: Column | str, ranks: dict[bytes, int]) -> Column:
     """The bytes that an array of ids stands for. Null has none, and an unknown id is an error."""
-    table = once_per_worker(spark, _token_table, ranks)
+    tokens = once_per_worker(spark, _token_table, ranks)
     limit_batches(spark)
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        items, bounds = flat_items(lists)
-        tokens = table().take(items)
-        if tokens.null_count:
-            raise ValueError("An id is not in the vocabulary")
-        data, token_bounds = flat_bytes(tokens)
-        return cut_bytes(data, token_bounds[bounds])
+        return _decode(lists, tokens())
 
     return decode(ids)
 
 
+def _codec(ranks: dict[bytes, int]) -> tuple[WordMemo, pa.Array]:
+    return WordMemo(BacktrackingEncoder(ranks).encode_words), _token_table(ranks)
+
+
+def _decode(lists: pa.Array, table: pa.Array) -> pa.Array:
+    items, bounds = flat_items(lists)
+    tokens = table.take(items)
+    if tokens.null_count:
+        raise ValueError("An id is not in the vocabulary")
+    data, token_bounds = flat_bytes(tokens)
+    return cut_bytes(data, token_bounds[bounds])
+
+
+def _digests(values: pa.Array) -> list[str]:
+    return [hashlib.sha256(value).hexdigest() for value in values.to_pylist()]
+
+
 def _token_table(ranks: dict[bytes, int]) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())

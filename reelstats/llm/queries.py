@@ -13,7 +13,7 @@ from reelstats.llm.line_dedup import remove_repeated_lines
 from reelstats.llm.multi_index import build_index
 from reelstats.llm.simhash import near_duplicate_groups
 from reelstats.llm.substring_dedup import remove_repeated_substrings
-from reelstats.llm.token_ids import serialized, tokenized
+from reelstats.llm.token_ids import text_encoder
 from reelstats.llm.vocabulary import (
     BYTE_LEVEL_TOKENIZER,
     MULTILINGUAL_RANKS,
@@ -29,12 +29,9 @@ QUERY_SPACING = 50
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text: its number of tokens, and digests of the ids and the bytes."""
     ranks = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    return bpe.encode_documents(read_documents(spark, data_dir), ranks).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(serialized("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(spark, "ids", ranks), 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode_documents(read_documents(spark, data_dir), ranks, round_trip=True)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids_sha256", "decoded_sha256")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +43,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all texts to a token store and read it back: each one's place, size and checksum."""
     path = scratch_folder(spark)
-    ids = tokenized(spark, tokenizer_file(BYTE_LEVEL_TOKENIZER), END_OF_DOCUMENT)
+    encode = text_encoder(spark, tokenizer_file(BYTE_LEVEL_TOKENIZER), END_OF_DOCUMENT)
     documents = read_corpus_table(spark, data_dir, "documents")
-    token_store.write_token_store(documents, ids, path, id_bytes=2)
-    return token_store.read_token_store(spark, path).select(
-        "doc_id", "start", "n_tokens", F.crc32(serialized("ids")).alias("ids_crc32")
+    token_store.write_token_store(documents, path, encode, id_bytes=2)
+    return token_store.read_token_store(spark, path, packed=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
 
 

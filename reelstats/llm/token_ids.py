@@ -1,32 +1,33 @@
-"""Columns of token ids."""
+"""Token ids from a file of the ``tokenizers`` library."""
 
 import json
 import os
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelstats.llm.batches import cut_bytes, cut_items, flat_items, limit_batches, once_per_worker
-from reelstats.llm.corpus import utf8_text
+from reelstats.llm.batches import cut_items, flat_items, once_per_worker
 from reelstats.llm.words import WordMemo, encode_by_word
 
+# Turns a batch of UTF-8 texts into a list of ids for each.
+TextEncoder = Callable[[pa.Array], pa.Array]
 
-def tokenized(spark: SparkSession, tokenizer_path: str, end_id: int | None = None) -> Column:
-    """The ids of the whole of ``text`` under a ``tokenizers`` file, followed by ``end_id``.
 
-    No other special token is added, and the name of one inside a text is ordinary text. A null
-    text counts as empty.
+def text_encoder(
+    spark: SparkSession, tokenizer_path: str, end_id: int | None = None
+) -> TextEncoder:
+    """An encoder for tasks that gives the ids of each whole text, followed by ``end_id``.
+
+    No other special token is added, and the name of one inside a text is ordinary text.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         encoder = once_per_worker(spark, _LibraryEncoder, file.read())
-    limit_batches(spark)
 
-    @F.arrow_udf("array<int>")
-    def tokenize(texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> pa.Array:
         ids = encoder().encode(texts)
         if end_id is None:
             return ids
@@ -34,18 +35,7 @@ def tokenized(spark: SparkSession, tokenizer_path: str, end_id: int | None = Non
         ended = np.insert(items.to_numpy(), bounds[1:], end_id)
         return cut_items(ended, bounds + np.arange(len(bounds)))
 
-    return tokenize(utf8_text())
-
-
-def serialized(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, for checksums."""
-
-    @F.arrow_udf("binary")
-    def serialize(lists: pa.Array) -> pa.Array:
-        items, bounds = flat_items(lists)
-        return cut_bytes(items.to_numpy().astype("<u4"), 4 * bounds)
-
-    return serialize(ids)
+    return encode
 
 
 class _LibraryEncoder:

@@ -19,7 +19,7 @@ manifest is committed last, so lost executors and repeated tasks leave at most u
 import hashlib
 import struct
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -27,11 +27,19 @@ import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.batches import bounds_of, cut_items, flat_items, limit_batches, map_batches
-from reelstats.llm.corpus import bounded_sample, doc_id
+from reelstats.llm.batches import (
+    bounds_of,
+    cut_bytes,
+    cut_items,
+    flat_items,
+    limit_batches,
+    map_batches,
+)
+from reelstats.llm.corpus import bounded_sample, doc_id, utf8_text
+from reelstats.llm.token_ids import TextEncoder
 from reelstats.scratch import staging_area
 from reelstats.session import task_count
 from reelstats.sources.files import exists, locate, qualified
@@ -49,22 +57,21 @@ SHORT_DOCUMENT_TOKENS = 4096
 TOKENS_PER_READ = 2**20
 
 _SHARD = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
-_DOCUMENT = "doc_id long, start long, n_tokens long, ids array<int>"
 
 
 def write_token_store(
     documents: DataFrame,
-    ids: Column,
     path: str,
+    encode: TextEncoder | None = None,
     id_bytes: int = 4,
     shard_documents: int = SHARD_DOCUMENTS,
     sample_documents: int = SAMPLE_DOCUMENTS,
 ) -> None:
-    """Store each document's ``ids``, an array column or a tokenizer's, in the new folder ``path``.
+    """Store the column ``ids``, or what ``encode`` makes of ``text``, in the new folder ``path``.
 
     Ids take ``id_bytes`` (2 or 4) each before compression; one that does not fit is an error. The
-    dictionary is trained on at most ``sample_documents`` documents. A null array is stored as an
-    empty one. Rows that share a ``doc_id`` are all stored, next to each other. A row without one
+    dictionary is trained on at most ``sample_documents`` documents. A null array or text counts
+    as empty. Rows that share a ``doc_id`` are all stored, next to each other. A row without one
     could never be looked up and is left out. No rows give an empty store.
     """
     spark = documents.sparkSession
@@ -72,10 +79,15 @@ def write_token_store(
         raise FileExistsError(f"{path} exists already")
     limit_batches(spark)
     uri, id_type = _uri(spark, path), np.dtype(f"<u{id_bytes}")
-    documents = documents.where(F.col("doc_id").isNotNull())
+    content = utf8_text() if encode else F.col("ids")
+    documents = documents.where(F.col("doc_id").isNotNull()).select(doc_id(), content)
+
+    def serialize(batch: pa.RecordBatch) -> list[np.ndarray]:
+        items, bounds = flat_items(encode(batch["text"]) if encode else batch["ids"])
+        return np.split(items.cast(pa.from_numpy_dtype(id_type)).to_numpy(), bounds[1:-1])
 
     sample = bounded_sample(documents, "doc_id", sample_documents, "dictionary")
-    dictionary = _train_dictionary(sample, ids, id_type)
+    dictionary = _train_dictionary(sample, serialize)
     file_system, folder = FileSystem.from_uri(uri)
     file_system.create_dir(f"{folder}/shards")
     with file_system.open_output_stream(f"{folder}/dictionary.zstd", compression=None) as file:
@@ -84,8 +96,8 @@ def write_token_store(
     n_shards = max(task_count(spark), -(-documents.count() // shard_documents))
     # Tokenizing comes after the sort, because Spark reads its input twice to choose the ranges.
     ordered = documents.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id")
-    shards = ordered.select(doc_id(), ids.alias("ids")).mapInArrow(
-        lambda batches: _write_shard(batches, uri, dictionary, id_type), _SHARD
+    shards = ordered.mapInArrow(
+        lambda batches: _write_shard(batches, serialize, uri, dictionary), _SHARD
     )
     with staging_area(spark) as stage:
         # This window sees one row per shard.
@@ -94,12 +106,13 @@ def write_token_store(
 
 
 def read_token_store(
-    spark: SparkSession, path: str, doc_ids: Sequence[int] | None = None
+    spark: SparkSession, path: str, doc_ids: Sequence[int] | None = None, packed: bool = False
 ) -> DataFrame:
     """The stored documents: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids``.
 
-    Given ``doc_ids``, only those documents' frames are read; unknown ids give no row. A damaged
-    frame, or a dictionary other than the one a shard was written with, is an error.
+    Given ``doc_ids``, only those documents' frames are read; unknown ids give no row. With
+    ``packed``, ``ids`` is binary: little-endian unsigned 32-bit integers. A damaged frame, or a
+    dictionary other than the one a shard was written with, is an error.
     """
     uri = _uri(spark, path)
     wanted = None if doc_ids is None else np.array(doc_ids, np.int64)
@@ -108,31 +121,25 @@ def read_token_store(
         for shard in batch.to_pylist():
             first, last = shard["first_doc_id"], shard["last_doc_id"]
             if wanted is None or ((first <= wanted) & (wanted <= last)).any():
-                yield from _read_shard(uri, shard["file"], shard["start"], wanted)
+                yield from _read_shard(uri, shard["file"], shard["start"], wanted, packed)
 
     manifest = spark.read.parquet(f"{path}/manifest")
-    return map_batches(manifest.repartition(task_count(spark)), read, _DOCUMENT)
+    schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+    return map_batches(manifest.repartition(task_count(spark)), read, schema)
 
 
 def _uri(spark: SparkSession, path: str) -> str:
     return locate(spark, qualified(spark, path))[1].toUri().toASCIIString()
 
 
-def _train_dictionary(sample: DataFrame, ids: Column, id_type: np.dtype) -> bytes:
-    dealt = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
-    arrays = dealt.select(doc_id(), ids.alias("ids"))
-
+def _train_dictionary(sample: DataFrame, serialize: Callable) -> bytes:
     def serialize_short(batch: pa.RecordBatch):
-        for identity, data in zip(batch["doc_id"], _serialize(batch["ids"], id_type), strict=True):
-            if 0 < len(data) <= SHORT_DOCUMENT_TOKENS:
-                yield {"doc_id": identity.as_py(), "data": data.tobytes()}
-
-    schema = pa.schema({"doc_id": pa.int64(), "data": pa.binary()})
-    rows = map_batches(
-        arrays,
-        lambda batch: [pa.RecordBatch.from_pylist(list(serialize_short(batch)), schema)],
-        "doc_id long, data binary",
-    )
+        arrays = serialize(batch)
+        rows = pa.record_batch({"doc_id": batch["doc_id"], "data": list(map(bytes, arrays))})
+        yield rows.filter([0 < len(ids) <= SHORT_DOCUMENT_TOKENS for ids in arrays])
+
+    dealt = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
+    rows = map_batches(dealt, serialize_short, "doc_id long, data binary")
     samples = [data for _, data in sorted(rows.collect())]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 20)
     try:
@@ -142,18 +149,12 @@ def _train_dictionary(sample: DataFrame, ids: Column, id_type: np.dtype) -> byte
         return b""
 
 
-def _serialize(lists: pa.Array, id_type: np.dtype) -> list[np.ndarray]:
-    items, bounds = flat_items(lists)
-    checked = items.cast(pa.from_numpy_dtype(id_type)).to_numpy()
-    return np.split(checked, bounds[1:-1])
-
-
 def _zstd_dictionary(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(dictionary) if dictionary else None
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], uri: str, dictionary: bytes, id_type: np.dtype
+    batches: Iterator[pa.RecordBatch], serialize: Callable, uri: str, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
     """Write one sorted partition to a file, and yield its row of the manifest."""
     first = next((batch for batch in batches if batch.num_rows), None)
@@ -167,7 +168,7 @@ def _write_shard(
     parts, position = [], 0
     with file_system.open_output_stream(f"{folder}/{name}") as file:
         for batch in chain([first], batches):
-            arrays = _serialize(batch["ids"], id_type)
+            arrays = serialize(batch)
             frames = [compressor.compress(ids.tobytes()) for ids in arrays]
             part = np.empty(len(frames), INDEX_ENTRY)
             part["doc_id"], part["n_tokens"] = batch["doc_id"].to_numpy(), list(map(len, arrays))
@@ -178,7 +179,7 @@ def _write_shard(
         index = np.concatenate(parts)
         digest = hashlib.sha256(dictionary).digest()
         file.write(index.tobytes())
-        file.write(struct.pack(FOOTER, digest, len(index), id_type.itemsize, MAGIC))
+        file.write(struct.pack(FOOTER, digest, len(index), arrays[0].itemsize, MAGIC))
     yield pa.record_batch(
         {
             "file": [name],
@@ -191,7 +192,7 @@ def _write_shard(
 
 
 def _read_shard(
-    uri: str, name: str, start: int, wanted: np.ndarray | None
+    uri: str, name: str, start: int, wanted: np.ndarray | None, packed: bool
 ) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(uri)
     with file_system.open_input_file(f"{folder}/dictionary.zstd") as file:
@@ -204,14 +205,14 @@ def _read_shard(
             entries = index[rows]
             cuts = bounds_of(entries["size"])
             data = file.read_at(cuts[-1], entries["offset"][0])
-            ids = b"".join(expand(data[low:high]) for low, high in zip(cuts, cuts[1:]))
-            counts = entries["n_tokens"].astype(np.int64)
+            data = b"".join(expand(data[low:high]) for low, high in zip(cuts, cuts[1:]))
+            ids, bounds = np.frombuffer(data, id_type).astype("<i4"), bounds_of(entries["n_tokens"])
             yield pa.record_batch(
                 {
                     "doc_id": entries["doc_id"].copy(),
                     "start": starts[rows],
-                    "n_tokens": counts,
-                    "ids": cut_items(np.frombuffer(ids, id_type).astype("i4"), bounds_of(counts)),
+                    "n_tokens": np.diff(bounds),
+                    "ids": cut_bytes(ids, 4 * bounds) if packed else cut_items(ids, bounds),
                 }
             )
 

@@ -2,14 +2,14 @@ import struct
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelstats.llm import queries
-from reelstats.llm.token_ids import tokenized
+from reelstats.llm.token_ids import text_encoder
 from reelstats.llm.token_store import read_token_store, write_token_store
 from reelstats.llm.vocabulary import BYTE_LEVEL_TOKENIZER, tokenizer_file
 from reelstats.session import local_frame
@@ -34,7 +34,7 @@ def laid_out(rows):
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("with space") / "store"
-    write_token_store(local_frame(spark, SHORT[::-1], ARRAYS), F.col("ids"), str(path))
+    write_token_store(local_frame(spark, SHORT[::-1], ARRAYS), str(path))
     return path
 
 
@@ -53,14 +53,14 @@ def test_the_dictionary_pays_for_short_documents(store):
 
 def test_a_store_is_never_overwritten(spark, store):
     with pytest.raises(FileExistsError):
-        write_token_store(local_frame(spark, [], ARRAYS), F.col("ids"), str(store))
+        write_token_store(local_frame(spark, [], ARRAYS), str(store))
 
 
 def test_odd_rows_are_stored_and_another_dictionary_is_noticed(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(1, 100_000)]
     rows, path = [*enumerate(texts, -2), (1, "x")], str(tmp_path / "store")
-    ids = tokenized(spark, tokenizer_file(BYTE_LEVEL_TOKENIZER), end_id=2)
-    write_token_store(corpus(spark, [*rows, (None, "no id")]), ids, path, id_bytes=2)
+    encode = text_encoder(spark, tokenizer_file(BYTE_LEVEL_TOKENIZER), end_id=2)
+    write_token_store(corpus(spark, [*rows, (None, "no id")]), path, encode, id_bytes=2)
     expected = library_ids(BYTE_LEVEL_TOKENIZER, [text for _, text in rows])
     assert sorted(read_token_store(spark, path).collect()) == laid_out(
         (key, [*ids, 2]) for (key, _), ids in zip(rows, expected)
@@ -74,18 +74,18 @@ def test_odd_rows_are_stored_and_another_dictionary_is_noticed(spark, tmp_path):
 def test_an_id_that_does_not_fit_is_an_error(spark, tmp_path):
     with pytest.raises(PythonException, match="not in range"):
         frame = local_frame(spark, [(1, None), (2, [70_000])], ARRAYS)
-        write_token_store(frame, F.col("ids"), str(tmp_path / "store"), id_bytes=2)
+        write_token_store(frame, str(tmp_path / "store"), id_bytes=2)
 
 
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
-    write_token_store(local_frame(spark, [], ARRAYS), F.col("ids"), str(tmp_path / "store"))
+    write_token_store(local_frame(spark, [], ARRAYS), str(tmp_path / "store"))
     assert read_token_store(spark, str(tmp_path / "store")).collect() == []
 
 
 def test_a_tokenizer_that_normalises_gets_whole_texts(spark):
     name = "word_bpe_49k.json"
-    found = corpus(spark, enumerate(ODD_TEXTS)).select(tokenized(spark, tokenizer_file(name)))
-    assert [row[0] for row in found.collect()] == library_ids(name, ODD_TEXTS)
+    found = text_encoder(spark, tokenizer_file(name))(pa.array(ODD_TEXTS[1:], pa.binary()))
+    assert found.to_pylist() == library_ids(name, ODD_TEXTS[1:])
 
 
 def test_the_query_reports_places_and_checksums(spark, small_dir):
