@@ -40,14 +40,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``ids``, their number, and a digest of what they decode to. Null has no ids."""
+    """Each row's ``ids``, their number, and digests of them and of what they decode to.
+
+    A null text has no ids.
+    """
     ranks = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    return bpe.encode_documents(docs, ranks).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "decoded_sha256": F.sha2(bpe.decoded(spark, "ids", ranks), 256),
-        }
-    )
+    encoded = bpe.encode_documents(docs, ranks, round_trip=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
