@@ -86,7 +86,7 @@ def _pieces(data: np.ndarray, edges: np.ndarray, width: int):
         # then hold the anchor at different offsets, so no two of them are equal.
         mask = np.uint64(2 ** len(anchors).bit_length() - 1)
         placed = anchors & ~mask | np.arange(len(anchors), dtype=np.uint64)
-        smallest = _slide(placed, half, width, np.minimum)
+        smallest = _slide(placed, 1, width - half + 1, np.minimum)
 
         cut = run_starts(smallest)
         cut[edges[slice(*np.searchsorted(edges, [low, low + len(cut)]))] - low] = True
