@@ -4,21 +4,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_objects(text: Column, fields: str) -> Column:
-    """Parse a JSON list of objects, keeping only ``fields``; null for anything but such a list.
+def json_objects(text: Column, *fields: str) -> Column:
+    """The ``name`` and ``fields`` of each member of a JSON list; null for anything but a list.
 
-    On its own, ``from_json`` takes a lone object for a list and overlooks text behind the closing
-    bracket. As the first member of a wrapping object, the text gets away with neither.
+    A member that is no object is null. Spark's parsers overlook text behind the closing bracket.
+    So the text is parsed inside a pair whose second half is its own hash, which it cannot supply.
     """
-    wrapped = F.concat(F.lit('{"objects":'), text, F.lit(',"closed":true}'))
-    schema = f"array<struct<objects: array<struct<{fields}>>, closed: boolean>>"
-    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
-    return F.get(F.filter(parsed, lambda wrapper: wrapper["closed"]), 0)["objects"]
+    seal = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(',[{"name":"'), seal, F.lit('"}]]'))
+    members = ", ".join(f"{name}: string" for name in ("name", *fields))
+    schema = f"array<array<struct<{members}>>>"
+
+    def first_half(parsed: Column) -> Column:
+        def is_sealed(halves: Column) -> Column:
+            return (F.size(halves) == 2) & (F.get(F.get(halves, 1), 0)["name"] == seal)
+
+        return F.get(F.get(F.filter(F.array(parsed), is_sealed), 0), 0)
+
+    # The typed parser is the faster one, but gives up on a member that is no object.
+    typed = F.from_json(pair, schema, {"allowSingleQuotes": "false"})
+    untyped = F.try_variant_get(F.try_parse_json(pair), "$", schema)
+    return F.coalesce(first_half(typed), first_half(untyped))
 
 
 def leading_names(text: Column, limit: int = 5) -> Column:
     """The first ``limit`` names joined by ``|``; empty if the JSON or one of them is faulty."""
-    leading = F.slice(json_objects(text, "name: string"), 1, limit)
+    leading = F.slice(json_objects(text), 1, limit)
     # concat yields null as soon as one name is null, whereas array_join would skip it.
     joined = F.aggregate(
         leading, F.lit(""), lambda names, entry: F.concat(names, F.lit("|"), entry["name"])
@@ -28,6 +39,6 @@ def leading_names(text: Column, limit: int = 5) -> Column:
 
 def first_name_with_job(text: Column, job: str) -> Column:
     """The name of the first crew member with exactly this job; empty if there is no such name."""
-    crew = json_objects(text, "job: string, name: string")
+    crew = json_objects(text, "job")
     holder = F.get(F.filter(crew, lambda member: member["job"] == job), 0)
     return F.coalesce(holder["name"], F.lit(""))

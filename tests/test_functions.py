@@ -47,6 +47,15 @@ def test_leading_names(spark):
         '[{"name": "A"}] trailing': "",
         '[{"name": "A"}]]': "",
         '[{"name": "A"}]}': "",
+        '[{"name": "A"}],"x":1': "",
+        '[{"name": "A"}], "objects":[{"name": "Z"}]': "",
+        '[{"name": "A"}], [{"name": "Z"}]': "",
+        '[{"name": "A"}], [{"name": "Z"}]]': "",
+        f"{names(*'ABCDE')[:-1]}, 7]": "A|B|C|D|E",
+        f'{names(*"ABCDE")[:-1]}, "x", [1]]': "A|B|C|D|E",
+        f"{names(*'ABCDE')[:-1]}, 7] trailing": "",
+        '[{"name": "A"}, 7]': "",
+        json.dumps(['{"name": "A"}']): "",
         "[]": "",
         "null": "",
         "": "",
@@ -69,6 +78,7 @@ def test_first_name_with_job(spark):
         crew(("director", "Lower"), ("Art Director", "Art")): "",
         crew(("Director", None), ("Director", "Two")): "",
         '{"job": "Director", "name": "Alone"}': "",
+        '[{"job": "Director", "name": "D"}, 7]': "D",
         None: "",
     }
     check(spark, lambda text: json_lists.first_name_with_job(text, "Director"), "t string", cases)
