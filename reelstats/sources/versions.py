@@ -15,6 +15,7 @@ from reelstats.sources.files import create_marker, list_names
 
 FULL = "full"
 _MARKERS = "_published"
+_BATCH_MARKERS = "_batches"
 
 
 class OvertakenError(RuntimeError):
@@ -81,18 +82,32 @@ class SnapshotTable(Versions):
         return self.spark.read.parquet(self.latest())
 
 
-class BatchLog(Versions):
-    """A Parquet table that grows by one version per micro-batch."""
+@dataclass(frozen=True)
+class BatchLog:
+    """A Parquet table that grows by one folder per micro-batch.
+
+    Each batch has a marker folder of its own, so appending never looks at earlier batches.
+    """
+
+    spark: SparkSession
+    path: str
 
     def append_once(self, batch_id: int, rows: Callable[[], DataFrame]) -> None:
         """Compute and append a batch's rows, unless that batch is there already."""
-        label = f"batch{batch_id}"
-        if label not in (version.label for version in self.current()):
-            self.publish(rows().write.parquet, label)
+        markers = f"{self.path}/{_BATCH_MARKERS}/{batch_id:010d}"
+        if not list_names(self.spark, markers):
+            name = f"{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+            rows().write.parquet(f"{self.path}/{name}")
+            create_marker(self.spark, f"{markers}/{name}")
 
     def read(self) -> DataFrame:
         """The rows of all batches. Raises ``FileNotFoundError`` before the first one."""
-        folders = [version.folder for version in self.current()]
+        markers = f"{self.path}/{_BATCH_MARKERS}"
+        folders = [
+            f"{self.path}/{name}"
+            for batch in list_names(self.spark, markers)
+            for name in list_names(self.spark, f"{markers}/{batch}")[:1]
+        ]
         if not folders:
             raise FileNotFoundError(f"No batch has been appended to {self.path}")
         return self.spark.read.parquet(*folders)

@@ -17,7 +17,7 @@ class Warehouse:
     database: str
 
     def replace(self, name: str, frame: DataFrame) -> DataFrame:
-        """Make ``frame`` the table's whole content. The old rows stay until it is written."""
+        """Make ``frame`` the table's rows and columns. The old ones stay until it is written."""
         self._versions(name).publish(frame.write.parquet)
         return self.table(name)
 
@@ -30,7 +30,9 @@ class Warehouse:
         # The catalog would take a relative path as relative to its own warehouse folder.
         folder = qualified(self.spark, self._versions(name).latest())
         table = f"{self.database}.{name}"
-        if self.spark.catalog.tableExists(table):
+        stored = self.spark.read.parquet(folder)
+        registered = self.spark.catalog.tableExists(table)
+        if registered and self.spark.table(table).dtypes == stored.dtypes:
             self._run("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", table, folder)
         else:
             self._run(
@@ -38,7 +40,9 @@ class Warehouse:
                 self.database,
                 qualified(self.spark, self.path),
             )
-            self.spark.catalog.createTable(table, path=folder, source="parquet")
+            # The table is external, so dropping its entry leaves all files in place.
+            self._run("DROP TABLE IF EXISTS IDENTIFIER(:name)", table, folder)
+            self.spark.catalog.createTable(table, folder, "parquet", stored.schema)
         return self.spark.table(table)
 
     def table_names(self) -> list[str]:

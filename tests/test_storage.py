@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from reelstats.scratch import scratch_table, shared_folder, staging_area
 from reelstats.session import local_frame
-from reelstats.sources import keyed_table
-from reelstats.sources.files import exists
+from reelstats.sources import keyed_table, versions
+from reelstats.sources.files import exists, list_names
 from reelstats.sources.versions import FULL
 from reelstats.sources.workspace import Workspace
 from tests.odd_tables import day
@@ -136,6 +136,30 @@ def test_a_warehouse_table_is_replaced_in_full_and_visible_to_sql(spark, workspa
     assert warehouse.table_names() == ["films"]
 
 
+def test_a_warehouse_table_takes_on_new_columns_and_types(spark, workspace):
+    warehouse = workspace.warehouse
+    old = warehouse.replace("films", local_frame(spark, [(1, 2)], "id int, old int"))
+    old_files = old.inputFiles()
+    replaced = warehouse.replace("films", local_frame(spark, [("b", 0.5)], "id string, new double"))
+    for table in (replaced, spark.sql(f"SELECT * FROM {workspace.database}.films")):
+        assert [row.asDict() for row in table.collect()] == [{"id": "b", "new": 0.5}]
+    assert all(exists(spark, file) for file in old_files)
+
+
+def test_appending_a_batch_looks_at_no_other(spark, workspace, monkeypatch):
+    log, listed = versions.BatchLog(spark, workspace.table_path("log")), []
+    log.append_once(0, lambda: spark.range(1))
+
+    def recording(*arguments):
+        listed.append(list_names(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(versions, "list_names", recording)
+    for batch_id in (1, 1, 2):
+        log.append_once(batch_id, lambda: spark.range(1))
+    assert list(map(len, listed)) == [0, 1, 0] and log.read().count() == 3
+
+
 def test_a_catalog_that_never_saw_a_warehouse_table_finds_it(spark, workspace):
     workspace.warehouse.replace("films", spark.range(3))
     reopened = Workspace(spark, workspace.root, f"{workspace.database}_again")
