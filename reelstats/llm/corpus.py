@@ -82,13 +82,16 @@ def bounded_sample(frame: DataFrame, key: str, rows: int, purpose: str) -> DataF
     return frame.where(lot <= F.lit(cut_off[0])).dropDuplicates([key])
 
 
-def join_by_size(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_by_size(
+    facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner", weight: Column | int = 1
+) -> DataFrame:
     """Join to a stored table of a few numbers per row, which is counted first.
 
     Up to ``MAX_BROADCAST_ROWS`` it is broadcast. Beyond that both sides are shuffled, in a shape
-    that lets adaptive execution split the facts' hot keys.
+    that lets adaptive execution split the facts' hot keys. A row that holds a list counts as
+    ``weight`` rows.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if (lookup.agg(F.sum(F.lit(weight))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), on, how)
     return join_lookup(facts, lookup, on, how)
 

@@ -22,7 +22,7 @@ BUCKET_HEADROOM = 32
 
 
 class Route(NamedTuple):
-    """The records that a block sends, where each bucket's share ends, and each record's stand-in."""
+    """The records that a block sends, the bounds of each bucket's, and each record's stand-in."""
 
     sent: np.ndarray
     bounds: np.ndarray
@@ -78,7 +78,8 @@ class RangeShuffle:
                 yield pa.record_batch({"bucket": used, "sender": senders, "data": arrays})
 
         self._blocks, self._layout = blocks, layout
-        self._rank_bits = (BUCKET_HEADROOM * max(bucket_records, SAMPLES_PER_BUCKET) - 1).bit_length()
+        largest_rank = BUCKET_HEADROOM * max(bucket_records, SAMPLES_PER_BUCKET) - 1
+        self._rank_bits = largest_rank.bit_length()
         self._places = lambda block: route(records(block), splitters.value).places
         self._sent = map_batches(blocks, send, "bucket long, sender long, data binary")
 

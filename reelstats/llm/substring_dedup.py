@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.batches import bounds_of, limit_batches, map_batches, run_starts
-from reelstats.llm.corpus import doc_id, one_row_per_id, utf8_text
+from reelstats.llm.batches import bounds_of, cut_items, limit_batches, map_batches, run_starts
+from reelstats.llm.corpus import doc_id, join_by_size, one_row_per_id, utf8_text
 from reelstats.llm.range_shuffle import Columns, pack, unpack
 from reelstats.llm.substring_screen import screen_windows, window_hashes
-from reelstats.llm.suffix_array import SuffixSorter, block_bytes, byte_block
-from reelstats.operators.joins import join_lookup
+from reelstats.llm.suffix_array import SuffixSorter, block_text, byte_block
 from reelstats.scratch import scratch_table, staging_area
 
 MIN_BYTES = 100
@@ -66,12 +65,10 @@ def remove_repeated_substrings(
             # Equal windows have equal anchors, so they are sorted in the same round.
             share = contested.where(F.pmod(F.xxhash64("anchor"), rounds) == number)
             if not share.isEmpty():
-                wanted = known.join(_runs_by_document(share), "doc_id")
+                wanted = _with_spans(known, stage(_spans(share, 0)), "inner")
                 repeats.append(_sort_and_compare(wanted, min_bytes, block_bytes, stage))
-        found = scratch_table(_runs_by_document(reduce(DataFrame.unionByName, repeats)))
-
-    marked = join_lookup(texts, found, "doc_id", "left")
-    return map_batches(marked, lambda batch: [_cut_out(batch, min_bytes)], _RESULT)
+        found = scratch_table(_spans(reduce(DataFrame.unionByName, repeats), min_bytes - 1))
+    return map_batches(_with_spans(texts, found, "left"), _cut_out, _RESULT)
 
 
 def _all_windows(texts: DataFrame, width: int) -> DataFrame:
@@ -79,24 +76,35 @@ def _all_windows(texts: DataFrame, width: int) -> DataFrame:
     return texts.withColumns(columns).where("length > 0").drop("text")
 
 
-def _runs_by_document(runs: DataFrame) -> DataFrame:
-    """Each document's runs as numbers: the start in the high half, the length in the low one."""
+def _spans(runs: DataFrame, reach: int) -> DataFrame:
+    """The union of each document's runs, extended by ``reach``: starts and ends, as ``edges``."""
+
+    def unite(numbers: pa.ListScalar) -> np.ndarray:
+        starts, lengths = np.divmod(np.sort(numbers.values.to_numpy()), 2**32)
+        ends = np.maximum.accumulate(starts + lengths + reach)
+        gap = starts[1:] > ends[:-1]
+        return np.column_stack([starts[np.append(True, gap)], ends[np.append(gap, True)]]).ravel()
+
+    def unite_all(batch: pa.RecordBatch):
+        found = list(map(unite, batch["runs"]))
+        edges = cut_items(np.concatenate(found), bounds_of(list(map(len, found))))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "edges": edges})
+
     run = F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")
-    return runs.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
+    gathered = runs.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
+    return map_batches(gathered, unite_all, "doc_id long, edges array<long>")
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    return join_by_size(texts, spans, "doc_id", how, weight=F.size("edges") / 2)
 
 
-def _spans(runs: pa.ListScalar, reach: int) -> list[tuple[int, int]]:
-    """The union of a document's runs, each extended by ``reach``, as starts and ends."""
-    if not runs.is_valid:
-        return []
-    starts, lengths = np.divmod(np.sort(runs.values.to_numpy()), 2**32)
-    ends = np.maximum.accumulate(starts + lengths + reach)
-    gap = starts[1:] > ends[:-1]
-    return list(zip(starts[np.append(True, gap)].tolist(), ends[np.append(gap, True)].tolist()))
+def _pairs(edges: list[int]) -> list[tuple[int, int]]:
+    return list(zip(edges[::2], edges[1::2], strict=True))
 
 
 def _sort_and_compare(texts: DataFrame, width: int, block_bytes: int, keep: Callable) -> DataFrame:
-    """Among the windows of each text's ``runs``, those that equal an earlier one of them."""
+    """Among the windows that start in the texts' spans, those that equal an earlier one."""
     limit_batches(texts.sparkSession)
     sorter = SuffixSorter(block_bytes // 2)
     blocks = texts.mapInArrow(
@@ -123,34 +131,35 @@ def _sort_and_compare(texts: DataFrame, width: int, block_bytes: int, keep: Call
 def _blocks(
     batches: Iterator[pa.RecordBatch], width: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """String the text under the runs together, in blocks that no wanted window reaches beyond."""
-    text, origins = bytearray(), []
-    for batch in batches:
-        documents = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["runs"])
-        for identity, data, runs in documents:
-            for first, end in _spans(runs, 0):
-                for start in range(first, end, block_bytes):
-                    count = min(end - start, block_bytes)
-                    text += data[start : start + count + width - 1]
-                    origins.append((identity, start, count))
-                    if len(text) >= block_bytes:
-                        yield _block(text, origins, width)
-                        text, origins = bytearray(), []
+    """String the text under the spans together, in blocks that no wanted window reaches beyond."""
+    text, wanted, origins = bytearray(), bytearray(), []
+    for document in (row for batch in batches for row in batch.to_pylist()):
+        taken_to = 0
+        for first, end in _pairs(document["edges"]):
+            for start in range(first, end, block_bytes):
+                count = min(end - start, block_bytes)
+                # The previous span's last window may have brought some of these bytes already.
+                place = len(text) - max(taken_to - start, 0)
+                taken_to = start + count + width - 1
+                text[place:] = document["text"][start:taken_to]
+                wanted[place:] = b"\1" * count + b"\0" * (width - 1)
+                origins.append((document["doc_id"], start, count))
+                if len(text) >= block_bytes:
+                    yield _block(text, wanted, origins)
+                    text, wanted, origins, taken_to = bytearray(), bytearray(), [], 0
     if origins:
-        yield _block(text, origins, width)
+        yield _block(text, wanted, origins)
 
 
-def _block(text: bytes, origins: list[tuple[int, int, int]], width: int) -> pa.RecordBatch:
-    lengths = [length for _, _, count in origins for length in (count, width - 1)]
-    wanted = np.repeat(np.tile([True, False], len(origins)), lengths)
-    columns = byte_block(text, wanted) | {"origins": pack(np.array(origins).T.ravel())}
-    return pa.RecordBatch.from_pylist([columns])
+def _block(text: bytes, wanted: bytes, origins: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    columns = byte_block(text, np.frombuffer(wanted, bool))
+    return pa.RecordBatch.from_pylist([columns | {"origins": pack(np.array(origins).T.ravel())}])
 
 
 def _describe(block: dict, width: int) -> Columns:
     """Each wanted suffix's document, its start there, and a hash of its first ``width`` bytes."""
     ids, starts, counts = unpack(block["origins"]).reshape(3, -1)
-    prefixes = window_hashes(block_bytes(block), width)[np.flatnonzero(unpack(block["wanted"]))]
+    prefixes = window_hashes(block_text(block), width)[np.flatnonzero(unpack(block["wanted"]))]
     starts = np.repeat(starts - bounds_of(counts)[:-1], counts) + np.arange(len(prefixes))
     return [np.repeat(ids, counts), starts, prefixes.view(np.int64)]
 
@@ -168,17 +177,17 @@ def _compare_neighbours(suffixes: Columns) -> pa.Table:
     return pa.table({"doc_id": ids[told], "start": starts[told], "border": border})
 
 
-def _cut_out(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    texts, removed, kept = batch["text"].to_pylist(), [], []
-    for text, runs in zip(texts, batch["runs"], strict=True):
-        removed.append(_spans(runs, width - 1))
-        cuts = [0, *(edge for span in removed[-1] for edge in span), len(text)]
-        kept.append(b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])))
-    return pa.record_batch(
+def _cut_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    texts, cuts = batch["text"].to_pylist(), [edges or [] for edges in batch["edges"].to_pylist()]
+    kept = [
+        b"".join(text[start:end] for start, end in _pairs([0, *edges, len(text)]))
+        for text, edges in zip(texts, cuts, strict=True)
+    ]
+    yield pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_bytes": list(map(len, texts)),
-            "removed": pa.array(removed, pa.list_(pa.list_(pa.int64()))),
+            "removed": pa.array(list(map(_pairs, cuts)), pa.list_(pa.list_(pa.int64()))),
             "kept": pa.array(kept, pa.binary()),
         }
     )

@@ -6,48 +6,56 @@ piece. Identical pieces are collapsed into their first, and a piece that is then
 anchor shares no window with any other. The rest are contested: only sorting can settle them.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.batches import flat_bytes, map_batches, place_in_run, run_starts
+from reelstats.llm.batches import cut_bytes, flat_bytes, map_batches, place_in_run, run_starts
+from reelstats.session import task_count
 
+BUCKET_PIECES = 2**18
 # Windows are hashed this many at a time, so that the arrays stay in the processor's cache.
 WINDOWS_AT_ONCE = 2**16
 # The multipliers of SplitMix64.
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
+_SENT = "bucket long, pieces binary"
+_RUN = "doc_id long, start int, length int, anchor long"
 _OPEN, _COPY, _CONTESTED = 0, 1, 2
-_PIECE = "doc_id long, start int, length int, anchor long, checksum long, state byte"
+_PIECE = np.dtype(
+    {
+        "names": ["doc_id", "start", "length", "anchor", "checksum", "state"],
+        "formats": ["<i8", "<i4", "<i4", "<i8", "<i8", "i1"],
+    }
+)
 
 
-def screen_windows(texts: DataFrame, width: int) -> DataFrame:
+def screen_windows(texts: DataFrame, width: int, bucket_pieces: int = BUCKET_PIECES) -> DataFrame:
     """Runs of windows, as ``doc_id``, ``start`` and ``length``, that are copies or contested.
 
-    ``anchor`` is null for a copy. ``texts`` holds unique ids and UTF-8 bytes.
+    ``anchor`` is null for a copy. ``texts`` holds unique ids and UTF-8 bytes. Pieces travel as
+    arrays, to buckets of about ``bucket_pieces`` that their anchors select.
     """
-    pieces = map_batches(texts, lambda batch: _screen_batch(batch, width), _PIECE)
-    is_open = F.col("state") == _OPEN
-    # Pieces that their batch has settled pass through the shuffle under keys of their own.
-    key = F.when(is_open, F.col("anchor")).otherwise(F.xxhash64("doc_id", "start"))
-    value = F.when(is_open, F.col("checksum")).otherwise(F.col("anchor"))
-    keyed = pieces.withColumns({"key": key, "value": value}).drop("anchor", "checksum")
-
-    order = Window.partitionBy("key").orderBy("value", "doc_id", "start")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    outcome = (
-        F.when(~is_open, F.col("state"))
-        .when(F.lag("value").over(order) == F.col("value"), _COPY)
-        .when(F.min("value").over(whole) < F.max("value").over(whole), _CONTESTED)
-    )
-    anchor = F.when(is_open, F.col("key")).otherwise(F.col("value"))
-    return (
-        keyed.withColumn("outcome", outcome)
-        .where(F.col("outcome").isNotNull())
-        .withColumn("anchor", F.when(F.col("outcome") == _CONTESTED, anchor))
-        .select("doc_id", "start", "length", "anchor")
-    )
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    windows_per_piece = width // 4 + 1
+    buckets = max(task_count(texts.sparkSession), size // windows_per_piece // bucket_pieces)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(flat_bytes(batch["pieces"])[0])
+            # Only a very frequent anchor fills a bucket so far, and settling shrinks it again.
+            if sum(map(len, held)) > 2 * bucket_pieces * _PIECE.itemsize:
+                pieces = _settle(np.concatenate(held).view(_PIECE), final=False)
+                yield _runs(pieces)
+                held = [pieces.compress(pieces["state"] == _OPEN).view(np.uint8)]
+        yield _runs(_settle(np.concatenate(held).view(_PIECE), final=True))
+
+    sent = map_batches(texts, lambda batch: _send(batch, width, buckets), _SENT)
+    return sent.groupBy("bucket").applyInArrow(judge, _RUN)
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -96,36 +104,55 @@ def _pieces(data: np.ndarray, edges: np.ndarray, width: int):
         yield np.stack([low + starts, np.diff(starts, append=len(cut)), *hashes])
 
 
-def _screen_batch(batch: pa.RecordBatch, width: int):
+def _send(batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     data, bounds = flat_bytes(batch["text"])
-    if len(data) < width:
+    if np.diff(bounds).max() < width:
         return
     edges = np.union1d(bounds, np.maximum(bounds[1:] - width + 1, bounds[:-1]))
-    pieces = np.hstack(list(_pieces(data, edges, width)))
-    row = np.searchsorted(bounds, pieces[0], "right") - 1
-    inside = pieces[0] + width <= bounds[row + 1]
-    (position, length, anchor, checksum), row = pieces[:, inside], row[inside]
-    ids = batch["doc_id"].to_numpy()[row]
-    state = _settle(ids, anchor, checksum)
-
-    # Neighbouring copies become one row, or a text of one repeated byte would give a row per byte.
-    first = np.flatnonzero(run_starts(row, state) | (state != _COPY))
-    yield pa.record_batch(
-        {
-            "doc_id": ids[first],
-            "start": (position - bounds[row])[first].astype(np.int32),
-            "length": np.add.reduceat(length, first).astype(np.int32),
-            "anchor": anchor[first],
-            "checksum": checksum[first],
-            "state": state[first],
-        }
-    )
-
-
-def _settle(ids: np.ndarray, anchor: np.ndarray, checksum: np.ndarray) -> np.ndarray:
-    """Leave two pieces per anchor open at most. Those are enough to show that it is contested."""
-    order = np.lexsort([ids, checksum, anchor])
-    originals = order[run_starts(anchor[order], checksum[order])]
-    state = np.full(len(ids), _COPY, np.int8)
-    state[originals] = np.where(place_in_run(anchor[originals]) < 2, _OPEN, _CONTESTED)
-    return state
+    position, *described = np.hstack(list(_pieces(data, edges, width)))
+    row = np.searchsorted(bounds, position, "right") - 1
+    columns = [batch["doc_id"].to_numpy()[row], position - bounds[row], *described]
+    pieces = np.rec.fromarrays([*columns, np.full(len(row), _OPEN)], dtype=_PIECE)
+    pieces = _settle(pieces.compress(position + width <= bounds[row + 1]), final=False)
+
+    # Neighbouring copies are joined, or a text of one repeated byte would give a piece per byte.
+    first = run_starts(pieces["doc_id"], pieces["state"]) | (pieces["state"] != _COPY)
+    pieces["length"][first] = np.add.reduceat(pieces["length"], np.flatnonzero(first))
+    pieces = pieces.compress(first)
+
+    # Settled pieces only pass through, so any bucket will do for them.
+    key = np.where(pieces["state"] == _OPEN, pieces["anchor"], pieces["doc_id"] + pieces["start"])
+    order = np.argsort(bucket := key % buckets)
+    starts = np.flatnonzero(run_starts(bucket[order]))
+    cuts = np.append(starts, len(order)) * _PIECE.itemsize
+    arrays = cut_bytes(pieces.take(order).view(np.uint8), cuts)
+    yield pa.record_batch({"bucket": bucket[order[starts]], "pieces": arrays})
+
+
+def _settle(pieces: np.ndarray, final: bool) -> np.ndarray:
+    """Mark the copies and the contested ones among the open pieces.
+
+    While more may come, two pieces per anchor stay open: enough to show that it is contested.
+    """
+
+    def with_company(rows: np.ndarray) -> np.ndarray:
+        starts = run_starts(anchor[rows])
+        return rows[~(starts & np.roll(starts, -1))]
+
+    anchor, state = pieces["anchor"].copy(), pieces["state"]
+    rows = np.flatnonzero(state == _OPEN)
+    rows = with_company(rows[np.argsort(anchor[rows])])
+    shared = pieces.take(rows)
+    order = np.lexsort([shared[name] for name in ("start", "doc_id", "checksum", "anchor")])
+    rows, original = rows[order], run_starts(shared["anchor"][order], shared["checksum"][order])
+    state[rows[~original]] = _COPY
+    rivals = with_company(rows[original])
+    state[rivals if final else rivals[place_in_run(anchor[rivals]) >= 2]] = _CONTESTED
+    return pieces
+
+
+def _runs(pieces: np.ndarray) -> pa.RecordBatch:
+    settled = pieces.compress(pieces["state"] != _OPEN)
+    columns = {name: settled[name].copy() for name in ("doc_id", "start", "length")}
+    anchor = pa.array(settled["anchor"].copy(), mask=settled["state"] == _COPY)
+    return pa.record_batch(columns | {"anchor": anchor})

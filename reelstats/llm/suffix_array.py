@@ -24,7 +24,7 @@ from reelstats.scratch import staging_area
 
 BUCKET_RECORDS = 2**18
 # Suffixes that need ordering by no more symbols than this are named directly.
-DIRECT_DEPTH = 4
+DIRECT_DEPTH = 12
 
 _BLOCK = "block long, symbols binary, wanted binary"
 _RANKS = "block long, ranks binary"
@@ -35,7 +35,7 @@ def byte_block(data: bytes, wanted: np.ndarray) -> dict[str, bytes]:
     return {"symbols": pack(np.frombuffer(data, np.uint8) + np.int64(1)), "wanted": pack(wanted)}
 
 
-def block_bytes(block: dict) -> np.ndarray:
+def block_text(block: dict) -> np.ndarray:
     """The bytes that :func:`byte_block` was given."""
     return (unpack(block["symbols"]) - 1).astype(np.uint8)
 
@@ -67,7 +67,7 @@ class SuffixSorter:
     ) -> DataFrame:
         """Step 3: call ``visit`` on each stretch of the suffix array.
 
-        ``describe`` gives columns for a block's wanted suffixes; ``visit`` gets them in sorted order.
+        ``describe`` gives columns for a block's wanted suffixes; ``visit`` gets them sorted.
         """
 
         def in_order(columns: Columns) -> pa.Table:
