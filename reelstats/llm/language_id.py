@@ -113,7 +113,8 @@ def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
         keys = words.codes.astype(np.int64) * len(numbers) + language[words.text_of_each()]
         keys, counts = np.unique(keys, return_counts=True)
         codes, language = np.divmod(keys, len(numbers))
-        yield pa.record_batch({"language": language, "word": words.distinct.take(codes), "n": counts})
+        spelled = words.distinct.take(codes)
+        yield pa.record_batch({"language": language, "word": spelled, "n": counts})
 
     counted = map_batches(labelled, count, "language long, word binary, n long")
     return counted.groupBy("language", "word").agg(F.sum("n").alias("n"))

@@ -52,7 +52,7 @@ def repeated_blocks(
         holders = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
         shared = stage(join_lookup(keys, holders.where("n > 1"), "key"))
 
-        sources = outlines.select(F.col("doc_id").alias("source_id"), F.col("lines").alias("source"))
+        sources = outlines.select("doc_id", "lines").toDF("source_id", "source")
         pairs = _pairs(shared, rare_documents).join(outlines.drop("keys"), "doc_id")
         pairs = join_lookup(pairs, sources, "source_id")
         return scratch_table(_map_rows(pairs, lambda pair: _align(pair, min_block_bytes), _BLOCK))

@@ -42,6 +42,7 @@ CELL_ROWS = 32
 SLAB_ROWS = 1024
 QUERIES_PER_TASK = 1024
 
+_VECTOR = "vec_id long, embedding array<double>"
 _ANSWER = "query_id long, vec_id long, score double, cell long"
 
 
@@ -131,8 +132,7 @@ class MultiIndex:
                 copies = copies.append_column("slab", pa.array(slabs[starts]))
                 yield copies.append_column("cells", cut_items(cells, np.append(starts, len(cells))))
 
-        schema = "vec_id long, embedding array<double>, slab long, cells array<long>"
-        return map_batches(queries, route, schema)
+        return map_batches(queries, route, f"{_VECTOR}, slab long, cells array<long>")
 
 
 def build_index(
@@ -149,7 +149,7 @@ def build_index(
 
     A row takes no part if its id is null, or if its vector is null, zero, not of the most common
     length, or holds a null or non-finite number. Of rows that share an id, the greatest vector
-    counts. Of equal vectors only the ``k + 1`` smallest ids are stored, as no other can be an answer.
+    counts. Of equal vectors only the ``k + 1`` smallest ids are stored: no other can be an answer.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("width")).count()
     most_common = lengths.orderBy(F.desc("count"), "width").first()
@@ -206,7 +206,7 @@ def _lay_out(rows: DataFrame, quantizer: Quantizer, slab_rows: int) -> tuple[Qua
     def place(batch: pa.RecordBatch):
         yield batch.append_column("cell", pa.array(shared().cells(_matrix(batch))))
 
-    placed = scratch_table(map_batches(rows, place, "vec_id long, embedding array<double>, cell long"))
+    placed = scratch_table(map_batches(rows, place, f"{_VECTOR}, cell long"))
     counts = placed.groupBy("cell").count().toArrow()
     cells = counts["cell"].to_numpy()
     sizes = np.zeros(math.prod(map(len, quantizer.codebooks)), np.int64)

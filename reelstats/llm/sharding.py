@@ -124,9 +124,10 @@ def _split(rows: DataFrame, top: int, depth: int, max_bytes: int) -> DataFrame:
         for level in range(top, depth + 1)
     ]
     nested = slots.select("*", F.inline(F.array(*enclosing)))
+    one_key = F.min("low") == F.max("high")
     final = (
         nested.groupBy("shard_id")
-        .agg(F.sum("n_bytes").alias("shard_bytes"), (F.min("low") == F.max("high")).alias("one_key"))
+        .agg(F.sum("n_bytes").alias("shard_bytes"), one_key.alias("one_key"))
         .withColumn("oversized", F.col("shard_bytes") > max_bytes)
         .where("one_key OR NOT oversized")
     )

@@ -28,7 +28,8 @@ ODD_TEXTS = [
 def prose(seed, words):
     """Random words that two seeds hardly share."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("aeioulnrstkm", k=draw.randint(2, 9))) for _ in range(words))
+    spelled = (draw.choices("aeioulnrstkm", k=draw.randint(2, 9)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def corpus(spark, rows, schema="doc_id long, text string"):

@@ -45,7 +45,8 @@ def test_odd_and_long_rows_round_trip(spark, ranks, merging_encoder):
     rows = [*enumerate(texts), (3, "x"), (None, "no id")]
     encoded = bpe.encode_documents(corpus(spark, rows), ranks)
     found = encoded.withColumn("bytes", bpe.decoded(spark, "ids", ranks)).collect()
-    assert found == [(key, merging_encoder(text or ""), (text or "").encode()) for key, text in rows]
+    filled = [(key, text or "") for key, text in rows]
+    assert found == [(key, merging_encoder(text), text.encode()) for key, text in filled]
 
 
 def test_an_unbroken_megabyte_is_encoded(ranks):

@@ -26,7 +26,8 @@ def test_blocks_are_equal_ordered_and_maximal(earlier, later):
     assert bool(blocks) == bool(set(earlier) & set(later))
     assert all(earlier[a : a + size] == later[b : b + size] for a, b, size in blocks)
     for (a, b, size), (next_a, next_b, _) in zip(blocks, blocks[1:]):
-        assert a + size <= next_a and b + size <= next_b and (a + size, b + size) != (next_a, next_b)
+        assert a + size <= next_a and b + size <= next_b
+        assert (a + size, b + size) != (next_a, next_b)
 
 
 def test_aligned_blocks_leave_the_later_document(spark):

@@ -25,7 +25,7 @@ def test_bad_rows_are_found_without_one_being_labelled(share):
 def test_the_estimated_loss_on_bad_rows_does_not_go_negative():
     positives, unlabelled = np.random.default_rng(0).normal(0, 0.05, (2, 40, 200))
     weights, bias = quality.minimise_risk(positives, unlabelled, 0.8)
-    good, mixed = (np.logaddexp(0, rows @ weights + bias).mean() for rows in (positives, unlabelled))
+    good, mixed = np.logaddexp(0, np.stack([positives, unlabelled]) @ weights + bias).mean(axis=1)
     assert mixed - 0.8 * good > -0.02
 
 
@@ -56,7 +56,8 @@ def test_without_examples_everything_scores_a_half(spark, rows):
 
 
 def test_held_out_labels_are_predicted_but_never_learned(spark, medium_dir):
-    labels, found = stored(medium_dir, "labels"), queries.quality_scores(spark, medium_dir).collect()
+    labels = stored(medium_dir, "labels")
+    found = queries.quality_scores(spark, medium_dir).collect()
     assert len(found) == len(stored(medium_dir, "documents"))
     assert all(row.predicted == (row.score >= 0.3) for row in found)
     trusted = trusted_documents(spark, medium_dir).collect()
