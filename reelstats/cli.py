@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.display import GENRE_LABELS
+from reelstats.operators.catalog import film_by_id
 from reelstats.operators.model_metrics import metrics_report
 from reelstats.operators.ratings import film_mapping
 from reelstats.plans import box_office, catalog, ingest, rebuild, recommender, serving
@@ -87,6 +88,7 @@ _STREAMS = {
     "coverage": (rating_streams.track_coverage, "raw_ratings", ["mapping"]),
     "links": (rating_streams.track_links, "raw_links", []),
     "catalog": (catalog_streams.sync_catalog, "raw_movies", []),
+    "revisions": (catalog_streams.track_revisions, "raw_movies", ["genre_names"]),
     "dashboard": (catalog_streams.refresh_dashboard, "movie_info", ["genre_names"]),
     "metrics": (catalog_streams.record_metrics, "metric_cells", []),
     "likes": (request_streams.answer_likes, "like_requests", ["film_vectors", "catalog"]),
@@ -114,6 +116,12 @@ def _query(workspace: Workspace, args: argparse.Namespace) -> None:
     workspace.snapshot_table(f"query_{args.name}").replace(result).show()
 
 
+def _film(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Print one film of the stored catalogue."""
+    labels = local_frame(workspace.spark, GENRE_LABELS.items(), SCHEMAS["genre_names"])
+    film_by_id(workspace.catalog.read(), args.film_id, labels).show(truncate=False)
+
+
 def _exports(args: argparse.Namespace) -> ingest.RawExports:
     return ingest.RawExports(args.films, args.credits, args.links, args.ratings)
 
@@ -156,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("serve", _serve, tables)
     command("report", _report)
+    command("film", _film).add_argument("film_id", type=int)
     command("superseded", _superseded)
     stream = command("stream", _stream, tables)
     stream.add_argument("name", choices=_STREAMS)

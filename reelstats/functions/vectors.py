@@ -14,7 +14,8 @@ def dot(left: str, right: str, width: int) -> Column:
 
 def mean_vector(column: str, width: int) -> Column:
     """Aggregate: the entry-wise mean of an array column."""
-    return F.array(*[F.expr(f"avg(`{column}`[{i}])") for i in range(width)])
+    entries = ", ".join(f"avg(`{column}`[{i}])" for i in range(width))
+    return F.expr(f"array({entries})")
 
 
 def unit_vector(vector: Column) -> Column:

@@ -70,10 +70,10 @@ def clean_films(raw_movies: DataFrame) -> DataFrame:
     return tidy_films(impute_amounts(raw_movies))
 
 
-def directors(raw_credits: DataFrame) -> DataFrame:
-    """Per credit row, ``film_id`` and the first ``director`` of its crew, else ``Unknown``."""
+def directors(raw_credits: DataFrame, default: str = UNKNOWN) -> DataFrame:
+    """Per credit row, ``film_id`` and the first ``director`` of its crew, else ``default``."""
     director = clean_text(first_name_with_job(F.col("crew_json"), "Director"))
-    return raw_credits.select("film_id", or_default(director, UNKNOWN).alias("director"))
+    return raw_credits.select("film_id", or_default(director, default).alias("director"))
 
 
 def attach_directors(films: DataFrame, raw_credits: DataFrame) -> DataFrame:

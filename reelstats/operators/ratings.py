@@ -38,9 +38,9 @@ def film_mapping(raw_links: DataFrame, films: DataFrame) -> DataFrame:
     return latest_links(raw_links).join(known, "film_id", "left_semi").select("movie_id", "film_id")
 
 
-def map_ratings(raw_ratings: DataFrame, mapping: DataFrame) -> DataFrame:
+def map_ratings(raw_ratings: DataFrame, mapping: DataFrame, *more_columns: str) -> DataFrame:
     """The ``ratings`` table: each rating of a mapped movie, once, under its film's id."""
-    return join_lookup(raw_ratings, mapping, "movie_id").select(*RATING_COLUMNS)
+    return join_lookup(raw_ratings, mapping, "movie_id").select(*RATING_COLUMNS, *more_columns)
 
 
 def curate_ratings(raw_ratings: DataFrame, raw_links: DataFrame, films: DataFrame) -> DataFrame:

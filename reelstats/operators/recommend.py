@@ -15,7 +15,7 @@ from reelstats.operators.catalog import translate_genres
 from reelstats.operators.evaluation import rmse
 from reelstats.operators.joins import join_lookup
 from reelstats.operators.requests import liked_films
-from reelstats.operators.vector_search import match_statistics, top_matches
+from reelstats.operators.vector_search import FilmSearch, match_statistics, top_matches
 from reelstats.scratch import checkpoint
 
 PICK_COUNT = 5
@@ -37,17 +37,22 @@ def vector_width(vectors: DataFrame) -> int:
 
 
 def predict_ratings(
-    pairs: DataFrame, user_vectors: DataFrame, film_vectors: DataFrame, keep_unknown: bool = False
+    pairs: DataFrame,
+    user_vectors: DataFrame,
+    film_vectors: DataFrame,
+    keep_unknown: bool = False,
+    width: int | None = None,
 ) -> DataFrame:
     """Add the ``prediction`` for each row's ``user_id`` and ``film_id``.
 
-    Rows whose user or film has no vector are dropped, or with ``keep_unknown`` get null.
+    Rows whose user or film has no vector are dropped, or with ``keep_unknown`` get null. Passing
+    the vectors' ``width`` saves looking it up.
     """
     how = "left" if keep_unknown else "inner"
     users = user_vectors.select("user_id", F.col("features").alias("taste"))
     films = film_vectors.select("film_id", F.col("features").alias("traits"))
     joined = join_lookup(join_lookup(pairs, users, "user_id", how), films, "film_id", how)
-    prediction = dot("taste", "traits", vector_width(film_vectors))
+    prediction = dot("taste", "traits", width or vector_width(film_vectors))
     return joined.select(*pairs.columns, prediction.alias("prediction"))
 
 
@@ -121,16 +126,26 @@ def recommend_from_likes(
 ) -> DataFrame:
     """Per ``key``, the other films closest to its taste profile, as ``pick_no`` and ``cosine``."""
     profiles, liked = _profile_queries(likes, film_vectors, key)
-    picks = search(profiles, _directions(film_vectors), count, min_cosine, liked)
+    picks = search(profiles, directions(film_vectors), count, min_cosine, liked)
     return picks.withColumnsRenamed({"query_id": key, "score": "cosine"})
 
 
+def like_recommender(film_vectors: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`recommend_from_likes` for batch after batch, with the search prepared only once."""
+    search = FilmSearch(directions(film_vectors))
+
+    def prepared(profiles: DataFrame, _films: DataFrame, *options) -> DataFrame:
+        return search.top_matches(profiles, *options)
+
+    return lambda likes: recommend_from_likes(likes, film_vectors, search=prepared)
+
+
 def like_candidates(
     likes: DataFrame, film_vectors: DataFrame, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
     """Per request, how many films pass the similarity threshold, and their best and mean cosine."""
     profiles, liked = _profile_queries(likes, film_vectors, "request_id")
-    statistics = match_statistics(profiles, _directions(film_vectors), min_cosine, liked)
+    statistics = match_statistics(profiles, directions(film_vectors), min_cosine, liked)
     return statistics.toDF("request_id", "candidates", "best_cosine", "mean_cosine")
 
 
@@ -151,17 +166,17 @@ def recommend_cold_users(
     ratings: DataFrame, user_vectors: DataFrame, film_vectors: DataFrame
 ) -> DataFrame:
     """Picks for the raters without a vector, taking the films they rated well as their likes."""
-    praised = ratings.where((F.col("rating") >= MIN_LIKED_RATING) & F.isnotnull("user_id"))
-    cold = join_lookup(praised, user_vectors.select("user_id"), "user_id", "left_anti")
-    likes = cold.select("user_id", "film_id").distinct()
-    return recommend_from_likes(likes, film_vectors, key="user_id")
+    # Spark does not split a hot user in a join whose partitioning a later step would reuse.
+    likes = praised(ratings).select("user_id", "film_id").distinct()
+    cold = join_lookup(likes, user_vectors.select("user_id"), "user_id", "left_anti")
+    return recommend_from_likes(cold, film_vectors, key="user_id")
 
 
 def similar_films(
     film_vectors: DataFrame, count: int = PICK_COUNT, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
     """Per film, the closest other films as ``pick_no``, ``similar_film_id`` and ``cosine``."""
-    films = _directions(film_vectors)
+    films = directions(film_vectors)
     queries = films.withColumnRenamed("film_id", "query_id")
     picks = top_matches(queries, films, count, min_cosine, _as_exclusions(films, "film_id"))
     return picks.toDF("film_id", "pick_no", "similar_film_id", "cosine")
@@ -174,16 +189,22 @@ def with_titles(picks: DataFrame, catalog: DataFrame, *more_columns: str) -> Dat
     return join_lookup(picks, facts, "film_id").select(*picks.columns, "title", *more_columns)
 
 
+def directions(vectors: DataFrame) -> DataFrame:
+    """The ``features`` scaled to length 1, so that their dot products are cosines."""
+    return vectors.withColumn("features", unit_vector(F.col("features")))
+
+
+def praised(ratings: DataFrame) -> DataFrame:
+    """The ratings of known users that count as likes."""
+    return ratings.where((F.col("rating") >= MIN_LIKED_RATING) & F.isnotnull("user_id"))
+
+
 def _profile_queries(
     likes: DataFrame, film_vectors: DataFrame, key: str
 ) -> tuple[DataFrame, DataFrame]:
     """The direction of each taste profile, and the films that it must not match."""
     liked = checkpoint(_as_exclusions(likes, key))
-    return _directions(taste_profiles(liked, film_vectors, "query_id")), liked
-
-
-def _directions(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("features", unit_vector(F.col("features")))
+    return directions(taste_profiles(liked, film_vectors, "query_id")), liked
 
 
 def _as_exclusions(pairs: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Film vectors partitioned by direction, for searches that cannot broadcast them.
+"""Film vectors cut into tiles, for searches that do not broadcast them.
 
-Films are clustered into cells. A query is sent only to the cells that matter to it, and meets their
-films in a co-grouping on the cell. Crowded cells are cut into shards of films and lanes of queries,
-so no task holds more than a tile of either, whatever the skew.
+Films lie in cells, and a query meets the films of the cells it is sent to in a co-grouping. Cells
+are cut into shards of films and lanes of queries, so no task holds more than a tile of either,
+whatever the skew. An exact search has a single cell; an approximate one clusters by direction.
 """
 
 import math
@@ -22,6 +22,7 @@ from reelstats.functions.vectors import unit_vector
 from reelstats.operators import vector_tasks
 from reelstats.operators.joins import join_lookup
 from reelstats.scratch import checkpoint
+from reelstats.session import task_count
 
 # The summary of the cells goes to every task, so their number is bounded.
 MAX_CELLS = 4096
@@ -36,63 +37,32 @@ def has_direction() -> Column:
     return F.exists("features", lambda entry: entry != 0)
 
 
-class VectorIndex:
-    """The vectors of ``film_count`` films, split into about ``cells`` cells."""
+class TiledFilms:
+    """Films with a ``cell``, given each cell's size, in tiles of about ``tile_rows``."""
 
-    def __init__(self, films: DataFrame, film_count: int, cells: int, tile_rows: int = TILE_ROWS):
-        axes = _learn_axes(films, film_count, min(cells, MAX_CELLS))
-
-        @F.arrow_udf("cell int, angle double, length double")
-        def place(features: pa.Array) -> pa.Array:
-            return vector_tasks.nearest_axes(vector_tasks.matrix(features), axes)
-
-        placed = films.withColumn("place", place("features"))
-        placed = checkpoint(placed.select("film_id", "features", "place.*"))
-        summary = placed.groupBy("cell").agg(F.count("*"), F.max("angle"), F.max("length"))
-        ids, sizes, angles, lengths = map(np.array, zip(*sorted(summary.collect()), strict=True))
-        shards = np.ones(len(axes), dtype=np.int32)
-        shards[ids] = np.ceil(sizes / tile_rows)
-
-        self.cones = vector_tasks.Cones(ids.astype(np.int32), sizes, axes[ids], angles, lengths)
+    def __init__(self, films: DataFrame, cell_sizes: np.ndarray, tile_rows: int):
+        shards = np.ceil(cell_sizes / tile_rows).clip(min=1).astype(np.int32)
+        cores = films.sparkSession.sparkContext.defaultParallelism
         self.tile_rows = tile_rows
+        self._least_lanes = math.ceil(cores / shards.sum())
         self._shards = F.lit(shards)[F.col("cell")]
         shard = draw_below(self._shards, "shard", ["film_id"])
-        self.films = placed.select("film_id", "features", "cell", shard.alias("shard"))
-
-    def promising_cells(self, probes: int, min_films: int) -> Column:
-        """The ``probes`` best cells for a query, and more until they hold ``min_films``."""
-        cones = self.cones
-
-        @F.arrow_udf("array<int>")
-        def route(features: pa.Array) -> pa.Array:
-            vectors = vector_tasks.matrix(features)
-            return vector_tasks.promising_cells(vectors, cones, probes, min_films)
-
-        return route("features")
-
-    def reachable_cells(self) -> Column:
-        """All cells in which a query could score above its ``floor``."""
-        cones = self.cones
-
-        @F.arrow_udf("array<int>")
-        def route(features: pa.Array, floors: pa.Array) -> pa.Array:
-            vectors = vector_tasks.matrix(features)
-            return vector_tasks.reachable_cells(vectors, floors.to_numpy(), cones)
-
-        return route("features", "floor")
+        self.films = films.select("film_id", "features", "cell", shard.alias("shard"))
 
     def scan(
         self, routed: DataFrame, excluded: DataFrame | None, task: TileTask, schema: str
     ) -> DataFrame:
         """Run ``task`` on each tile: some films of a cell, and some of the queries sent there.
 
-        ``routed`` has ``query_id``, ``features``, ``floor`` and the array ``cells``. It is read
-        twice, so it should be checkpointed.
+        ``routed`` has ``query_id``, the array ``cells`` and what the task needs. It is read twice,
+        so it should be checkpointed. A query is copied once for each shard of its cells.
         """
-        visits = routed.select("query_id", "features", "floor", F.explode("cells").alias("cell"))
-        lanes = F.ceil(F.count("*") / self.tile_rows).cast("int").alias("lanes")
+        visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
+        lanes = F.greatest(F.ceil(F.count("*") / self.tile_rows), F.lit(self._least_lanes))
+        demand = checkpoint(visits.groupBy("cell").agg(lanes.cast("int").alias("lanes")))
+        tiles = demand.agg(F.sum(F.col("lanes") * self._shards)).first()[0] or 1
         # One row per cell, so at most MAX_CELLS.
-        demand = F.broadcast(visits.groupBy("cell").agg(lanes))
+        demand = F.broadcast(demand)
 
         films = self.films.join(demand, "cell").withColumn("lane", _each_below(F.col("lanes")))
         visits = (
@@ -107,9 +77,10 @@ class VectorIndex:
                 return nothing
             return task(tile_queries, vector_tasks.sorted_films(tile_films))
 
-        visits = self._with_excluded(visits, excluded)
-        query_tiles = _by_tile(visits, "query_id", "features", "floor", "excluded")
-        return query_tiles.cogroup(_by_tile(films, "film_id", "features")).applyInArrow(run, schema)
+        # Tiles are few bytes but much work, so they get tasks by count rather than by size.
+        tasks = 4 * min(tiles, task_count(routed.sparkSession))
+        query_tiles = _by_tile(self._with_excluded(visits, excluded), tasks)
+        return query_tiles.cogroup(_by_tile(films, tasks)).applyInArrow(run, schema)
 
     def _with_excluded(self, visits: DataFrame, excluded: DataFrame | None) -> DataFrame:
         """Give each visit the query's excluded films in that shard, which bounds the list."""
@@ -124,10 +95,51 @@ class VectorIndex:
         return visits.join(lists, visit, "left")
 
 
-def _by_tile(rows: DataFrame, *columns: str) -> GroupedData:
+class VectorIndex(TiledFilms):
+    """The vectors of ``film_count`` films, split by direction into about ``cells`` cells."""
+
+    def __init__(self, films: DataFrame, film_count: int, cells: int, tile_rows: int = TILE_ROWS):
+        axes = _learn_axes(films, film_count, min(cells, MAX_CELLS))
+
+        @F.arrow_udf("cell int, angle double, length double")
+        def place(features: pa.Array) -> pa.Array:
+            return vector_tasks.nearest_axes(vector_tasks.matrix(features), axes)
+
+        placed = films.withColumn("place", place("features"))
+        placed = checkpoint(placed.select("film_id", "features", "place.*"))
+        summary = placed.groupBy("cell").agg(F.count("*"), F.max("angle"), F.max("length"))
+        ids, sizes, angles, lengths = map(np.array, zip(*sorted(summary.collect()), strict=True))
+        self.cones = vector_tasks.Cones(ids.astype(np.int32), sizes, axes[ids], angles, lengths)
+        super().__init__(placed, np.bincount(ids, sizes, len(axes)), tile_rows)
+
+    def promising_cells(self, probes: int, min_films: int) -> Column:
+        """The ``probes`` best cells for a query, and more until they hold ``min_films``."""
+        cones = self.cones
+
+        @F.arrow_udf("array<int>")
+        def route(features: pa.Array) -> pa.Array:
+            vectors = vector_tasks.matrix(features)
+            return vector_tasks.promising_cells(vectors, cones, probes, min_films)
+
+        return route("features")
+
+    def reachable_cells(self) -> Column:
+        """All cells in which a query could score above its ``floor``."""
+        cones = self.cones
+
+        @F.arrow_udf("array<int>")
+        def route(features: pa.Array, floors: pa.Array) -> pa.Array:
+            vectors = vector_tasks.matrix(features)
+            return vector_tasks.reachable_cells(vectors, floors.to_numpy(), cones)
+
+        return route("features", "floor")
+
+
+def _by_tile(rows: DataFrame, tasks: int) -> GroupedData:
     tile = ("cell", "shard", "lane")
     # Both sides of the co-grouping share an ancestor; new aliases keep their columns apart.
-    return rows.select([F.col(name).alias(name) for name in (*tile, *columns)]).groupBy(*tile)
+    renamed = rows.select([F.col(name).alias(name) for name in rows.drop("lanes").columns])
+    return renamed.repartition(tasks, *tile).groupBy(*tile)
 
 
 def _each_below(bound: Column) -> Column:

@@ -4,8 +4,8 @@ Queries have ``query_id`` and ``features``, films ``film_id`` and ``features``.
 unit vectors. ``excluded`` lists pairs of ``query_id`` and ``film_id`` that must not match.
 
 Pairs of query and film never become rows. Tasks multiply blocks of vectors and emit only each
-query's picks or totals. Film vectors that are measured to be few are broadcast; otherwise the
-search runs on a :class:`VectorIndex` and skips the cells that provably hold nothing better.
+query's picks or totals. Film vectors that are measured to be few are broadcast. Otherwise they are
+cut by hash into blocks as large as a broadcast may be, and each query visits each block once.
 """
 
 import math
@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from reelstats.operators import vector_tasks
 from reelstats.operators.joins import join_lookup
 from reelstats.operators.sampling import uniform_sample
-from reelstats.operators.vector_index import TILE_ROWS, TileTask, VectorIndex, has_direction
+from reelstats.operators.vector_index import (
+    TILE_ROWS,
+    TiledFilms,
+    TileTask,
+    VectorIndex,
+    has_direction,
+)
 from reelstats.scratch import checkpoint
 from reelstats.session import local_frame, task_count
 
@@ -47,6 +53,65 @@ class SearchLimits:
 DEFAULT_LIMITS = SearchLimits()
 
 
+class FilmSearch:
+    """Film vectors, measured and handed out once for any number of exact searches."""
+
+    def __init__(self, films: DataFrame, limits: SearchLimits = DEFAULT_LIMITS):
+        self._films = films.select("film_id", "features")
+        film_count, size = _measure(films)
+        self.blocks = min(math.ceil(size / limits.broadcast_bytes), film_count)
+        if self.blocks == 1:
+            vectors = tuple(vector_tasks.sorted_films(self._films.toArrow()))
+            self._shared = films.sparkSession.sparkContext.broadcast(vectors)
+        elif self.blocks:
+            placed = checkpoint(self._films.withColumn("cell", F.lit(0)))
+            block_rows = math.ceil(film_count / self.blocks)
+            self._tiles = TiledFilms(placed, np.array([film_count]), block_rows)
+
+    def top_matches(
+        self,
+        queries: DataFrame,
+        count: int,
+        above: float = -math.inf,
+        excluded: DataFrame | None = None,
+    ) -> DataFrame:
+        """See :func:`top_matches`."""
+        task = partial(vector_tasks.best_matches, count=count)
+        picks = self.scan(_with_floor(queries, above), excluded, task, PICKS)
+        return _best(picks, count) if self.blocks > 1 else picks
+
+    def scan(
+        self, queries: DataFrame, excluded: DataFrame | None, task: TileTask, schema: str
+    ) -> DataFrame:
+        """Run ``task`` so that it sees each query once with each block of films."""
+        if not self.blocks:
+            return local_frame(queries.sparkSession, [], schema)
+        if self.blocks == 1:
+            return self._scan_broadcast(queries, excluded, task, schema)
+        routed = checkpoint(queries.withColumn("cells", F.lit([0])))
+        return self._tiles.scan(routed, excluded, task, schema)
+
+    def _scan_broadcast(
+        self, queries: DataFrame, excluded: DataFrame | None, task: TileTask, schema: str
+    ) -> DataFrame:
+        if excluded is None:
+            queries = queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
+        else:
+            # Keeping only the searched films bounds each list by the checked size.
+            searched = join_lookup(excluded, self._films.select("film_id"), "film_id", "left_semi")
+            lists = searched.groupBy("query_id").agg(F.collect_set("film_id").alias("excluded"))
+            queries = queries.join(lists, "query_id", "left")
+        shared = self._shared
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from task(pa.table(batch), vector_tasks.Films(*shared.value)).to_batches()
+
+        # Queries are few bytes but much work, so they are spread by count rather than by size.
+        spread = queries.repartition(task_count(queries.sparkSession), F.xxhash64("query_id"))
+        return spread.mapInArrow(run, schema)
+
+
 def top_matches(
     queries: DataFrame,
     films: DataFrame,
@@ -60,12 +125,7 @@ def top_matches(
     Returns ``query_id``, ``pick_no``, ``film_id`` and ``score``. Scores are ranked as rounded to
     nine decimals, ties by lower film id.
     """
-    queries = _with_floor(queries, above)
-    film_count, size = _measure(films)
-    if size <= limits.broadcast_bytes:
-        task = partial(vector_tasks.best_matches, count=count)
-        return _scan_broadcast(queries, films, excluded, task, PICKS)
-    return _search_index(_index(films, film_count, limits), queries, excluded, count)
+    return FilmSearch(films, limits).top_matches(queries, count, above, excluded)
 
 
 def approx_top_matches(
@@ -86,7 +146,9 @@ def approx_top_matches(
     if not film_count:
         return local_frame(films.sparkSession, [], PICKS)
     queries = checkpoint(_with_floor(queries, above))
-    index = _index(films, film_count, limits, min(MIN_APPROX_CELLS, math.isqrt(film_count)))
+    least_cells = min(MIN_APPROX_CELLS, math.isqrt(film_count))
+    cells = max(math.ceil(film_count / limits.films_per_cell), least_cells)
+    index = VectorIndex(films, film_count, cells, limits.tile_rows)
     pilot = uniform_sample(queries.where(has_direction()), ["query_id"], PILOT_QUERIES)
     pilot = checkpoint(pilot.withColumn("cells", F.lit(index.cones.cells)))
     exact_picks = (
@@ -106,15 +168,8 @@ def match_statistics(
     limits: SearchLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Per query, the number of ``matches`` strictly ``above``, and their ``best`` and ``mean``."""
-    queries = _with_floor(queries, above)
-    film_count, size = _measure(films)
-    if size <= limits.broadcast_bytes:
-        queries = checkpoint(queries)
-        totals = _scan_broadcast(queries, films, excluded, vector_tasks.match_totals, TOTALS)
-    else:
-        index = _index(films, film_count, limits)
-        queries = checkpoint(queries.withColumn("cells", index.reachable_cells()))
-        totals = index.scan(queries, excluded, vector_tasks.match_totals, TOTALS)
+    queries = checkpoint(_with_floor(queries, above))
+    totals = FilmSearch(films, limits).scan(queries, excluded, vector_tasks.match_totals, TOTALS)
     every_query = queries.select("query_id", F.lit(0).alias("matches"))
     return (
         totals.unionByName(every_query, allowMissingColumns=True)
@@ -136,49 +191,12 @@ def _measure(films: DataFrame) -> tuple[int, int]:
     return films.agg(F.count("*"), F.zeroifnull(F.sum(8 * (F.size("features") + 1)))).first()
 
 
-def _index(
-    films: DataFrame, film_count: int, limits: SearchLimits, min_cells: int = 1
-) -> VectorIndex:
-    cells = max(math.ceil(film_count / limits.films_per_cell), min_cells)
-    return VectorIndex(films, film_count, cells, limits.tile_rows)
-
-
-def _scan_broadcast(
-    queries: DataFrame, films: DataFrame, excluded: DataFrame | None, task: TileTask, schema: str
-) -> DataFrame:
-    """Run ``task`` on each batch of queries against all films, whose size has been checked."""
-    spark = queries.sparkSession
-    table = films.select("film_id", "features").toArrow()
-    if not table.num_rows:
-        return local_frame(spark, [], schema)
-    shared = spark.sparkContext.broadcast(tuple(vector_tasks.sorted_films(table)))
-
-    if excluded is None:
-        queries = queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
-    else:
-        # Keeping only the searched films bounds each list by the checked size.
-        searched = join_lookup(excluded, films.select("film_id"), "film_id", "left_semi")
-        lists = searched.groupBy("query_id").agg(F.collect_set("film_id").alias("excluded"))
-        queries = queries.join(lists, "query_id", "left")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from task(pa.table(batch), vector_tasks.Films(*shared.value)).to_batches()
-
-    # Queries are few bytes but much work, so they are spread by count rather than by size.
-    return queries.repartition(task_count(spark), F.xxhash64("query_id")).mapInArrow(run, schema)
-
-
 def _search_index(
-    index: VectorIndex,
-    queries: DataFrame,
-    excluded: DataFrame | None,
-    count: int,
-    probes: int | None = None,
+    index: VectorIndex, queries: DataFrame, excluded: DataFrame | None, count: int, probes: int
 ) -> DataFrame:
     """Search each query's most promising cell, then those that could beat the picks from there.
 
-    With ``probes``, only that many of the most promising cells come into question.
+    Only the ``probes`` most promising cells come into question.
     """
     probing = checkpoint(queries.withColumn("cells", index.promising_cells(1, count)))
     first_picks = checkpoint(_picks(index, probing, excluded, count))
@@ -187,8 +205,7 @@ def _search_index(
         "query_id", (F.col("score") - tie_margin).alias("bar")
     )
     cells = F.array_except(index.reachable_cells(), "cells")
-    if probes is not None:
-        cells = F.array_intersect(cells, index.promising_cells(probes, count))
+    cells = F.array_intersect(cells, index.promising_cells(probes, count))
     raised = probing.join(bars, "query_id", "left").withColumn("floor", F.greatest("floor", "bar"))
     remaining = checkpoint(raised.withColumn("cells", cells))
     return _best(first_picks.union(_picks(index, remaining, excluded, count)), count)

@@ -155,6 +155,39 @@ def _totals_of_block(queries: _Queries) -> pa.Table:
     return pa.table({"query_id": queries.ids, "matches": matches, "best": best, "total": total})
 
 
+def films_ahead(queries: pa.Table, films: Films) -> pa.Table:
+    """Per query, how many films above its floor rank ``ahead`` of its rival, by score then id."""
+    counts = []
+    for block in queries.combine_chunks().to_batches(BLOCK_QUERIES):
+        asking, rows = _Queries(block, films), np.arange(block.num_rows)
+        rivals = block["rival_id"].to_numpy()[:, None]
+        bars = block["rival_score"].to_numpy().round(RANKED_DECIMALS)[:, None]
+        counts.append(np.zeros_like(rows))
+        for first in range(0, len(films.ids), BLOCK_FILMS):
+            scores, ids = asking.scores(rows, first), films.ids[first : first + BLOCK_FILMS]
+            ranked = scores.round(RANKED_DECIMALS)
+            ahead = (ranked > bars) | (ranked == bars) & (ids < rivals)
+            counts[-1] += (ahead & (scores > asking.floors[:, None])).sum(axis=1)
+    return pa.table({"query_id": queries["query_id"], "ahead": np.concatenate(counts)})
+
+
+def closest_centres(points: pa.Table, centres: Films) -> pa.Table:
+    """Per point, the centre of least squared distance plus variance, which is its last entry.
+
+    Nothing is rounded and ties go to the lower id. A point that excludes all centres gets no row.
+    """
+    found = []
+    for block in points.combine_chunks().to_batches(max(2**20 // len(centres.ids), 1)):
+        asking = _Queries(block, centres)
+        axes = zip(asking.vectors.T, centres.vectors.T[:-1], strict=True)
+        distances = sum((own[:, None] - other) ** 2 for own, other in axes) + centres.vectors[:, -1]
+        distances[asking.excluded_rows, asking.excluded_films] = np.inf
+        least, closest = distances.min(axis=1), centres.ids[distances.argmin(axis=1)]
+        rows = pa.table({"query_id": asking.ids, "distance": least, "centre_id": closest})
+        found.append(rows.filter(least < np.inf))
+    return pa.concat_tables(found)
+
+
 def nearest_axes(vectors: np.ndarray, axes: np.ndarray) -> pa.Array:
     """Per vector, the ``cell`` with the closest axis, the ``angle`` to that and its ``length``."""
     cells = np.concatenate([(block @ axes.T).argmax(axis=1) for block in _blocks(vectors)])

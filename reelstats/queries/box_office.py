@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.forecast_rules import forced_loss
-from reelstats.operators import evaluation, features, forecasts
-from reelstats.operators.forests import Forest, TrainingCells
+from reelstats.operators import backtests, evaluation, features, forecasts, track_records
+from reelstats.operators.forests import Forest, TrainingSet
 from reelstats.operators.model_metrics import metrics_report
 from reelstats.operators.requests import without_retries
 from reelstats.plans import box_office as jobs
 from reelstats.plans.box_office import PROFIT, REVENUE, BoxOfficeModel
-from reelstats.queries.inputs import clean_films
+from reelstats.queries.inputs import clean_films, mapped_ratings
 from reelstats.session import local_frame
-from reelstats.sources.tables import read_table
+from reelstats.sources.tables import read_table, read_tables
 from reelstats.sources.workspace import Workspace
 
 
@@ -117,9 +117,26 @@ def forecast_unknown_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.estimate_unknown_revenue(read_table(spark, data_dir, "raw_movies"))
 
 
+def backtest_served_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts and verdicts before and after the business rules, scored on reported figures."""
+    return backtests.served_forecasts(read_table(spark, data_dir, "raw_movies"))
+
+
+def box_office_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output, spending, takings and returns by release year and main genre."""
+    films, genre_names = read_tables(spark, data_dir, "raw_movies", "genre_names")
+    return track_records.by_year_and_genre(films, genre_names)
+
+
+def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each director's films, reported box office and audience ratings."""
+    films, credits = read_tables(spark, data_dir, "raw_movies", "raw_credits")
+    return track_records.by_director(films, credits, mapped_ratings(spark, data_dir))
+
+
 def _tuning_report(films: DataFrame, model: BoxOfficeModel, score_column: str) -> DataFrame:
     examples = jobs.split_examples(films, model)
-    scores = TrainingCells(examples.where(~F.col("held_out")), model.target).cross_validate()
+    scores = TrainingSet(examples.where(~F.col("held_out")), model.target).cross_validate()
     winner, film_count = evaluation.best_setting(scores, model.target.is_class), examples.count()
     return local_frame(
         films.sparkSession,

@@ -1,6 +1,15 @@
 """The answers of the box-office queries that need no forest, stated in DuckDB SQL."""
 
-from reelstats.queries.inputs_sql import CLEAN_FILMS, IS_PROFIT_EXAMPLE, IS_REVENUE_EXAMPLE
+from reelstats.queries.curation_sql import FIRST_DIRECTOR
+from reelstats.queries.inputs_sql import (
+    CLEAN_FILMS,
+    IS_PROFIT_EXAMPLE,
+    IS_REVENUE_EXAMPLE,
+    MAPPED_RATINGS,
+    TIDY_FILMS,
+    cleaned,
+    main_genres,
+)
 
 
 def _number(field: str) -> str:
@@ -62,3 +71,29 @@ PROFIT_RULE_SCORES = f"""
         avg((truth = predicted)::INT) AS accuracy,
         (SELECT sum(size * 2 * hits / (size + claims)) / sum(size) FROM classes) AS f1
     FROM judged"""
+
+_IF_REPORTED = "FILTER (budget > 0 AND revenue > 0)"
+
+_TAKINGS = f"""
+    count(*) AS films, count(*) {_IF_REPORTED} AS reported,
+    sum(budget) {_IF_REPORTED} AS total_budget, sum(revenue) {_IF_REPORTED} AS total_revenue"""
+
+BOX_OFFICE_TRENDS = f"""
+    SELECT year(release_date)::INT AS release_year, coalesce(genre, '未知') AS genre, {_TAKINGS},
+        median(revenue / budget) {_IF_REPORTED} AS median_return,
+        avg((revenue > budget)::INT) {_IF_REPORTED} AS profit_share
+    FROM {TIDY_FILMS} LEFT JOIN {main_genres(TIDY_FILMS)} USING (film_id)
+    WHERE release_date IS NOT NULL
+    GROUP BY 1, 2"""
+
+DIRECTOR_TRACK_RECORD = f"""
+    SELECT director, {_TAKINGS}, coalesce(sum(given), 0)::BIGINT AS ratings,
+        sum(total) / sum(given) AS avg_rating
+    FROM (SELECT DISTINCT film_id, {cleaned(FIRST_DIRECTOR)} AS director FROM raw_credits)
+        JOIN raw_movies USING (film_id)
+        LEFT JOIN (
+            SELECT film_id, count(rating) AS given, sum(rating) AS total
+            FROM {MAPPED_RATINGS} GROUP BY 1
+        ) USING (film_id)
+    WHERE director <> ''
+    GROUP BY 1"""

@@ -29,6 +29,12 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.listing(*_catalog_and_labels(spark, data_dir))
 
 
+def get_movie_by_id(spark: SparkSession, data_dir: str, film_id: int = 7) -> DataFrame:
+    """One film as displayed, with its colour family; no row if the catalogue lacks it."""
+    films, genre_names = _catalog_and_labels(spark, data_dir)
+    return catalog.film_by_id(films, film_id, genre_names)
+
+
 def lookup_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing row for each search by exact film id."""
     searches = _browse_requests(spark, data_dir, requests.LOOKUP)

@@ -7,7 +7,7 @@ from reelstats.queries.inputs_sql import (
     MAPPED_RATINGS,
     SEGMENT_LABEL,
     TIDY_FILMS,
-    stripped,
+    main_genres,
 )
 
 
@@ -21,13 +21,7 @@ def synced_catalog(films: str) -> str:
 
 
 def _genre_counts(films: str) -> str:
-    first_piece = stripped("regexp_split_to_array(genres, '[|,]')[1]")
-    return f"""
-        SELECT coalesce(genre_label, piece) AS genre, count(*) AS films
-        FROM (SELECT {first_piece} AS piece FROM {films} WHERE genres <> '-')
-            LEFT JOIN genre_names ON genre_names.genre = piece
-        WHERE piece <> ''
-        GROUP BY 1"""
+    return f"SELECT genre, count(*) AS films FROM {main_genres(films)} GROUP BY 1"
 
 
 _BROWSE_REQUESTS = "(SELECT DISTINCT * FROM browse_requests)"
@@ -147,3 +141,5 @@ SEGMENT_RATING_SUMMARY = f"""
         count(DISTINCT film_id) AS films, avg(rating) AS avg_rating
     FROM {MAPPED_RATINGS} LEFT JOIN movie_info USING (film_id)
     GROUP BY 1"""
+
+GET_MOVIE_BY_ID = f"FROM ({CATALOG_LISTING}) WHERE film_id = 7"

@@ -14,11 +14,11 @@ from reelstats.queries.inputs_sql import (
     with_filled_amounts,
 )
 
-_FIRST_DIRECTOR = f"""[member ->> '$.name' FOR member IN {json_list("crew_json")}
+FIRST_DIRECTOR = f"""[member ->> '$.name' FOR member IN {json_list("crew_json")}
     IF (member ->> '$.job') = 'Director'][1]"""
 
 FILM_DIRECTORS = f"""
-    SELECT film_id, coalesce(nullif({cleaned(_FIRST_DIRECTOR)}, ''), 'Unknown') AS director
+    SELECT film_id, coalesce(nullif({cleaned(FIRST_DIRECTOR)}, ''), 'Unknown') AS director
     FROM raw_credits"""
 
 CURATE_MOVIES = f"""

@@ -39,6 +39,16 @@ def with_filled_amounts(films: str) -> str:
         FROM {films})"""
 
 
+def main_genres(films: str) -> str:
+    """A subquery of the films that have a main genre, with its label as ``genre``."""
+    first_piece = stripped("regexp_split_to_array(genres, '[|,]')[1]")
+    return f"""(
+        SELECT film_id, coalesce(genre_label, piece) AS genre
+        FROM (SELECT film_id, {first_piece} AS piece FROM {films} WHERE genres <> '-')
+            LEFT JOIN genre_names ON genre_names.genre = piece
+        WHERE piece <> '')"""
+
+
 def dollars(amount: str) -> str:
     """The amount in whole dollars for display."""
     return f"'$' || format('{{:,}}', round_even(coalesce({amount}, 0), 0)::BIGINT)"

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import evaluation, factorization, recommend
+from reelstats.operators import backtests, evaluation, factorization, recommend
+from reelstats.operators.ratings import map_ratings
 from reelstats.operators.requests import liked_films
 from reelstats.operators.user_refit import refit_users
 from reelstats.operators.vector_search import approx_top_matches
 from reelstats.operators.vector_tasks import RANKED_DECIMALS
 from reelstats.plans import recommender as jobs
-from reelstats.queries.inputs import mapped_ratings
-from reelstats.scratch import scratch_table
+from reelstats.queries.inputs import film_mapping, mapped_ratings
 from reelstats.session import local_frame
 from reelstats.sources.tables import read_table, read_tables
 from reelstats.sources.workspace import Workspace
@@ -33,14 +33,14 @@ def fit_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating next to the prediction of a model that never saw the held-out ones."""
     split = factorization.split_ratings(mapped_ratings(spark, data_dir))
-    factors = factorization.rating_matrix(split.where(~F.col("held_out"))).factorize()
-    return recommend.predict_ratings(split.drop("fold"), *factors, keep_unknown=True)
+    factors = factorization.RatingMatrix(split.where(~F.col("held_out"))).factorize()
+    return recommend.predict_ratings(split.drop("fold", "copy_no"), *factors, keep_unknown=True)
 
 
 def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated RMSE of the recommender's four settings, and the winner."""
     split = factorization.split_ratings(mapped_ratings(spark, data_dir))
-    errors = factorization.rating_matrix(split.where(~F.col("held_out"))).cross_validate()
+    errors = factorization.RatingMatrix(split.where(~F.col("held_out"))).cross_validate()
     winner = evaluation.best_setting(errors)
     return local_frame(
         spark,
@@ -51,8 +51,7 @@ def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, train and store the recommender; returns the five published picks per user."""
-    ratings = scratch_table(mapped_ratings(spark, data_dir))
-    run = jobs.train_recommender(Workspace.scratch(spark), ratings)
+    run = jobs.train_recommender(Workspace.scratch(spark), mapped_ratings(spark, data_dir))
     return run.picks.withColumns(
         {
             "score": F.round("score", RANKED_DECIMALS),
@@ -148,6 +147,18 @@ def retrain_and_recommend_from_likes(spark: SparkSession, data_dir: str) -> Data
     return picks.withColumn("cosine", F.round("cosine", RANKED_DECIMALS))
 
 
+def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, NDCG and coverage of stored users' picks and of the most liked films."""
+    return backtests.list_quality(mapped_ratings(spark, data_dir), *_vectors(spark, data_dir))
+
+
+def backtest_like_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each rater's latest like ranks among the films that their other likes lead to."""
+    raw_ratings, vectors = read_tables(spark, data_dir, "raw_ratings", "item_factors")
+    dated = map_ratings(raw_ratings, film_mapping(spark, data_dir), "rated_at")
+    return backtests.hidden_likes(dated, vectors)
+
+
 def _vectors(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "user_factors", "item_factors")
 

@@ -1,6 +1,6 @@
 """The answers of the queries on stored vectors, stated by brute force in DuckDB SQL."""
 
-from reelstats.queries.inputs_sql import DISPLAYED_FILMS, LIKED_FILMS, MAPPED_RATINGS
+from reelstats.queries.inputs_sql import DISPLAYED_FILMS, FILM_MAPPING, LIKED_FILMS, MAPPED_RATINGS
 
 _SCORE = "list_dot_product(user_factors.features::DOUBLE[], item_factors.features::DOUBLE[])"
 
@@ -89,3 +89,58 @@ LIKE_CANDIDATE_COUNTS = f"""
     FROM (SELECT DISTINCT request_id FROM ({TASTE_PROFILE}))
         LEFT JOIN ({_similar(LIKED_FILMS, "request_id")}) USING (request_id)
     GROUP BY request_id"""
+
+_LIKES = f"""(
+    SELECT user_id, film_id, max(rated_at) AS liked_at
+    FROM raw_ratings JOIN {FILM_MAPPING} USING (movie_id) SEMI JOIN item_factors USING (film_id)
+    WHERE rating >= 4 AND user_id IS NOT NULL
+    GROUP BY 1, 2)"""
+
+BACKTEST_LIKE_RECOMMENDATIONS = f"""
+    WITH ordered AS (
+        SELECT user_id, film_id, row_number() OVER (
+            PARTITION BY user_id ORDER BY liked_at DESC NULLS LAST, film_id) = 1 AS is_hidden
+        FROM {_LIKES}
+    ), shown AS (
+        SELECT user_id, film_id FROM ordered WHERE NOT is_hidden
+    ), profiles AS (
+        SELECT user_id, list(weight ORDER BY dim_no) AS taste, max(likes)::BIGINT AS likes
+        FROM ({_profile_entries("shown", "user_id")}) GROUP BY 1
+    ), places AS (
+        SELECT user_id, film_id, row_number() OVER (
+            PARTITION BY user_id ORDER BY round(cosine, 9) DESC, film_id) AS place
+        FROM ({_similar("shown", "user_id")}))
+    SELECT user_id, film_id, likes,
+        if(list_dot_product(taste, features::DOUBLE[]) = 0, 0,
+            list_cosine_similarity(taste, features::DOUBLE[])) AS cosine,
+        place, coalesce(place <= 5, false) AS hit
+    FROM ordered JOIN profiles USING (user_id) JOIN item_factors USING (film_id)
+        LEFT JOIN places USING (user_id, film_id)
+    WHERE is_hidden"""
+
+_POPULARITY = f"""
+    SELECT user_id, film_id, fans FROM user_factors, (
+        SELECT film_id, count(user_id) AS fans
+        FROM item_factors LEFT JOIN {_LIKES} USING (film_id) GROUP BY 1)"""
+
+RECOMMENDATION_QUALITY = f"""
+    WITH picks AS (
+        SELECT method, user_id, film_id, pick_no, likes, liked.user_id IS NOT NULL AS is_liked
+        FROM (
+            SELECT 'model' AS method, * FROM ({RECOMMEND_FOR_USERS})
+            UNION ALL SELECT 'popular', * FROM ({_top_five(_POPULARITY, "user_id", "fans")})
+        ) JOIN (SELECT user_id, count(*) AS likes FROM {_LIKES} GROUP BY 1) USING (user_id)
+            LEFT JOIN {_LIKES} AS liked USING (user_id, film_id)
+    ), per_user AS (
+        SELECT method, user_id, likes, sum(is_liked::INT) AS hits,
+            sum(is_liked::INT / log2(pick_no + 1))
+                / sum((pick_no <= likes)::INT / log2(pick_no + 1)) AS ndcg
+        FROM picks GROUP BY 1, 2, 3)
+    SELECT method, count(user_id) AS users, avg(hits / 5) AS precision_at_5,
+        avg(hits / likes) AS recall_at_5, avg(ndcg) AS ndcg_at_5,
+        max(picked) / (SELECT count(*) FROM item_factors) AS coverage
+    FROM (VALUES ('model'), ('popular')) AS methods(method)
+        LEFT JOIN per_user USING (method)
+        LEFT JOIN (SELECT method, count(DISTINCT film_id) AS picked FROM picks GROUP BY 1)
+            USING (method)
+    GROUP BY 1"""

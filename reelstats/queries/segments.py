@@ -52,6 +52,11 @@ def segment_movies_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_with_text(clean_films(spark, data_dir))
 
 
+def compare_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segmentations into two to eight clusters with their cost and silhouette."""
+    return segments.compare_cluster_counts(features.segment_points(clean_films(spark, data_dir)))
+
+
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clusters' sizes and means on today's figures, ranked by mean budget."""
     return segments.cluster_profile(_stored_members(spark, data_dir))

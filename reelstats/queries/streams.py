@@ -38,6 +38,15 @@ def stream_sync_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.catalog.read()
 
 
+def stream_catalog_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films that each genre and segment gains and loses as revised films arrive."""
+    workspace = workspace_with_catalog(spark, data_dir)
+    arriving = stream_table(spark, data_dir, "raw_movies")
+    genre_names = read_table(spark, data_dir, "genre_names")
+    catalog.track_revisions(workspace, arriving, genre_names).awaitTermination()
+    return catalog.revision_report(workspace)
+
+
 def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre and segment charts, refreshed as catalogue rows arrive."""
     workspace, arriving = Workspace.scratch(spark), stream_table(spark, data_dir, "movie_info")

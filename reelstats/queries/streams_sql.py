@@ -1,7 +1,16 @@
 """The final tables of the streaming queries, stated in DuckDB SQL."""
 
 from reelstats.queries import catalog_sql, curation_sql, operations_sql, recommender_sql
-from reelstats.queries.inputs_sql import FILM_MAPPING, TIDY_FILMS
+from reelstats.queries.inputs_sql import FILM_MAPPING, TIDY_FILMS, main_genres
+
+
+def _chart_items(films: str) -> str:
+    return f"""(
+        SELECT film_id, 'genres' AS chart, genre AS item, budget
+        FROM {main_genres(films)} JOIN {films} USING (film_id)
+        UNION ALL
+        SELECT film_id, 'segments', cluster_name, budget FROM {films} WHERE cluster_name <> '')"""
+
 
 STREAM_CURATE_RATINGS = curation_sql.CURATE_RATINGS
 
@@ -24,3 +33,12 @@ STREAM_RECORD_METRICS = operations_sql.RECORD_METRICS
 STREAM_LIKE_RECOMMENDATIONS = f"""
     SELECT request_id, pick_no, film_id, cosine, title
     FROM ({recommender_sql.RECOMMEND_FROM_LIKES})"""
+
+STREAM_CATALOG_REVISIONS = f"""
+    SELECT chart, item, count(final.film_id) AS films,
+        count(*) FILTER (initial.film_id IS NULL) AS films_gained,
+        count(*) FILTER (final.film_id IS NULL) AS films_lost,
+        avg(final.budget) FILTER (final.budget > 0) AS avg_budget
+    FROM {_chart_items("movie_info")} AS initial
+        FULL JOIN {_chart_items(f"({STREAM_SYNC_CATALOG})")} AS final USING (film_id, chart, item)
+    GROUP BY 1, 2"""

@@ -53,8 +53,16 @@ def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return map_concurrently(spark, lambda step: step(), steps)
 
 
-def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Apply ``action`` to each item in a thread of its own, so that their Spark jobs overlap."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def map_concurrently(
+    spark: SparkSession, action: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_JOBS
+) -> list:
+    """Apply ``action`` to up to ``at_once`` items at a time, so that their Spark jobs overlap."""
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def jobs_to_fill(spark: SparkSession, tasks_each: int) -> int:
+    """How many jobs of so many tasks to run at once. Large ones take turns, which spares memory."""
+    # Twice the cores, because iterative jobs leave theirs idle between stages.
+    return min(max(2 * spark.sparkContext.defaultParallelism // tasks_each, 1), MAX_CONCURRENT_JOBS)

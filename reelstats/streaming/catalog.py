@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.operators import dashboard
+from reelstats.operators import dashboard, revisions
 from reelstats.operators.catalog import FACT_COLUMNS, catalog_facts
 from reelstats.operators.films import tidy_films
 from reelstats.operators.model_metrics import supplied_cells
@@ -17,6 +17,9 @@ from reelstats.scratch import staging_area
 from reelstats.sources.workspace import Workspace
 from reelstats.streaming import runtime
 
+_REVISION_TOTALS = "revision_totals"
+_REVISION_ORIGIN = "revision_origin"
+
 
 def sync_catalog(
     workspace: Workspace, raw_movies: DataFrame, interval: str | None = None
@@ -25,16 +28,42 @@ def sync_catalog(
 
     Unknown amounts stay zero, since a mean over the films so far would depend on arrival order.
     """
-    delivery = F.struct("_metadata.file_modification_time", "_metadata.file_path")
-    films = tidy_films(raw_movies.withColumn("delivery", delivery))
+    writer = runtime.upserting(_deliveries(raw_movies), workspace.catalog, _newest_facts)
+    return runtime.start(writer, workspace, "sync_catalog", interval)
 
-    def newest_facts(batch: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*FACT_COLUMNS), "delivery").alias("newest")
-        return catalog_facts(batch.groupBy("film_id").agg(newest).select("newest.*"))
 
-    rows = films.select(*FACT_COLUMNS, "delivery")
-    writer = runtime.upserting(rows, workspace.catalog, newest_facts)
-    return runtime.start(writer, workspace, "sync_catalog", interval)
+def track_revisions(
+    workspace: Workspace, raw_movies: DataFrame, genre_names: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Like :func:`sync_catalog`, but also keep :func:`revision_report` current.
+
+    Nothing else may write to the catalogue meanwhile. A batch changes the totals first, while the
+    catalogue still has the values to retract. The totals name their batch, so a replay skips them.
+    """
+    catalog, totals = workspace.catalog, workspace.snapshot_table(_REVISION_TOTALS)
+    origin = workspace.snapshot_table(_REVISION_ORIGIN)
+    catalog.create_if_absent()
+    if not totals.current():
+        first = origin.replace(revisions.chart_items(catalog.read(), genre_names))
+        totals.replace(revisions.initial_totals(first).withColumn("batch_id", F.lit(-1)))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with staging_area(workspace.spark) as stage:
+            facts, so_far = stage(_newest_facts(batch)), totals.read()
+            if so_far.where(F.col("batch_id") == batch_id).isEmpty():
+                before = stage(catalog.read().join(facts, "film_id", "left_semi"))
+                at_start = origin.read()
+                revised = revisions.revised_totals(so_far, before, facts, at_start, genre_names)
+                totals.replace(revised.withColumn("batch_id", F.lit(batch_id)))
+            catalog.upsert_small(facts)
+
+    writer = _deliveries(raw_movies).writeStream.foreachBatch(apply)
+    return runtime.start(writer, workspace, _REVISION_TOTALS, interval)
+
+
+def revision_report(workspace: Workspace) -> DataFrame:
+    """How the charts have moved since :func:`track_revisions` first started."""
+    return revisions.movements(workspace.snapshot_table(_REVISION_TOTALS).read())
 
 
 def refresh_dashboard(
@@ -60,3 +89,14 @@ def record_metrics(
     """Upsert arriving cell writes. The table orders them by time, so the stream needs no state."""
     writer = runtime.upserting(supplied_cells(cells), workspace.model_metrics)
     return runtime.start(writer, workspace, "record_metrics", interval)
+
+
+def _deliveries(raw_movies: DataFrame) -> DataFrame:
+    delivery = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    films = tidy_films(raw_movies.withColumn("delivery", delivery))
+    return films.select(*FACT_COLUMNS, "delivery")
+
+
+def _newest_facts(deliveries: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*FACT_COLUMNS), "delivery").alias("newest")
+    return catalog_facts(deliveries.groupBy("film_id").agg(newest).select("newest.*"))

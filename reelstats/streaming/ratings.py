@@ -66,7 +66,7 @@ def track_coverage(
         .unpivot("rated_on", ["user_id", "film_id"], "kind", "member")
         .where(F.isnotnull("member"))
     )
-    newcomers = runtime.first_arrivals(members, members.columns).select("rated_on", "kind")
+    newcomers = runtime.without_nearby_copies(members).distinct().select("rated_on", "kind")
     arrivals = rows.select("rated_on", F.when(mapped, "mapped").otherwise("unmapped").alias("kind"))
     kind = F.col("kind")
     daily = (

@@ -31,13 +31,16 @@ def answer_likes(
     catalog: DataFrame,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each new request's picks and their titles to :func:`like_answers`."""
+    """Append each new request's picks and their titles to :func:`like_answers`.
+
+    The film vectors are prepared for searching once, at the start.
+    """
+    picks_for = recommend.like_recommender(film_vectors)
 
     def answer(requests: DataFrame) -> DataFrame:
-        picks = recommend.recommend_from_likes(liked_films(requests), film_vectors)
-        return recommend.with_titles(picks, catalog)
+        return recommend.with_titles(picks_for(liked_films(requests)), catalog)
 
-    fresh = runtime.first_arrivals(like_requests, ["request_id"])
+    fresh = like_requests.dropDuplicates(["request_id"])
     writer = runtime.answering(fresh, like_answers(workspace), answer)
     return runtime.start(writer, workspace, _LIKE_ANSWERS, interval)
 
@@ -56,7 +59,7 @@ def answer_scores(
     """
     revenue_forest, profit_forest = load_forests(workspace, REVENUE, PROFIT)
     answers = (
-        scoring_features(runtime.first_arrivals(score_requests, ["request_id"]))
+        scoring_features(score_requests.dropDuplicates(["request_id"]))
         .transform(forecasts.with_revenue_forecast, revenue_forest)
         .transform(forecasts.with_profit_verdict, profit_forest)
         .select(StructType.fromDDL(_SCORE_SCHEMA).names)

@@ -4,7 +4,7 @@ Spark replays the last micro-batch after a stop. Every sink here gives the same
 batch is applied once or twice. No job sets a watermark, because no row is too late to count.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,11 +47,11 @@ def start(
             settings.unset(key)
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's first row, however long after it a copy arrives.
+def without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop identical rows within each Arrow batch, ahead of ``dropDuplicates``.
 
-    Stateful de-duplication shuffles every row to its key's task. So copies are first dropped within
-    each Arrow batch, which keeps a flood of them from reaching that task.
+    Stateful de-duplication shuffles every row to its key's task and looks it up in the state. This
+    costs a trip through Python instead, which pays only where most rows are copies.
     """
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +59,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
             yield from rows.aggregate([]).to_batches()
 
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(list(key))
+    return stream.mapInArrow(drop_nearby_copies, stream.schema)
 
 
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import evaluation, forests
 from reelstats.operators.features import FOREST_FEATURES
-from reelstats.operators.forests import ForestSetting, TrainingCells
+from reelstats.operators.forests import ForestSetting, TrainingSet
 from reelstats.plans import box_office as jobs
 from reelstats.plans.box_office import PROFIT, REVENUE
 from reelstats.queries import box_office as queries
@@ -41,41 +41,45 @@ def test_scores_agree_with_mllib(spark):
         assert found == pytest.approx(evaluator.evaluate(scored))
 
 
-def test_a_forest_on_cells_is_as_accurate_as_one_on_single_films(films):
+def test_a_forest_on_bins_is_as_accurate_as_one_on_raw_features(films):
     examples = jobs.split_examples(films, REVENUE)
     training, held_out = examples.where(~F.col("held_out")), examples.where("held_out")
     error = evaluation.rmse(F.col("log_revenue"), F.col("prediction"))
-    on_cells = forests.fit_forest(training, REVENUE.target).predict(held_out)
+    on_bins = forests.fit_forest(training, REVENUE.target).predict(held_out)
 
     assemble = VectorAssembler(inputCols=list(FOREST_FEATURES), outputCol="features").transform
     plain = RandomForestRegressor(labelCol="log_revenue", numTrees=50, maxDepth=10, seed=1)
     on_films = plain.fit(assemble(training)).transform(assemble(held_out))
-    assert on_cells.agg(error).first()[0] < 1.05 * on_films.agg(error).first()[0]
+    assert on_bins.agg(error).first()[0] < 1.05 * on_films.agg(error).first()[0]
 
 
-def test_cells_are_bounded_and_account_for_every_film(spark):
-    examples = spark.range(300_000).select(
-        F.col("id").alias("film_id"),
-        *[(F.col("id") % n * 1.0).alias(name) for n, name in zip((2, 3, 5), FOREST_FEATURES)],
-        (F.col("id") % 7 * 1.0).alias("log_revenue"),
+@pytest.mark.parametrize(("count", "tasks"), [(1000, 1), (9000, 9)])
+def test_every_film_is_a_row_and_tasks_grow_with_them(spark, count, tasks):
+    # A third of the rows are copies of one film.
+    film_id = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
+    examples = spark.range(count).select(
+        film_id.alias("film_id"),
+        *[(film_id % n * 1.0).alias(name) for n, name in zip((2, 3, 5), FOREST_FEATURES)],
+        (film_id % 11 * 1.0).alias("log_revenue"),
     )
-    cells = TrainingCells(examples, REVENUE.target).cells
-    count, films, total = cells.selectExpr("count(*)", "sum(weight)", "sum(weight * label)").first()
-    assert (count, films) == (30 * forests.LOTS, 300_000)
-    assert total == pytest.approx(examples.agg(F.sum("log_revenue")).first()[0])
+    rows = TrainingSet(examples, REVENUE.target, films_per_task=1000).rows
+    expected = examples.select("film_id", "log_revenue").collect()
+    assert_same_rows(rows.select("film_id", "label").collect(), expected)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == tasks and max(sizes) < 1200
 
 
 @pytest.mark.parametrize(("model", "score"), [(REVENUE, "rmse"), (PROFIT, "accuracy")])
-def test_cross_validation_on_cells_equals_scoring_film_by_film(films, model, score):
+def test_cross_validation_equals_scoring_each_fold_apart(films, model, score):
     training = jobs.split_examples(films, model).where(~F.col("held_out"))
-    cells = TrainingCells(training, model.target)
+    prepared = TrainingSet(training, model.target)
     measure = model.scores[score](F.col(model.target.column), F.col("prediction"))
     by_film = [
-        cells.fit(SMALL, without_fold=fold).predict(training.where(f"fold = {fold}")).agg(measure)
+        prepared.fit(SMALL, fold).predict(training.where(f"fold = {fold}")).agg(measure)
         for fold in range(evaluation.FOLDS)
     ]
     expected = np.mean([scored.first()[0] for scored in by_film])
-    scores = cells.cross_validate([SMALL, ForestSetting(20, 5)])
+    scores = prepared.cross_validate([SMALL, ForestSetting(20, 5)])
     assert scores[SMALL] == pytest.approx(expected)
     assert scores[ForestSetting(20, 5)] == pytest.approx(expected, rel=0.1)
 
@@ -120,29 +124,69 @@ def test_without_examples_there_is_no_forest(spark, empty_dir):
         queries.predict_revenue(spark, empty_dir)
 
 
-@pytest.mark.parametrize(
-    ("query", "best"), [(queries.tune_revenue_forest, min), (queries.tune_profit_forest, max)]
-)
-def test_tuning_compares_four_settings_and_chooses_the_best(spark, small_dir, query, best):
-    rows = query(spark, small_dir).collect()
+def tuning_scores(rows, best):
     assert sorted((row.trees, row.depth) for row in rows) == list(product([50, 100], [10, 15]))
     assert [row[3] for row in rows if row.chosen] == [best(row[3] for row in rows)]
+    return [row[3] for row in rows]
 
 
-def test_reported_revenue_scores_follow_from_the_held_out_rows(spark, small_dir):
-    rows = queries.train_revenue_model(spark, small_dir).toPandas()
+def test_every_revenue_setting_beats_the_mean(spark, medium_dir):
+    targets = [row[-1] for row in run_sql(medium_dir, box_office_sql.REVENUE_TRAINING_SET)[1]]
+    rows = queries.tune_revenue_forest(spark, medium_dir).collect()
+    assert all(0 < score < np.std(targets) for score in tuning_scores(rows, min))
+    assert {row.films for row in rows} == {len(targets)}
+
+
+def test_every_profit_setting_beats_the_larger_class(spark, medium_dir):
+    labels = [row[-1] for row in run_sql(medium_dir, box_office_sql.PROFIT_TRAINING_SET)[1]]
+    rows = queries.tune_profit_forest(spark, medium_dir).collect()
+    assert min(tuning_scores(rows, max)) > max(np.bincount(labels)) / len(labels)
+    assert {row.films for row in rows} == {len(labels)}
+
+
+def test_reported_revenue_scores_follow_from_the_held_out_rows(spark, medium_dir):
+    rows = queries.train_revenue_model(spark, medium_dir).toPandas()
     held_out = rows[rows.held_out]
     squared_error = ((held_out.log_revenue - held_out.prediction) ** 2).mean()
-    assert len(rows) == len(run_sql(small_dir, box_office_sql.REVENUE_TRAINING_SET)[1])
+    assert len(rows) == len(run_sql(medium_dir, box_office_sql.REVENUE_TRAINING_SET)[1])
     assert np.allclose(rows.rmse, squared_error**0.5)
     assert np.allclose(rows.r2, 1 - squared_error / held_out.log_revenue.var(ddof=0))
+    assert 0.14 <= rows.held_out.mean() <= 0.26 and rows.r2[0] > 0.2
+
+
+def test_reported_accuracy_and_f1_follow_from_the_held_out_rows(spark, medium_dir):
+    rows = queries.train_profit_model(spark, medium_dir).toPandas()
+    truth, guess = rows.profitable[rows.held_out], rows.prediction[rows.held_out]
+    assert len(rows) == len(run_sql(medium_dir, box_office_sql.PROFIT_TRAINING_SET)[1])
+    assert np.allclose(rows.accuracy, (truth == guess).mean())
+    sizes = np.bincount(truth)
+    f1 = 2 * np.bincount(truth[truth == guess]) / (sizes + np.bincount(guess))
+    assert np.allclose(rows.f1, np.average(f1, weights=sizes))
+    assert 0.14 <= rows.held_out.mean() <= 0.26 and rows.accuracy[0] > sizes.max() / sizes.sum()
+
+
+def test_estimates_of_unknown_revenue_rise_with_the_budget(spark, medium_dir):
+    rows = queries.forecast_unknown_revenue(spark, medium_dir).toPandas()
+    assert rows.raw_revenue.rank().corr(rows.budget.rank()) > 0.3
+
 
+def test_the_backtest_scores_answers_before_and_after_the_rules(spark, medium_dir):
+    statement = """SELECT film_id, revenue, (revenue > budget)::INT,
+            budget < 1e6 AND popularity < 5 OR budget > 1e8 AND popularity < 30
+        FROM raw_movies WHERE budget > 0 AND revenue > 0 AND popularity + runtime IS NOT NULL"""
+    expected = sorted(run_sql(medium_dir, statement)[1])
+    rows = queries.backtest_served_forecasts(spark, medium_dir).orderBy("film_id").toPandas()
+    assert list(zip(rows.film_id, rows.revenue, rows.profitable)) == [row[:3] for row in expected]
+    assert (rows.served_profit == np.where([row[3] for row in expected], 0, rows.raw_profit)).all()
+    assert (rows.served_revenue != rows.raw_revenue).any() and 0.14 <= rows.held_out.mean() <= 0.26
 
-def test_reported_accuracy_follows_from_the_held_out_rows(spark, small_dir):
-    rows = queries.train_profit_model(spark, small_dir).toPandas()
     held_out = rows[rows.held_out]
-    assert len(rows) == len(run_sql(small_dir, box_office_sql.PROFIT_TRAINING_SET)[1])
-    assert np.allclose(rows.accuracy, (held_out.profitable == held_out.prediction).mean())
+    for kind in ("raw", "served"):
+        errors = np.log(held_out[f"{kind}_revenue"] / held_out.revenue)
+        assert np.allclose(rows[f"{kind}_rmse"], (errors**2).mean() ** 0.5)
+        right = held_out[f"{kind}_profit"] == held_out.profitable
+        assert np.allclose(rows[f"{kind}_accuracy"], right.mean())
+    assert rows.raw_rmse[0] < np.log(held_out.revenue).std() and rows.raw_accuracy[0] > 0.6
 
 
 def test_both_forests_train_on_a_handful_of_odd_films(spark, odd_dir):

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import films, ratings
+from reelstats.operators import films, ratings, recommend
 from reelstats.operators.joins import join_lookup, join_stream_lookup
 from reelstats.queries import box_office, catalog, curation
 from reelstats.queries.inputs import film_mapping
@@ -15,8 +15,10 @@ from tests.support import assert_same_rows, configured, executed_plan
 # What Spark does with gigabytes, scaled down to kilobytes.
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
 
@@ -36,6 +38,44 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_lookup(spark, how):
         assert "skew=true" in executed_plan(joined.agg(*map(F.max, joined.columns)))
 
 
+def vectors(spark, key):
+    return spark.range(1, 900, 5).toDF(key).withColumn("features", F.lit([1.0, 2.0]))
+
+
+def split_joins(plan):
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan))
+
+
+def test_a_cold_user_with_a_third_of_all_likes_is_split(spark, monkeypatch):
+    plans = []
+
+    def recording(frame):
+        plans.append(executed_plan(frame))
+        return frame
+
+    monkeypatch.setattr(recommend, "checkpoint", recording)
+    with configured(spark, NOTHING_IS_SMALL):
+        given = skewed_ids(spark, "user_id").selectExpr("*", "payload AS film_id", "5D AS rating")
+        recommend.recommend_cold_users(given, vectors(spark, "user_id"), vectors(spark, "film_id"))
+    assert split_joins(plans[0]) == {"user_id"}
+
+
+def test_predictions_split_both_a_hot_user_and_a_hot_film(spark):
+    with configured(spark, NOTHING_IS_SMALL):
+        given = skewed_ids(spark, "user_id").selectExpr("*", "user_id + 4 AS film_id")
+        stored = vectors(spark, "user_id"), vectors(spark, "film_id")
+        error = recommend.rating_error(given.withColumnRenamed("payload", "rating"), *stored)
+        assert split_joins(executed_plan(error)) == {"user_id", "film_id"}
+
+
+def test_coverage_splits_a_hot_movie(spark):
+    links = spark.range(900).selectExpr("id AS line_no", "id AS movie_id", "id AS film_id")
+    with configured(spark, NOTHING_IS_SMALL):
+        given = skewed_ids(spark, "movie_id").withColumnRenamed("payload", "user_id")
+        coverage = ratings.rating_coverage(given, links, links)
+        assert "movie_id" in split_joins(executed_plan(coverage))
+
+
 def test_a_film_with_a_third_of_all_credits_is_split(spark):
     crew = F.format_string('[{"job": "Director", "name": "%s"}]', "payload")
     with configured(spark, NOTHING_IS_SMALL):
@@ -70,6 +110,8 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "GreaterThan(budget,10000.0)" in pushed
     pushed = [filters for filters, _ in scans(spark, catalog.movie_detail(spark, small_dir))]
     assert any("EqualTo(tab,cluster)" in filters for filters in pushed)
+    ((pushed, _),) = scans(spark, catalog.get_movie_by_id(spark, small_dir))
+    assert "EqualTo(film_id,7)" in pushed
 
 
 @pytest.mark.parametrize("query", [catalog.top_genres, curation.film_directors])

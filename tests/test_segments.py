@@ -61,6 +61,30 @@ def test_refinement_stops_at_the_limit_and_leaves_an_unused_centre_alone(spark,
     assert_same_rows(found.drop(*centres.AXES).collect(), expected)
 
 
+@pytest.mark.parametrize("count", [centres.MAX_INLINE_CENTRES, centres.MAX_INLINE_CENTRES + 1])
+def test_a_near_tie_is_decided_exactly_and_a_tie_by_the_lower_id(spark, count):
+    places = [-1.0, 1.0, *range(10, 8 + count)]
+    rows = [(n, float(place), 0.0, 0.0) for n, place in enumerate(places)]
+    points = [(n, place, 0.3, 0.0) for n, place in enumerate([1e-13, 0.0, -1e-13])]
+    found = centres.assign_nearest(
+        local_frame(spark, points, f"film_id bigint, {AXES}"),
+        local_frame(spark, rows, f"cluster_id int, {AXES}"),
+    )
+    assert [row.cluster_id for row in sorted(found.collect())] == [1, 0, 0]
+
+
+def test_more_segments_cost_less(spark, medium_dir):
+    rows = queries.compare_segment_counts(spark, medium_dir).toPandas()
+    points = queries.standardize_features(spark, medium_dir).toPandas()
+    for k, members in rows.merge(points).groupby("k"):
+        places = members[list(centres.AXES)]
+        gaps = places - places.groupby(members.cluster_id).transform("mean")
+        assert len(members) == len(points) and set(members.cluster_id) == set(range(k))
+        assert np.allclose(members.cost, (gaps**2).values.sum()) and members.silhouette.min() > 0.2
+    costs = rows.groupby("k").cost.first()
+    assert list(costs.index) == list(range(2, 9)) and costs[2] > costs[5] > costs[8]
+
+
 def test_without_centres_nothing_is_refined(spark, empty_dir):
     assert queries.refine_stored_segments(spark, empty_dir).isEmpty()
     point = local_frame(spark, [(1, 0.0, 0.0, 0.0)], f"film_id bigint, {AXES}")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from reelstats.operators import forecasts
+from reelstats.operators import forecasts, vector_search
 from reelstats.plans.box_office import PROFIT, REVENUE, deploy_untuned
 from reelstats.plans.catalog import CHARTS_TABLE
 from reelstats.queries import box_office, streams, streams_sql
@@ -13,7 +13,7 @@ from reelstats.queries.inputs import clean_films, film_mapping
 from reelstats.sources.tables import read_table, read_tables, stream_table
 from reelstats.sources.workspace import Workspace
 from reelstats.streaming import catalog, ratings, requests
-from tests.odd_tables import ODD_TABLES
+from tests.odd_tables import ODD_TABLES, names
 from tests.support import assert_matches_sql, assert_same_rows, write_parquet
 
 
@@ -91,6 +91,36 @@ def test_the_newer_delivery_of_a_film_wins(spark, workspace, tmp_path, bytes_per
     assert [film.title for film in workspace.catalog.read().collect()] == ["revised"]
 
 
+def test_revised_films_are_retracted_once(spark, odd_dir, workspace, deliver, tmp_path):
+    workspace.catalog.create_if_absent(read_table(spark, odd_dir, "movie_info"))
+    genre_names = read_table(spark, odd_dir, "genre_names")
+    # Every film first arrives in a draft, which its final row then has to undo.
+    films = ODD_TABLES["raw_movies"]
+    drafts = [(*row[:2], 1e17, *row[3:8], names("Draft"), *row[9:]) for row in films]
+    write_parquet(tmp_path / "raw_movies.parquet" / "drafts.parquet", "raw_movies", drafts)
+    arriving = stream_table(spark, str(tmp_path), "raw_movies")
+    catalog.track_revisions(workspace, arriving, genre_names).awaitTermination()
+
+    deliver(catalog.track_revisions, "raw_movies", genre_names)
+    report = catalog.revision_report(workspace)
+    assert_matches_sql(report, odd_dir, streams_sql.STREAM_CATALOG_REVISIONS)
+    assert_matches_sql(workspace.catalog.read(), odd_dir, streams_sql.STREAM_SYNC_CATALOG)
+
+
+def test_film_vectors_are_prepared_once(spark, odd_dir, workspace, tmp_path, monkeypatch):
+    measured, measure = [], vector_search._measure
+    monkeypatch.setattr(vector_search, "_measure", lambda f: measured.append(f) or measure(f))
+    for part in range(3):
+        path = tmp_path / "like_requests.parquet" / f"{part}.parquet"
+        write_parquet(path, "like_requests", [(part, "1")])
+    arriving = stream_table(spark, str(tmp_path), "like_requests", bytes_per_batch=1)
+    fixed_inputs = read_tables(spark, odd_dir, "item_factors", "movie_info")
+    query = requests.answer_likes(workspace, arriving, *fixed_inputs)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2 and len(measured) == 1
+    assert requests.like_answers(workspace).read().select("request_id").distinct().count() == 3
+
+
 def test_charts_cover_all_batches(spark, odd_dir, workspace, deliver):
     deliver(catalog.refresh_dashboard, "movie_info", read_table(spark, odd_dir, "genre_names"))
     stored = workspace.snapshot_table(CHARTS_TABLE).read()

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from reelstats.operators import recommend, vector_search
 from reelstats.operators.requests import liked_films
 from reelstats.operators.vector_index import VectorIndex
-from reelstats.operators.vector_search import SearchLimits
+from reelstats.operators.vector_search import FilmSearch, SearchLimits
 from reelstats.queries import recommender
 from reelstats.session import local_frame
 from reelstats.sources.tables import read_table
 from tests.support import assert_same_rows
 
-PARTITIONED = SearchLimits(broadcast_bytes=0, films_per_cell=150, tile_rows=100)
+PARTITIONED = SearchLimits(broadcast_bytes=7000)
 both_ways = pytest.mark.parametrize(
     "limits", [SearchLimits(), PARTITIONED], ids=["broadcast", "partitioned"]
 )
@@ -92,7 +92,20 @@ def test_all_films_are_picked_when_there_are_too_few(spark, search, vectors):
     queries = local_frame(spark, [(1, [1.0, 1.0])], "query_id bigint, features array<double>")
     films = local_frame(spark, enumerate(vectors), "film_id bigint, features array<double>")
     expected = [(1, film + 1, film, sum(vector)) for film, vector in enumerate(vectors)]
-    assert_same_rows(search(queries, films, 5, limits=PARTITIONED).collect(), expected)
+    assert_same_rows(search(queries, films, 5, limits=SearchLimits(1)).collect(), expected)
+
+
+def test_a_query_is_copied_once_per_block_of_films(spark):
+    problem = Problem(spark)
+    search = FilmSearch(problem.films, PARTITIONED)
+
+    def meet(queries, films):
+        sizes = [len(films.ids)] * len(queries)
+        return queries.select(["query_id"]).append_column("films", [sizes])
+
+    met = search.scan(problem.queries, None, meet, "query_id bigint, films bigint").toPandas()
+    assert search.blocks == 9 and met.films.max() < 1.3 * 1500 / 9
+    assert met.groupby("query_id").films.agg(["count", "sum"]).values.tolist() == [[9, 1500]] * 200
 
 
 def test_the_index_splits_crowded_cells_and_rules_out_distant_ones(spark):
