@@ -79,6 +79,8 @@ def remove_repeated_lines(
         blocks.select("doc_id", F.explode(numbers).alias("line"))
         .groupBy("doc_id")
         .agg(F.collect_set("line").alias(gone))
+        # Deletions grow with the corpus, and Spark would size them by the far smaller blocks.
+        .hint("merge")
     )
 
     edited = F.col(gone).isNotNull()
