@@ -130,11 +130,12 @@ def _expected_uses(words: DataFrame, finder, log_probabilities: np.ndarray) -> n
         uses = np.zeros(table.size)
         for batch in batches:
             language, counts = batch["language"].to_numpy(), batch["n"].to_numpy()
-            for lattice, origins in finder().lattices(batch["word"].to_pylist(), LATTICE_BYTES):
+            spelled = batch["word"].to_pylist()
+            for lattice, origins, signs in finder().lattices(spelled, LATTICE_BYTES):
                 rows = origins[lattice.word]
                 cells = lattice.piece * table.shape[1] + language[rows]
                 chances = lattice.edge_probabilities(table.ravel()[cells])
-                np.add.at(uses, cells, chances * counts[rows])
+                np.add.at(uses, cells, chances * (signs * counts[origins])[lattice.word])
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses[cells]})
 
@@ -142,7 +143,7 @@ def _expected_uses(words: DataFrame, finder, log_probabilities: np.ndarray) -> n
     summed = partial.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     current.unpersist()
     uses = np.zeros(log_probabilities.shape)
-    uses.flat[summed["cell"].to_numpy()] = summed["uses"].to_numpy()
+    uses.flat[summed["cell"].to_numpy()] = summed["uses"].to_numpy().clip(min=0)
     return uses
 
 
@@ -152,8 +153,9 @@ def _word_scorer(pieces: list[bytes], log_probabilities: np.ndarray) -> WordMemo
 
     def score(words: list[bytes]) -> list[bytes]:
         scores = np.zeros((len(words), languages))
-        for lattice, origins in finder.lattices(words, LATTICE_BYTES // languages):
-            np.add.at(scores, origins, lattice.log_likelihoods(log_probabilities[lattice.piece]))
+        for lattice, origins, signs in finder.lattices(words, LATTICE_BYTES // languages):
+            stretches = lattice.log_likelihoods(log_probabilities[lattice.piece])
+            np.add.at(scores, origins, signs[:, None] * stretches)
         return cut_bytes(scores, np.arange(len(words) + 1) * scores[0].nbytes).to_pylist()
 
     return WordMemo(score, MEMO_WORDS * 12 // (12 + languages))

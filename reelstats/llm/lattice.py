@@ -9,6 +9,8 @@ from reelstats.llm.vocabulary import token_automaton
 
 # An unbroken run is handled in stretches of this many bytes, which bounds a lattice's depth.
 LONGEST_WORD = 2048
+# Each stretch runs this far into the next, which is several times the longest piece.
+OVERLAP = 256
 # No byte reads as this in Latin-1, so no piece spans it.
 _SEPARATOR = "Ā"
 
@@ -21,18 +23,35 @@ class PieceFinder:
         self.lengths = np.array([len(piece) for piece in pieces])
 
     def lattices(self, words: list[bytes], max_bytes: int):
-        """Yield lattices of about ``max_bytes``, and for each stretch its place in ``words``."""
-        stretches, origins, size = [], [], 0
+        """Yield lattices of about ``max_bytes``, with each stretch's place in ``words`` and sign.
+
+        A word's log likelihood and its uses of pieces are the signed sums over its stretches.
+        """
+        stretches, labels, size = [], [], 0
         for origin, word in enumerate(words):
-            for start in range(0, len(word), LONGEST_WORD):
-                stretches.append(word[start : start + LONGEST_WORD].decode("latin-1"))
-                origins.append(origin)
-                size += len(stretches[-1])
+            for stretch, sign in _stretches(word.decode("latin-1")):
+                stretches.append(stretch)
+                labels += origin, sign
+                size += len(stretch)
                 if size >= max_bytes:
-                    yield Lattice(self, stretches), np.array(origins)
-                    stretches, origins, size = [], [], 0
+                    yield Lattice(self, stretches), *np.reshape(labels, (-1, 2)).T
+                    stretches, labels, size = [], [], 0
         if stretches:
-            yield Lattice(self, stretches), np.array(origins)
+            yield Lattice(self, stretches), *np.reshape(labels, (-1, 2)).T
+
+
+def _stretches(word: str) -> list[tuple[str, int]]:
+    """Overlapping stretches with the sign 1, and what two of them share with the sign -1.
+
+    Every piece lies whole in some stretch. The sum over segmentations is a product of two at any
+    place that no piece spans, so one such place in each overlap makes the result exact. Where there
+    is none, as in one letter repeated for kilobytes, it is an approximation.
+    """
+    parts = [(word[: LONGEST_WORD + OVERLAP], 1)] if word else []
+    for cut in range(LONGEST_WORD, len(word) - OVERLAP, LONGEST_WORD):
+        stretch = word[cut : cut + LONGEST_WORD + OVERLAP]
+        parts += (stretch, 1), (stretch[:OVERLAP], -1)
+    return parts
 
 
 class Lattice:

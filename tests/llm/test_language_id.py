@@ -37,6 +37,25 @@ def test_the_lattice_sums_every_segmentation():
     assert np.bincount(lattice.piece, chances, len(PIECES)) == pytest.approx(uses)
 
 
+@pytest.mark.parametrize("length", [2047, 2304, 2305, 4352, 9001])
+@pytest.mark.parametrize("alphabet", [[b"a", b"b", b"xy"], [b"ab"]])
+def test_a_long_run_keeps_the_segmentations_that_cross_its_stretches(length, alphabet):
+    random = np.random.default_rng(length)
+    weights = np.log(random.dirichlet(np.full(len(PIECES), 50)))
+    word = b"".join(random.choice(alphabet, length))[:length]
+    finder = PieceFinder(PIECES)
+
+    def measured(lattice, signs):
+        edges = weights[lattice.piece]
+        chances = lattice.edge_probabilities(edges) * signs[lattice.word]
+        uses = np.bincount(lattice.piece, chances, len(PIECES))
+        return np.append(uses, signs @ lattice.log_likelihoods(edges))
+
+    parts = sum(measured(lattice, signs) for lattice, _, signs in finder.lattices([word], 3000))
+    whole = measured(Lattice(finder, [word.decode("latin-1")]), np.ones(1))
+    assert parts == pytest.approx(whole, abs=1e-4)
+
+
 def test_odd_rows_get_defined_answers(spark):
     examples = [("abab ab", "aa"), ("xy xyx", "xx"), ("ñ ñ", "n1"), ("ñ ñ", "n2"), ("xy", None)]
     examples += [(None, "aa"), ("", "xx")]
