@@ -4,14 +4,14 @@ A filter is any text. It matches the films whose stored ``genres`` contains it l
 that ``all`` matches every film.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.parsing import page_number
 from reelstats.functions.text import or_default
 from reelstats.operators.catalog import LISTING_COLUMNS, with_listing
 from reelstats.operators.joins import join_lookup
-from reelstats.operators.numbering import number_rows, with_value_range
+from reelstats.operators.numbering import number_rows, range_offsets, with_value_range
 from reelstats.scratch import checkpoint
 
 PAGE_SIZE = 20
@@ -67,7 +67,7 @@ def page_index(catalog: DataFrame, matches: DataFrame, page_size: int = PAGE_SIZ
         "genre",
         "film_id",
         _page_of("row_no", page_size).alias("page_no"),
-        ((F.col("row_no") - 1) % page_size + 1).cast("int").alias("slot"),
+        _slot(page_size).alias("slot"),
         _page_of("row_count", page_size).alias("total_pages"),
     )
 
@@ -77,7 +77,8 @@ def browse(
 ) -> DataFrame:
     """The listing rows of the ``page`` that each request asks for under its ``genre``.
 
-    No genre means all films. The page number is clamped to the pages that exist.
+    No genre means all films. The page number is clamped to the pages that exist. Films are counted
+    per filter and range of ids, and only the ranges that a requested page reaches are numbered.
     """
     wanted = requests.select(
         "request_id",
@@ -85,19 +86,53 @@ def browse(
         page_number(F.col("page")).alias("page"),
     )
     matches = checkpoint(filter_matches(catalog, wanted))
-    pages = join_lookup(wanted, page_counts(catalog, matches, page_size), "genre").select(
-        "request_id", "genre", F.least("page", "total_pages").alias("page_no")
+    films = with_value_range(catalog, "film_id", "id_range")
+    parts = filtered_films(films.groupBy("genres", "id_range").count(), matches)
+    ranges = checkpoint(range_offsets(parts, ["id_range"], within=["genre"]))
+    totals = ranges.where(F.col("first_row") == 1).select(
+        "genre", _page_of("row_count", page_size).alias("total_pages")
+    )
+    pages = join_lookup(wanted, totals, "genre").select(
+        "request_id", "genre", F.least("page", "total_pages").alias("page_no"), "total_pages"
     )
     pages = checkpoint(pages)
 
     # Each page is rendered once, however many requests ask for it.
     page = ["genre", "page_no"]
-    shown = page_index(catalog, matches, page_size).join(pages.select(page).distinct(), page)
-    rendered = with_listing(shown.join(catalog, "film_id"), genre_names)
-    return pages.join(rendered, page).select(
-        "request_id", "slot", "page_no", "total_pages", *LISTING_COLUMNS
+    shown = _films_on_pages(pages.select(page).distinct(), films, parts, ranges, page_size)
+    return pages.join(with_listing(shown, genre_names), page).select(
+        "request_id", "slot", "page_no", "total_pages", *LISTING_COLUMNS, "family"
+    )
+
+
+def _films_on_pages(
+    pages: DataFrame, films: DataFrame, parts: DataFrame, ranges: DataFrame, page_size: int
+) -> DataFrame:
+    """The films of each ``genre`` and ``page_no``, with their ``slot``.
+
+    ``parts`` lists the ``genres`` texts that make up each filter's ``ranges``.
+    """
+    piece = ["genre", "id_range"]
+    first_page, last_page = _page_of("first_row", page_size), _page_of("last_row", page_size)
+    reaches = (F.col("genre") == F.col("asked")) & F.col("page_no").between(first_page, last_page)
+    reached = ranges.join(pages.withColumnRenamed("genre", "asked"), reaches, "left_semi")
+
+    # As a struct, the key also matches the films without genres, which only ``all`` shows.
+    part = F.struct("genres", "id_range")
+    members = parts.join(reached, piece).select(part.alias("part"), "genre", "first_row")
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy("film_id"))
+    return (
+        films.withColumn("part", part)
+        .join(members, "part")
+        .withColumn("row_no", F.col("first_row") + place - 1)
+        .withColumns({"page_no": _page_of("row_no", page_size), "slot": _slot(page_size)})
+        .join(pages, ["genre", "page_no"], "left_semi")
     )
 
 
+def _slot(page_size: int) -> Column:
+    return ((F.col("row_no") - 1) % page_size + 1).cast("int")
+
+
 def _page_of(position: str, page_size: int) -> Column:
     return F.ceil(F.col(position) / page_size)

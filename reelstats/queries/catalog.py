@@ -38,7 +38,7 @@ def get_movie_by_id(spark: SparkSession, data_dir: str, film_id: int = 7) -> Dat
 def lookup_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing row for each search by exact film id."""
     searches = _browse_requests(spark, data_dir, requests.LOOKUP)
-    return catalog.lookup_films(searches, *_catalog_and_labels(spark, data_dir))
+    return catalog.lookup_films(searches, *_catalog_and_labels(spark, data_dir)).drop("family")
 
 
 def movie_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def movie_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty films for each request of a catalogue page under a genre filter."""
     asked = _browse_requests(spark, data_dir, requests.PAGE)
-    return paging.browse(asked, *_catalog_and_labels(spark, data_dir))
+    return paging.browse(asked, *_catalog_and_labels(spark, data_dir)).drop("family")
 
 
 def catalog_page_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_avg_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named segment's size and mean known budget."""
     totals = dashboard.chart_totals(read_table(spark, data_dir, "movie_info"))
-    return dashboard.segment_budgets(totals)
+    return dashboard.segment_budgets(totals).orderBy("cluster_name")
 
 
 def budget_revenue_points(spark: SparkSession, data_dir: str) -> DataFrame:

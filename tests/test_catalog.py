@@ -40,6 +40,26 @@ def test_pages_partition_the_catalogue_even_where_doubles_cannot_tell_ids_apart(
     assert_same_rows(index.collect(), expected)
 
 
+def test_requested_pages_equal_slices_of_the_filtered_catalogue(spark, small_dir):
+    films, labels = read_tables(spark, small_dir, "movie_info", "genre_names")
+    stored = sorted(films.select("film_id", "genres").collect())
+    families = dict(catalog.listing(films, labels).select("film_id", "family").collect())
+    asked = [(genre, page) for genre in ("all", "a", "Drama", "none") for page in (1, 2, 5, 999)]
+    expected = []
+    for request, (genre, page) in enumerate(asked):
+        ids = [film for film, text in stored if genre == "all" or genre in (text or "")]
+        total = -(-len(ids) // 7)
+        page = min(page, total)
+        for slot, film in enumerate(ids[(page - 1) * 7 : page * 7], 1):
+            expected.append((request, page, total, slot, film, families[film]))
+
+    rows = [(request, genre, str(page)) for request, (genre, page) in enumerate(asked)]
+    requests = local_frame(spark, rows, "request_id bigint, genre string, page string")
+    found = paging.browse(requests, films, labels, page_size=7)
+    columns = "request_id", "page_no", "total_pages", "slot", "film_id", "family"
+    assert_same_rows(found.select(*columns).collect(), expected)
+
+
 def test_the_scatter_sample_is_exact_in_size_uniform_and_repeatable(spark):
     films = spark.range(12_000).select(
         F.col("id").alias("film_id"),
