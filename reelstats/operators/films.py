@@ -1,6 +1,6 @@
 """From the raw film and credit exports to clean film rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelstats.functions.display import EMPTY_LIST, UNKNOWN
@@ -44,19 +44,26 @@ def tidy_films(raw_movies: DataFrame) -> DataFrame:
     )
 
 
-def positive_mean(column: str) -> Column:
-    """Aggregate: the mean of a column's positive values, null if it has none."""
-    positive = F.when(F.col(column) > 0, F.col(column))
+def positive_mean(column: str, weight: Column | int = 1) -> Column:
+    """Aggregate: the weighted mean of a column's positive values, null if it has none."""
+    is_positive = F.col(column) > 0
+    positive = F.when(is_positive, F.col(column))
+    mean = F.sum(positive * weight) / F.sum(F.when(is_positive, weight))
     # Summing can push the mean of equal values off them by a bit, which would look like spread.
-    return F.least(F.greatest(F.avg(positive), F.min(positive)), F.max(positive))
+    return F.least(F.greatest(mean, F.min(positive)), F.max(positive))
 
 
-def impute_amounts(films: DataFrame) -> DataFrame:
+def mean_amounts(films: DataFrame, weight: Column | int = 1) -> Row:
+    """The positive means of budget and revenue, from a pass that reads no text."""
+    return films.agg(*[positive_mean(column, weight).alias(column) for column in AMOUNTS]).first()
+
+
+def impute_amounts(films: DataFrame, means: Row | None = None) -> DataFrame:
     """Replace a zero budget or revenue by that column's positive mean. Nulls and negatives stay.
 
-    The two means are computed right away, in a pass that reads no text.
+    Unless the two ``means`` are given, they are computed right away.
     """
-    means = films.agg(*[positive_mean(column).alias(column) for column in AMOUNTS]).first()
+    means = means or mean_amounts(films)
     return films.withColumns(
         {
             column: F.when(F.col(column) == 0, means[column]).otherwise(F.col(column))
@@ -96,7 +103,13 @@ def attach_directors(films: DataFrame, raw_credits: DataFrame) -> DataFrame:
 def curate_movies(raw_movies: DataFrame, raw_credits: DataFrame, impute: bool = True) -> DataFrame:
     """The twelve-column ``movies`` table. With ``impute`` off, unknown amounts stay zero."""
     movies = attach_directors(tidy_films(raw_movies), raw_credits).select(*MOVIE_COLUMNS)
-    return impute_amounts(movies) if impute else movies
+    if not impute:
+        return movies
+    # A film counts once per row of the result. Weighting it gives that without building the rows.
+    repeated = raw_credits.groupBy("film_id").count().where(F.col("count") > 1)
+    amounts = raw_movies.select("film_id", *AMOUNTS).where(F.isnotnull("film_id"))
+    weighted = amounts.join(repeated, "film_id", "left")
+    return impute_amounts(movies, mean_amounts(weighted, F.coalesce("count", F.lit(1))))
 
 
 def leading_cast(raw_credits: DataFrame, limit: int = 5) -> DataFrame:
