@@ -5,9 +5,10 @@ likelihood is the sum over all of them, which the forward algorithm computes. Th
 learned by expectation maximisation (Kudo 2018).
 
 Pieces do not span words, so the sum is a product over words. Training therefore counts the words of
-the whole corpus once and iterates on those counts, and scoring handles each distinct word once.
+the whole corpus once and iterates on those counts, and scoring handles a batch's distinct words.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.batches import cut_bytes, flat_bytes, limit_batches, map_batches, once_per_worker
+from reelstats.llm.batches import limit_batches, map_batches, once_per_worker
 from reelstats.llm.corpus import doc_id, utf8_text
-from reelstats.llm.lattice import PieceFinder
-from reelstats.llm.words import MEMO_WORDS, WordMemo, split_words
+from reelstats.llm.lattice import Lattice, PieceFinder, edge_probabilities, log_likelihoods
+from reelstats.llm.words import split_words
 from reelstats.scratch import staging_area
 
 UNDETERMINED = "und"
@@ -27,7 +28,8 @@ ITERATIONS = 3
 SMOOTHING = 1e-3
 # Bounds the model that is collected and broadcast: 100 MB with 50,000 pieces.
 MAX_LANGUAGES = 256
-LATTICE_BYTES = 2**18
+# Languages are scored this many at a time, so that a task's memory does not grow with their number.
+LANGUAGES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -74,21 +76,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         unknown = [F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")]
         return documents.select(doc_id(), *unknown)
-    word_scores = once_per_worker(
-        documents.sparkSession, _word_scorer, model.pieces, model.log_probabilities
+    scorer = once_per_worker(
+        documents.sparkSession, _text_scorer, model.pieces, model.log_probabilities
     )
     names, log_priors = np.array(model.languages, object), model.log_priors
 
     def identify(batch: pa.RecordBatch):
-        words = split_words(batch["text"])
-        scores = flat_bytes(word_scores()(words.distinct))[0].view(np.float64)
-        texts = words.text_of_each()
-        totals = log_priors + np.column_stack(
-            [
-                np.bincount(texts, language[words.codes], batch.num_rows)
-                for language in scores.reshape(-1, len(names)).T
-            ]
-        )
+        totals = log_priors + scorer()(batch["text"])
         odds = np.exp(totals - totals.max(axis=1, keepdims=True))
         readable = batch["has_letter"].to_numpy(zero_copy_only=False)
         yield pa.record_batch(
@@ -129,13 +123,7 @@ def _expected_uses(words: DataFrame, finder, log_probabilities: np.ndarray) -> n
         table = current.value
         uses = np.zeros(table.size)
         for batch in batches:
-            language, counts = batch["language"].to_numpy(), batch["n"].to_numpy()
-            spelled = batch["word"].to_pylist()
-            for lattice, origins, signs in finder().lattices(spelled, LATTICE_BYTES):
-                rows = origins[lattice.word]
-                cells = lattice.piece * table.shape[1] + language[rows]
-                chances = lattice.edge_probabilities(table.ravel()[cells])
-                np.add.at(uses, cells, chances * (signs * counts[origins])[lattice.word])
+            _add_uses(uses, batch, finder(), table)
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses[cells]})
 
@@ -147,15 +135,38 @@ def _expected_uses(words: DataFrame, finder, log_probabilities: np.ndarray) -> n
     return uses
 
 
-def _word_scorer(pieces: list[bytes], log_probabilities: np.ndarray) -> WordMemo:
-    """A memo of each word's log likelihood in every language, as doubles."""
-    finder, languages = PieceFinder(pieces), log_probabilities.shape[1]
+def _add_uses(
+    uses: np.ndarray, words: pa.RecordBatch, finder: PieceFinder, log_probabilities: np.ndarray
+) -> None:
+    language, counts = words["language"].to_numpy(), words["n"].to_numpy()
+
+    def cells(lattice: Lattice) -> np.ndarray:
+        return lattice.piece * log_probabilities.shape[1] + language[lattice.word]
+
+    def weigh(lattice: Lattice) -> np.ndarray:
+        return log_probabilities.take(cells(lattice))
 
-    def score(words: list[bytes]) -> list[bytes]:
-        scores = np.zeros((len(words), languages))
-        for lattice, origins, signs in finder.lattices(words, LATTICE_BYTES // languages):
-            stretches = lattice.log_likelihoods(log_probabilities[lattice.piece])
-            np.add.at(scores, origins, signs[:, None] * stretches)
-        return cut_bytes(scores, np.arange(len(words) + 1) * scores[0].nbytes).to_pylist()
+    for lattice, chances in edge_probabilities(finder, words["word"], weigh):
+        np.add.at(uses, cells(lattice), chances * counts[lattice.word])
+
+
+def _text_scorer(pieces: list[bytes], log_probabilities: np.ndarray) -> Callable:
+    """A function that gives the log likelihood of each text of a batch in every language."""
+    finder = PieceFinder(pieces)
+    tables = [
+        np.ascontiguousarray(log_probabilities[:, first : first + LANGUAGES_AT_ONCE])
+        for first in range(0, log_probabilities.shape[1], LANGUAGES_AT_ONCE)
+    ]
+
+    def score(texts: pa.Array) -> np.ndarray:
+        words = split_words(texts)
+        rows = words.text_of_each()
+        return np.column_stack(
+            [
+                np.bincount(rows, language.take(words.codes), len(texts))
+                for table in tables
+                for language in log_likelihoods(finder, words.distinct, table).T
+            ]
+        )
 
-    return WordMemo(score, MEMO_WORDS * 12 // (12 + languages))
+    return score

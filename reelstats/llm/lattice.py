@@ -1,98 +1,178 @@
-"""Sums over all the ways to cut words into the pieces of a vocabulary."""
+"""Exact sums over all the ways to cut words into the pieces of a vocabulary.
 
-from itertools import chain
+A place that no piece spans is a joint: every segmentation is cut there, so the sum is a product
+over the stretches between joints. All stretches advance together, a byte at a time.
+
+Memory is bounded by working on a window of bytes at a time. A stretch that is longer than a window,
+such as one letter repeated for megabytes, hands its open sums on to the next one.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from reelstats.llm.batches import bounds_of, run_starts
-from reelstats.llm.vocabulary import token_automaton
+from reelstats.llm.batches import bounds_of, flat_bytes, run_starts
 
-# An unbroken run is handled in stretches of this many bytes, which bounds a lattice's depth.
-LONGEST_WORD = 2048
-# Each stretch runs this far into the next, which is several times the longest piece.
-OVERLAP = 256
-# No byte reads as this in Latin-1, so no piece spans it.
-_SEPARATOR = "Ā"
+WINDOW_BYTES = 2**16
 
 
 class PieceFinder:
-    """Builds lattices over a list of pieces that includes every single byte."""
+    """A trie of pieces, which must include every single byte, walked from all places at once."""
 
     def __init__(self, pieces: list[bytes]):
-        self.automaton = token_automaton({piece: number for number, piece in enumerate(pieces)})
-        self.lengths = np.array([len(piece) for piece in pieces])
-
-    def lattices(self, words: list[bytes], max_bytes: int):
-        """Yield lattices of about ``max_bytes``, with each stretch's place in ``words`` and sign.
-
-        A word's log likelihood and its uses of pieces are the signed sums over its stretches.
-        """
-        stretches, labels, size = [], [], 0
-        for origin, word in enumerate(words):
-            for stretch, sign in _stretches(word.decode("latin-1")):
-                stretches.append(stretch)
-                labels += origin, sign
-                size += len(stretch)
-                if size >= max_bytes:
-                    yield Lattice(self, stretches), *np.reshape(labels, (-1, 2)).T
-                    stretches, labels, size = [], [], 0
-        if stretches:
-            yield Lattice(self, stretches), *np.reshape(labels, (-1, 2)).T
-
-
-def _stretches(word: str) -> list[tuple[str, int]]:
-    """Overlapping stretches with the sign 1, and what two of them share with the sign -1.
-
-    Every piece lies whole in some stretch. The sum over segmentations is a product of two at any
-    place that no piece spans, so one such place in each overlap makes the result exact. Where there
-    is none, as in one letter repeated for kilobytes, it is an approximation.
-    """
-    parts = [(word[: LONGEST_WORD + OVERLAP], 1)] if word else []
-    for cut in range(LONGEST_WORD, len(word) - OVERLAP, LONGEST_WORD):
-        stretch = word[cut : cut + LONGEST_WORD + OVERLAP]
-        parts += (stretch, 1), (stretch[:OVERLAP], -1)
-    return parts
+        numbers = {piece: number for number, piece in enumerate(pieces)}
+        self.longest = max(map(len, pieces))
+        self._levels, parents = [], {b"": 0}
+        for length in range(1, self.longest + 1):
+            pieces = [piece for piece in pieces if len(piece) >= length]
+            prefixes = sorted({piece[:length] for piece in pieces})
+            branches = [parents[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes]
+            # The last entry answers for node -1, which stands for having left the trie.
+            spelled = [numbers.get(prefix, -1) for prefix in prefixes] + [-1]
+            self._levels.append((pa.array(branches, pa.int32()), np.array(spelled, np.int32)))
+            parents = {prefix: node for node, prefix in enumerate(prefixes)}
+
+    def find(self, text: np.ndarray, goes_on: np.ndarray) -> list[np.ndarray]:
+        """The start, end and number of each piece. ``goes_on`` is false at a word's last byte."""
+        starts, nodes = np.arange(len(text), dtype=np.int32), np.zeros(len(text), np.int32)
+        found = []
+        for depth, (branches, spelled) in enumerate(self._levels):
+            taken = pa.array(nodes << 8 | text[depth:].take(starts))
+            nodes = pc.index_in(taken, branches).fill_null(-1).to_numpy()
+            pieces = spelled.take(nodes)
+            whole = np.flatnonzero(pieces >= 0)
+            found.append((starts[whole], starts[whole] + depth + 1, pieces[whole]))
+            alive = np.flatnonzero((nodes >= 0) & goes_on[depth:].take(starts))
+            if not len(alive):
+                break
+            starts, nodes = starts[alive], nodes[alive]
+        return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
 class Lattice:
-    """Every occurrence of a piece in some words, as an edge between two byte positions.
+    """The pieces that start in ``data[low:high]``, as edges between places counted from ``low``.
 
-    ``piece`` and ``word`` say what each edge is and where it lies. Weights are log probabilities,
-    one per edge, or a row per edge to sum under several models at once.
+    ``bounds`` cuts ``data`` into words. ``piece`` and ``word`` say what each edge is and where it
+    lies. Weights are log probabilities: one per edge, or a row per edge for several models at once.
     """
 
-    def __init__(self, finder: PieceFinder, words: list[str]):
-        bounds = bounds_of([len(word) + 1 for word in words])
-        self._first, self._last, self._positions = bounds[:-1], bounds[1:] - 1, bounds[-1]
-        matches = chain.from_iterable(finder.automaton.iter(_SEPARATOR.join(words)))
-        last_byte, self.piece = np.fromiter(matches, np.int64).reshape(-1, 2).T
-        self._end = last_byte + 1
-        self._start = self._end - finder.lengths[self.piece]
-        self.word = np.repeat(np.arange(len(words)), np.diff(bounds))[self._start]
-
-    def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
-        """Per word, the log of the summed probabilities of all its segmentations."""
-        return self._forward(weights)[self._last]
-
-    def edge_probabilities(self, weights: np.ndarray) -> np.ndarray:
-        """Per edge, the probability that its word's segmentation uses it."""
-        forward = self._forward(weights)
-        backward = self._sweep(self._end, self._start, self._last[self.word] - self._start, weights)
-        through = forward[self._start] + weights + backward[self._end]
-        return np.exp(through - forward[self._last][self.word])
-
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        return self._sweep(self._start, self._end, self._end - self._first[self.word], weights)
-
-    def _sweep(
-        self, source: np.ndarray, target: np.ndarray, step: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        """Log sums over all paths to each position, advancing a byte at a time in all words."""
-        order = np.argsort(step * self._positions + target)
-        sums = np.zeros((self._positions, *weights.shape[1:]))
-        for edges in np.split(order, np.flatnonzero(run_starts(step[order]))[1:]):
-            targets = target[edges]
-            groups = np.flatnonzero(run_starts(targets))
-            arriving = sums[source[edges]] + weights[edges]
-            sums[targets[groups]] = np.logaddexp.reduceat(arriving, groups)
+    def __init__(
+        self, finder: PieceFinder, data: np.ndarray, bounds: np.ndarray, low: int, high: int
+    ):
+        self._size, self._margin = size, margin = high - low, finder.longest
+        # The pieces around the window decide which of its places are joints.
+        lead = min(margin, low)
+        text = data[low - lead : high + 2 * margin]
+        word = np.searchsorted(bounds, low - lead + np.arange(len(text)), "right") - 1
+        start, end, piece = finder.find(text, np.diff(word, append=-1) == 0)
+
+        reach = np.zeros(len(text) + 1, end.dtype)
+        np.maximum.at(reach, start + 1, end)
+        is_joint = np.maximum.accumulate(reach) <= np.arange(len(reach))
+        is_joint, self._word_at = is_joint[lead : lead + size + margin], word[lead:]
+        self._joints = np.flatnonzero(is_joint)
+
+        places = np.arange(size)
+        depth = places - np.maximum.accumulate(places * is_joint[:size])
+        own = np.flatnonzero((start >= lead) & (start < lead + size))
+        step = depth.astype(np.min_scalar_type(depth.max())).take(start[own] - lead)
+        own = own[np.argsort(step, kind="stable")]
+        self._steps = [slice(*edges) for edges in pairwise(bounds_of(np.bincount(step)).tolist())]
+        self._start, self._end = start[own] - np.intp(lead), end[own] - np.intp(lead)
+        # Paths from a joint start afresh, which the last row of the sums stands for.
+        self._source = np.where(is_joint[self._start], -1, self._start)
+        self.piece, self.word = piece[own], self._word_at[self._start]
+
+    def forward(self, weights: np.ndarray, open_sums: np.ndarray | float) -> np.ndarray:
+        """Per place, the log sum over the paths to it from the joint before it."""
+        sums = np.full((self._size + self._margin + 1, *weights.shape[1:]), -np.inf)
+        sums[: self._margin], sums[-1] = open_sums, 0
+        for edges in self._steps:
+            # Edges that start equally far from their joints all end in different places.
+            ends = self._end[edges]
+            arriving = sums.take(self._source[edges], axis=0) + weights[edges]
+            sums[ends] = np.logaddexp(sums.take(ends, axis=0), arriving)
         return sums
+
+    def open_sums(self, sums: np.ndarray) -> np.ndarray:
+        """The part of :meth:`forward`'s result that the next window starts from."""
+        return sums[self._size : -1].copy()
+
+    def closed_sums(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have stretches ending in the window, and their log likelihood so far."""
+        ends = self._joints[(self._joints > 0) & (self._joints <= self._size)]
+        words = self._word_at[ends - 1]
+        firsts = np.flatnonzero(run_starts(words))
+        return words[firsts], np.add.reduceat(sums.take(ends, axis=0), firsts)
+
+    def backward(
+        self, weights: np.ndarray, sums: np.ndarray, beyond: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each edge's probability of being used, and the ``beyond`` of the window before.
+
+        That holds the finished sums at this window's first places, and the chances of a cut there.
+        """
+        cuts = np.zeros(self._size + self._margin)
+        if beyond is not None:
+            sums = sums.copy()
+            sums[self._size : -1], cuts[self._size :] = beyond
+        cuts[self._joints] = 1
+        chances = np.exp(sums[self._source] + weights - sums[self._end])
+        for edges in reversed(self._steps):
+            chances[edges] *= cuts[self._end[edges]]
+            np.add.at(cuts, self._start[edges], chances[edges])
+        return chances, np.stack([sums[: self._margin], cuts[: self._margin]])
+
+
+def log_likelihoods(
+    finder: PieceFinder,
+    words: pa.Array,
+    log_probabilities: np.ndarray,
+    window_bytes: int = WINDOW_BYTES,
+) -> np.ndarray:
+    """Per word and model, the log of the summed probabilities of all the word's segmentations.
+
+    ``log_probabilities`` has a row per piece and a column per model.
+    """
+    data, bounds = flat_bytes(words)
+    totals, open_sums = np.zeros((len(words), log_probabilities.shape[1])), -np.inf
+    for window in _windows(0, len(data), window_bytes):
+        lattice = Lattice(finder, data, bounds, *window)
+        sums = lattice.forward(log_probabilities.take(lattice.piece, axis=0), open_sums)
+        open_sums = lattice.open_sums(sums)
+        rows, closed = lattice.closed_sums(sums)
+        totals[rows] += closed
+    return totals
+
+
+def edge_probabilities(
+    finder: PieceFinder,
+    words: pa.Array,
+    weigh: Callable[[Lattice], np.ndarray],
+    window_bytes: int = WINDOW_BYTES,
+) -> Iterator[tuple[Lattice, np.ndarray]]:
+    """Yield lattices that cover the words, with the chance that a segmentation uses each edge.
+
+    ``weigh`` gives a lattice's edges their log probabilities.
+    """
+    data, bounds = flat_bytes(words)
+    # Groups of whole words need nothing from each other, and nearly always fit one window.
+    marks = [*range(0, len(data), -(-window_bytes * 3 // 4)), len(data)]
+    for group in pairwise(np.unique(bounds[np.searchsorted(bounds, marks)]).tolist()):
+        windows, open_sums, beyond = _windows(*group, window_bytes), [-np.inf], None
+        for window in windows[:-1]:
+            lattice = Lattice(finder, data, bounds, *window)
+            open_sums.append(lattice.open_sums(lattice.forward(weigh(lattice), open_sums[-1])))
+        for window in reversed(windows):
+            lattice = Lattice(finder, data, bounds, *window)
+            weights = weigh(lattice)
+            sums = lattice.forward(weights, open_sums.pop())
+            chances, beyond = lattice.backward(weights, sums, beyond)
+            yield lattice, chances
+
+
+def _windows(low: int, high: int, window_bytes: int) -> list[tuple[int, int]]:
+    return list(pairwise([*range(low, high, window_bytes), high]))

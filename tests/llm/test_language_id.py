@@ -2,11 +2,12 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelstats.llm import queries
 from reelstats.llm.language_id import fit_language_model, identify_languages
-from reelstats.llm.lattice import Lattice, PieceFinder
+from reelstats.llm.lattice import PieceFinder, edge_probabilities, log_likelihoods
 from tests.llm.corpora import corpus, stored
 
 PIECES = [bytes([value]) for value in range(256)] + [b"ab", b"ba", b"aba", b"bab", b" a", b"xy"]
@@ -21,9 +22,38 @@ def segmentations(word):
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :]))
 
 
-def test_the_lattice_sums_every_segmentation():
+def measured(words, weights, window_bytes):
+    """Each word's log likelihood, and the expected uses of each piece in all of them."""
+    finder, words, uses = PieceFinder(PIECES), pa.array(words, pa.binary()), np.zeros(len(PIECES))
+    lattices = edge_probabilities(finder, words, lambda edges: weights[edges.piece], window_bytes)
+    for lattice, chances in lattices:
+        np.add.at(uses, lattice.piece, chances)
+    return log_likelihoods(finder, words, weights[:, None], window_bytes)[:, 0], uses
+
+
+def forward_backward(word, weights):
+    """The same for one word, by the textbook recursions."""
+    edges = [
+        (start, end, PIECES.index(word[start:end]))
+        for start in range(len(word))
+        for end in range(start + 1, min(start + 3, len(word)) + 1)
+        if word[start:end] in PIECES
+    ]
+    before, after = np.full((2, len(word) + 1), -np.inf)
+    before[0] = after[-1] = 0
+    for start, end, piece in edges:
+        before[end] = np.logaddexp(before[end], before[start] + weights[piece])
+    uses = np.zeros(len(PIECES))
+    for start, end, piece in reversed(edges):
+        after[start] = np.logaddexp(after[start], weights[piece] + after[end])
+        uses[piece] += math.exp(before[start] + weights[piece] + after[end] - before[-1])
+    return before[-1], uses
+
+
+@pytest.mark.parametrize("window_bytes", [1, 2, 3, 7, 100])
+def test_the_lattice_sums_every_segmentation(window_bytes):
     weights = np.log(np.random.default_rng(0).dirichlet(np.ones(len(PIECES))))
-    words = [b" ababab", b"a", b"\xff\x00xy", b"babba"]
+    words = [b"", b" ababab", b"a", b"", b"b", b"\xff\x00xy", b"babba", b""]
     totals, uses = [], np.zeros(len(PIECES))
     for word in words:
         ways = [(cut, math.exp(weights[cut].sum())) for cut in segmentations(word)]
@@ -31,29 +61,28 @@ def test_the_lattice_sums_every_segmentation():
         for cut, chance in ways:
             np.add.at(uses, cut, chance / totals[-1])
 
-    lattice = Lattice(PieceFinder(PIECES), [word.decode("latin-1") for word in words])
-    assert lattice.log_likelihoods(weights[lattice.piece]) == pytest.approx(np.log(totals))
-    chances = lattice.edge_probabilities(weights[lattice.piece])
-    assert np.bincount(lattice.piece, chances, len(PIECES)) == pytest.approx(uses)
+    found_totals, found_uses = measured(words, weights, window_bytes)
+    assert found_totals == pytest.approx(np.log(totals))
+    assert found_uses == pytest.approx(uses)
 
 
 @pytest.mark.parametrize("length", [2047, 2304, 2305, 4352, 9001])
 @pytest.mark.parametrize("alphabet", [[b"a", b"b", b"xy"], [b"ab"]])
-def test_a_long_run_keeps_the_segmentations_that_cross_its_stretches(length, alphabet):
+def test_a_long_run_keeps_the_segmentations_that_cross_its_windows(length, alphabet):
     random = np.random.default_rng(length)
     weights = np.log(random.dirichlet(np.full(len(PIECES), 50)))
     word = b"".join(random.choice(alphabet, length))[:length]
-    finder = PieceFinder(PIECES)
+    total, uses = forward_backward(word, weights)
+    found_totals, found_uses = measured([word, word], weights, 2048)
+    assert found_totals == pytest.approx([total, total], abs=1e-7)
+    assert found_uses == pytest.approx(2 * uses, abs=1e-4)
 
-    def measured(lattice, signs):
-        edges = weights[lattice.piece]
-        chances = lattice.edge_probabilities(edges) * signs[lattice.word]
-        uses = np.bincount(lattice.piece, chances, len(PIECES))
-        return np.append(uses, signs @ lattice.log_likelihoods(edges))
 
-    parts = sum(measured(lattice, signs) for lattice, _, signs in finder.lattices([word], 3000))
-    whole = measured(Lattice(finder, [word.decode("latin-1")]), np.ones(1))
-    assert parts == pytest.approx(whole, abs=1e-4)
+def test_many_languages_are_told_apart(spark):
+    rows = [(key, letter * 3, letter) for key, letter in enumerate("cdefghijklmnopqrstu")]
+    documents = corpus(spark, rows, LABELLED)
+    found = identify_languages(documents, fit_language_model(documents, PIECES, iterations=1))
+    assert sorted(row[:2] for row in found.collect()) == [row[::2] for row in rows]
 
 
 def test_odd_rows_get_defined_answers(spark):
