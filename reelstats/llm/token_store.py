@@ -40,6 +40,7 @@ from reelstats.llm.batches import (
 )
 from reelstats.llm.corpus import bounded_sample, doc_id, utf8_text
 from reelstats.llm.token_ids import TextEncoder
+from reelstats.operators.evaluation import with_copy_numbers
 from reelstats.scratch import staging_area
 from reelstats.session import task_count
 from reelstats.sources.files import exists, locate, qualified
@@ -56,7 +57,9 @@ SAMPLE_DOCUMENTS = 4096
 SHORT_DOCUMENT_TOKENS = 4096
 TOKENS_PER_READ = 2**20
 
-_SHARD = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
+_SHARD = (
+    "shard long, file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
+)
 
 
 def write_token_store(
@@ -71,8 +74,9 @@ def write_token_store(
 
     Ids take ``id_bytes`` (2 or 4) each before compression; one that does not fit is an error. The
     dictionary is trained on at most ``sample_documents`` documents. A null array or text counts
-    as empty. Rows that share a ``doc_id`` are all stored, next to each other. A row without one
-    could never be looked up and is left out. No rows give an empty store.
+    as empty. Rows that share a ``doc_id`` are all stored, ordered by a hash of their content,
+    over as many shards as they need. A row without an id could never be looked up and is left out.
+    No rows give an empty store.
     """
     spark = documents.sparkSession
     if exists(spark, path):
@@ -93,15 +97,13 @@ def write_token_store(
     with file_system.open_output_stream(f"{folder}/dictionary.zstd", compression=None) as file:
         file.write(dictionary)
 
-    n_shards = max(task_count(spark), -(-documents.count() // shard_documents))
     # Tokenizing comes after the sort, because Spark reads its input twice to choose the ranges.
-    ordered = documents.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id")
-    shards = ordered.mapInArrow(
+    shards = _sorted_shards(documents, shard_documents).mapInArrow(
         lambda batches: _write_shard(batches, serialize, uri, dictionary), _SHARD
     )
     with staging_area(spark) as stage:
         # This window sees one row per shard.
-        start = F.sum("n_tokens").over(Window.orderBy("first_doc_id")) - F.col("n_tokens")
+        start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
         stage(shards).withColumn("start", start).write.parquet(f"{path}/manifest")
 
 
@@ -132,6 +134,17 @@ def _uri(spark: SparkSession, path: str) -> str:
     return locate(spark, qualified(spark, path))[1].toUri().toASCIIString()
 
 
+def _sorted_shards(documents: DataFrame, shard_documents: int) -> DataFrame:
+    """The rows in ascending order of id, in partitions of about ``shard_documents`` at most."""
+    rows, most = documents.groupBy("doc_id").count().agg(F.sum("count"), F.max("count")).first()
+    columns, order = documents.columns, ["doc_id", F.xxhash64(*documents.columns)]
+    if (most or 0) > shard_documents:
+        # Identical rows may fill several shards, and only a number can tell them apart.
+        documents, order = with_copy_numbers(documents), [*order, "copy_no"]
+    n_shards = max(task_count(documents.sparkSession), -(-(rows or 0) // shard_documents))
+    return documents.repartitionByRange(n_shards, *order).sortWithinPartitions(order)[columns]
+
+
 def _train_dictionary(sample: DataFrame, serialize: Callable) -> bytes:
     def serialize_short(batch: pa.RecordBatch):
         arrays = serialize(batch)
@@ -163,7 +176,8 @@ def _write_shard(
     compressor = zstandard.ZstdCompressor(
         dict_data=_zstd_dictionary(dictionary), write_checksum=True, write_dict_id=False
     )
-    name = f"shards/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.ids"
+    shard = TaskContext.get().partitionId()
+    name = f"shards/{shard:06d}-{uuid.uuid4().hex}.ids"
     file_system, folder = FileSystem.from_uri(uri)
     parts, position = [], 0
     with file_system.open_output_stream(f"{folder}/{name}") as file:
@@ -182,6 +196,7 @@ def _write_shard(
         file.write(struct.pack(FOOTER, digest, len(index), arrays[0].itemsize, MAGIC))
     yield pa.record_batch(
         {
+            "shard": [shard],
             "file": [name],
             "first_doc_id": [int(index["doc_id"][0])],
             "last_doc_id": [int(index["doc_id"][-1])],

@@ -71,6 +71,23 @@ def test_odd_rows_are_stored_and_another_dictionary_is_noticed(spark, tmp_path):
         read_token_store(spark, path).collect()
 
 
+def test_a_hot_id_is_spread_over_shards_in_a_repeatable_order(spark, tmp_path):
+    rows = [*SHORT[:200], *[(7, [1, 2, 3])] * 400, *((7, [key]) for key in range(200))]
+    found = []
+    for name, given in (("forward", rows), ("backward", rows[::-1])):
+        path = str(tmp_path / name)
+        write_token_store(local_frame(spark, given, ARRAYS), path, shard_documents=80)
+        sizes = spark.read.parquet(f"{path}/manifest").select("n_documents").collect()
+        assert max(sizes)[0] <= 160
+        found.append(sorted(read_token_store(spark, path).collect()))
+
+    assert found[0] == found[1]
+    assert sorted((row.doc_id, row.ids) for row in found[0]) == sorted(rows)
+    ends = accumulate(row.n_tokens for row in found[0])
+    assert [row.start + row.n_tokens for row in found[0]] == list(ends)
+    assert read_token_store(spark, path, [7]).count() == 601
+
+
 def test_an_id_that_does_not_fit_is_an_error(spark, tmp_path):
     with pytest.raises(PythonException, match="not in range"):
         frame = local_frame(spark, [(1, None), (2, [70_000])], ARRAYS)
