@@ -4,18 +4,24 @@ import json
 import os
 from array import array
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from reelstats.llm.batches import cut_items, flat_items, once_per_worker
+from reelstats.llm.batches import cut_bytes, cut_items, flat_items, once_per_worker
 from reelstats.llm.words import WordMemo, encode_by_word
 
 # Turns a batch of UTF-8 texts into a list of ids for each.
 TextEncoder = Callable[[pa.Array], pa.Array]
 
+WORDS_PER_LINE = 64
+# How byte-level vocabularies spell a space.
+_SPACE = "Ġ"
+
 
 def text_encoder(
     spark: SparkSession, tokenizer_path: str, end_id: int | None = None
@@ -48,20 +54,43 @@ class _LibraryEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._word_ids = WordMemo(self._packed_ids) if _cuts_at_words(definition) else None
+        self._word_ids = None
+        vocabulary = self._tokenizer.get_vocab()
+        is_bpe = isinstance(self._tokenizer.model, BPE)
+        if is_bpe and _SPACE in vocabulary and _cuts_at_words(definition):
+            self._word_ids = WordMemo(self._packed_ids)
+            self._spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._spaced[list(vocabulary.values())] = [_SPACE in token for token in vocabulary]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._word_ids:
             return encode_by_word(texts, self._word_ids)
-        return pa.array(list(self._ids(texts.to_pylist())), pa.list_(pa.int32()))
+        strings = [text.decode(errors="replace") for text in texts.to_pylist()]
+        return pa.array(list(self._ids(strings)), pa.list_(pa.int32()))
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        return [array("i", ids).tobytes() for ids in self._ids(words)]
-
-    def _ids(self, texts: list[bytes], at_once: int = 512):
-        for start in range(0, len(texts), at_once):
-            strings = [text.decode(errors="replace") for text in texts[start : start + at_once]]
-            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+        """Each word's ids as 32-bit integers.
+
+        The library has a high cost per string. So words of a space and letters go to it joined into
+        lines, and are parted again at the tokens that hold their spaces.
+        """
+        strings = [word.decode(errors="replace") for word in words]
+        plain = [word for word in strings if word[0] == " " and word[1:].isalpha()]
+        starts = range(0, len(plain), WORDS_PER_LINE)
+        lines = ["".join(plain[start : start + WORDS_PER_LINE]) for start in starts]
+        ids = np.fromiter(chain.from_iterable(self._ids(lines)), np.int32)
+        parted = cut_bytes(ids, 4 * np.append(np.flatnonzero(self._spaced[ids]), len(ids)))
+        packed = dict(zip(plain, parted.to_numpy(zero_copy_only=False), strict=True))
+
+        others = [word for word in strings if word not in packed]
+        for word, own in zip(others, self._ids(others), strict=True):
+            packed[word] = array("i", own).tobytes()
+        return [packed[word] for word in strings]
+
+    def _ids(self, strings: list[str], at_once: int = 512):
+        for start in range(0, len(strings), at_once):
+            batch = strings[start : start + at_once]
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 yield encoding.ids
 
 
