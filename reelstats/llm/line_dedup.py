@@ -1,13 +1,16 @@
 """Deleting blocks of lines that a document shares with an earlier one, by pairwise alignment.
 
-Documents are paired through hashes of lines that are too long to recur by chance; a shorter line
-is hashed together with those after it. A rare hash pairs each holder with the first and with the
-previous one, which is likely its closest revision. A frequent hash pairs each holder with the first
-only. Either way the pairs grow with the lines, not with the square of a group of copies.
+Documents are paired through keys: hashes of lines that are too long to recur by chance. A shorter
+line is hashed together with its neighbours. Each holder of a key is paired with the first holder
+and with the previous one, which is likely its closest revision. Only if lines of that key remain is
+it paired with holders ever further back, until they are gone or no holder is left. That finds every
+line which aligning all pairs would, while a group of copies takes two pairs per document.
 
 Each pair is aligned by patience diff on line hashes. Texts move only once, to be rewritten.
 """
 
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from itertools import accumulate
 
@@ -19,60 +22,67 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelstats.llm.batches import map_batches
-from reelstats.llm.corpus import doc_id, one_row_per_id, unused_name, utf8_text
+from reelstats.llm.corpus import doc_id, join_by_size, one_row_per_id, unused_name, utf8_text
 from reelstats.llm.patience import common_blocks
 from reelstats.operators.joins import join_lookup
 from reelstats.scratch import scratch_table, staging_area
 
 MIN_BLOCK_BYTES = 50
-RARE_DOCUMENTS = 20
+# Each pass reaches this many times as far back among the holders of a key.
+WIDENING = 16
 
 _OUTLINE = "doc_id long, lines array<long>, sizes array<int>, keys array<long>"
+_HELD = "doc_id long, key long, place long"
 _BLOCK = "doc_id long, first_line int, n_lines int, source_id long, source_line int"
 
 
-def repeated_blocks(
-    documents: DataFrame,
-    min_block_bytes: int = MIN_BLOCK_BYTES,
-    rare_documents: int = RARE_DOCUMENTS,
-) -> DataFrame:
+def repeated_blocks(documents: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES) -> DataFrame:
     """The blocks that align with a document of a smaller id. Ids must not repeat.
 
     Returns ``doc_id``, ``first_line`` (from 0), ``n_lines``, and where the block was found:
     ``source_id`` and ``source_line``. Lines end at line feeds and are compared without the white
-    space around them. A block has at least ``min_block_bytes`` besides that. A hash is rare if at
-    most ``rare_documents`` documents hold it.
+    space around them. A block has at least ``min_block_bytes`` besides that. Blocks may overlap;
+    one that was found in several documents names the earliest of them.
     """
     if min_block_bytes < 1:
         raise ValueError("min_block_bytes must be positive")
     texts = documents.where(F.col("doc_id").isNotNull()).select(doc_id(), utf8_text())
     with staging_area(documents.sparkSession) as stage:
         outlines = stage(_map_rows(texts, lambda row: [_outline(row, min_block_bytes)], _OUTLINE))
-        keys = outlines.select("doc_id", F.explode("keys").alias("key"))
-        holders = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-        shared = stage(join_lookup(keys, holders.where("n > 1"), "key"))
+        holders = stage(_holders(outlines, stage))
 
-        sources = outlines.select("doc_id", "lines").toDF("source_id", "source")
-        pairs = _pairs(shared, rare_documents).join(outlines.drop("keys"), "doc_id")
-        pairs = join_lookup(pairs, sources, "source_id")
-        return scratch_table(_map_rows(pairs, lambda pair: _align(pair, min_block_bytes), _BLOCK))
+        def aligned(pairs: DataFrame) -> DataFrame:
+            return stage(_blocks(stage(pairs.distinct()), outlines, min_block_bytes))
+
+        held, reach = holders.where("place > 0"), 1
+        blocks = aligned(_pairs(held, holders, 1, reach).union(held.select("doc_id", "first")))
+        while True:
+            untried = held.where(F.col("place") > reach + 1)
+            held = stage(_still_held(untried, outlines, blocks, min_block_bytes))
+            if held.isEmpty():
+                break
+            blocks = blocks.union(aligned(_pairs(held, holders, reach + 1, reach * WIDENING)))
+            reach *= WIDENING
+
+        block = ["doc_id", "first_line", "n_lines"]
+        earliest = F.min(F.struct("source_id", "source_line")).alias("source")
+        return scratch_table(blocks.groupBy(block).agg(earliest).select(*block, "source.*"))
 
 
 def remove_repeated_lines(
     documents: DataFrame,
     min_block_bytes: int = MIN_BLOCK_BYTES,
-    rare_documents: int = RARE_DOCUMENTS,
     count_column: str | None = None,
 ) -> DataFrame:
     """The documents with all their columns, and ``text`` without its :func:`repeated_blocks`.
 
-    A line always stays in the first document that holds it. So do repeats within one document,
-    and blocks that moved so that they cross the alignment. A copy's text becomes empty; null texts
+    A line always stays in the first document that holds it. So do repeats within one document and
+    moved blocks, if they align with no earlier document. A copy's text becomes empty; null texts
     and rows with a null id stay as they are. Rows that share an id are one document, that with the
     greatest text. ``count_column`` names a column to add or replace with the lines deleted.
     """
     documents = one_row_per_id(documents)
-    blocks = repeated_blocks(documents, min_block_bytes, rare_documents)
+    blocks = repeated_blocks(documents, min_block_bytes)
     gone, lines = unused_name(documents, "gone"), unused_name(documents, "lines")
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     deletions = (
@@ -97,11 +107,65 @@ def remove_repeated_lines(
     )
 
 
-def _pairs(shared: DataFrame, rare_documents: int) -> DataFrame:
-    with_first = shared.select("doc_id", F.col("first").alias("source_id"))
-    previous = F.lag("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
-    with_previous = shared.where(F.col("n").between(3, rare_documents)).select("doc_id", previous)
-    return with_first.union(with_previous).where("source_id < doc_id").distinct()
+def _holders(outlines: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each holder of a shared key, with its ``place`` by id (from 0) and the ``first`` holder."""
+    keys = outlines.select("doc_id", F.explode("keys").alias("key"))
+    totals = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    shared = stage(join_lookup(keys, totals.where("n > 1").drop("n").hint("merge"), "key"))
+
+    # Holders are numbered within ranges of ids, so that no task gets all of a frequent key.
+    ranged = stage(shared.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy("key").orderBy("part")) - F.col("count")
+    offsets = ranged.groupBy("key", "part").count().withColumn("before", before)
+    within = F.row_number().over(Window.partitionBy("key", "part").orderBy("doc_id")) - 1
+    return ranged.join(offsets.hint("merge"), ["key", "part"]).select(
+        "doc_id", "key", (F.col("before") + within).alias("place"), "first"
+    )
+
+
+def _pairs(held: DataFrame, holders: DataFrame, nearest: int, farthest: int) -> DataFrame:
+    """Pair each row of ``held`` with the holders ``nearest`` to ``farthest`` places before it."""
+    places = F.sequence(F.greatest(F.col("place") - farthest, F.lit(0)), F.col("place") - nearest)
+    sources = holders.select("key", "place", F.col("doc_id").alias("source_id"))
+    return (
+        held.select("doc_id", "key", F.explode(places).alias("place"))
+        .join(sources.hint("merge"), ["key", "place"])
+        .select("doc_id", "source_id")
+    )
+
+
+def _blocks(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int) -> DataFrame:
+    sources = _outlines_of(pairs, "source_id", outlines).drop("sizes").toDF("source_id", "source")
+    pairs = join_lookup(pairs, _outlines_of(pairs, "doc_id", outlines), "doc_id")
+    pairs = join_lookup(pairs, sources, "source_id")
+    return _map_rows(pairs, lambda pair: _align(pair, min_block_bytes), _BLOCK)
+
+
+def _still_held(
+    held: DataFrame, outlines: DataFrame, blocks: DataFrame, min_block_bytes: int
+) -> DataFrame:
+    """The rows of ``held`` whose key has a line that is in none of the document's blocks."""
+
+    def remaining(document: dict) -> list[tuple]:
+        kept = bytearray(b"\1") * len(document["lines"])
+        for first, count in document["gone"] or []:
+            kept[first : first + count] = bytes(count)
+        spans = _key_spans(document["lines"], document["sizes"], min_block_bytes)
+        keys = {key for key, start, end in spans if 1 in kept[start:end]}
+        return [(document["doc_id"], key, place) for key, place in document["held"] if key in keys]
+
+    places = held.groupBy("doc_id").agg(F.collect_list(F.array("key", "place")).alias("held"))
+    gone = F.collect_set(F.array("first_line", "n_lines")).alias("gone")
+    documents = places.join(_outlines_of(held, "doc_id", outlines), "doc_id").join(
+        blocks.groupBy("doc_id").agg(gone).hint("merge"), "doc_id", "left"
+    )
+    return _map_rows(documents, remaining, _HELD)
+
+
+def _outlines_of(frame: DataFrame, column: str, outlines: DataFrame) -> DataFrame:
+    """Only the outlines that ``column`` names, so that a pass over few documents moves little."""
+    ids = frame.select(F.col(column).alias("doc_id"))
+    return join_by_size(outlines.drop("keys"), ids, "doc_id", "semi").hint("merge")
 
 
 def _map_rows(frame: DataFrame, convert: Callable[[dict], list[tuple]], schema: str) -> DataFrame:
@@ -115,17 +179,29 @@ def _map_rows(frame: DataFrame, convert: Callable[[dict], list[tuple]], schema:
 
 
 def _outline(document: dict, min_block_bytes: int) -> tuple:
-    """A document's line hashes and sizes, and a key for the shortest block from each line on."""
+    """A document's line hashes and sizes, and its distinct keys."""
     lines = [line.strip() for line in document["text"].split(b"\n")]
-    filled = [line for line in lines if line]
-    before = [0, *accumulate(map(len, filled))]
-    keys, end = set(), 0
-    for start in range(len(filled)):
-        while end < len(before) and before[end] - before[start] < min_block_bytes:
-            end += 1
-        if end < len(before):
-            keys.add(_hash(b"\n".join(filled[start:end])))
-    return document["doc_id"], list(map(_hash, lines)), list(map(len, lines)), list(keys)
+    hashes, sizes = list(map(_hash, lines)), list(map(len, lines))
+    keys = {key for key, _, _ in _key_spans(hashes, sizes, min_block_bytes)}
+    return document["doc_id"], hashes, sizes, list(keys)
+
+
+def _key_spans(lines: list[int], sizes: list[int], min_block_bytes: int) -> list[tuple]:
+    """Key, start and end of the shortest block from each line on, and up to each line.
+
+    These cover every longer block, so a line that can be aligned lies in a key of both documents.
+    The whole text is a key too, which leads a copy straight to its original.
+    """
+    before, spans = [0, *accumulate(sizes)], set()
+    for line, offset in enumerate(before):
+        if offset + min_block_bytes <= before[-1]:
+            spans.add((line, bisect_left(before, offset + min_block_bytes)))
+        if offset >= min_block_bytes:
+            spans.add((bisect_right(before, offset - min_block_bytes) - 1, line))
+    if spans:
+        spans.add((0, len(lines)))
+    hashes = array("q", lines)
+    return [(_hash(hashes[start:end].tobytes()), start, end) for start, end in spans]
 
 
 def _hash(data: bytes) -> int:

@@ -1,3 +1,6 @@
+import random
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -5,7 +8,7 @@ from reelstats.llm import queries
 from reelstats.llm.line_dedup import remove_repeated_lines, repeated_blocks
 from reelstats.llm.patience import common_blocks
 from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, corpus, prose, stored_texts
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 A, B, C, D, E = (prose(seed, 20) for seed in range(5))
 ITEMS = st.lists(st.integers(0, 12), max_size=30)
@@ -61,6 +64,50 @@ def test_a_large_group_gives_one_pair_per_document(spark):
     assert sorted(found) == [(key, 1, 2, 0, 1) for key in range(1, 500)]
 
 
+def cleaned(spark, texts):
+    found = remove_repeated_lines(corpus(spark, enumerate(texts))).select("doc_id", "text")
+    return [row.text for row in sorted(found.collect())]
+
+
+@pytest.mark.parametrize("copies", [19, 20, 1000])
+def test_copies_that_cross_the_first_holder_are_emptied(spark, copies):
+    long, short = prose(10, 70), prose(11, 60)
+    texts = [f"{long}\n{short}", *[f"{short}\n{long}"] * copies]
+    assert cleaned(spark, texts) == [texts[0], short, *[""] * (copies - 1)]
+
+
+def test_a_block_is_found_in_one_distant_holder_among_many(spark):
+    long, short = prose(10, 70), prose(11, 60)
+    texts = [f"own {key}\n{long}\n{short}" for key in range(400)]
+    expected = [texts[0], *(f"own {key}" for key in range(1, 400))]
+    for key in (1, 399):
+        texts[key] = f"{short}\nown {key}\n{long}"
+    expected[1] = f"{short}\nown 1"
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert cleaned(spark, texts) == expected
+
+
+def test_no_block_of_any_pair_is_missed(spark):
+    draw = random.Random(5)
+    pool = [A, B, C, D, E, "", "x", prose(20, 4), prose(21, 5)]
+    documents = [draw.choices(pool, k=draw.randint(1, 8)) for _ in range(150)]
+    expected = set()
+    for key, lines in enumerate(documents):
+        sizes = list(map(len, lines))
+        for earlier in documents[:key]:
+            for _, first, count in common_blocks(earlier, lines, sizes):
+                if sum(sizes[first : first + count]) >= 50:
+                    expected.update((key, line) for line in range(first, first + count))
+
+    found = set()
+    blocks = repeated_blocks(corpus(spark, enumerate(map("\n".join, documents))))
+    for key, first, count, source, source_line in blocks.collect():
+        aligned = common_blocks(documents[source], documents[key], list(map(len, documents[key])))
+        assert source < key and (source_line, first, count) in aligned
+        found.update((key, line) for line in range(first, first + count))
+    assert found >= expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(corpus(spark, [])).collect() == []
 
