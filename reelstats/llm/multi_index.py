@@ -144,8 +144,9 @@ def build_index(
 ) -> MultiIndex:
     """Index the rows of ``vec_id`` and ``embedding`` for searches of ``k`` neighbours.
 
-    The codebooks are fitted to at most ``sample_rows`` rows. ``PILOT_QUERIES`` rows are searched by
-    brute force, and the budget is the smallest that finds ``recall`` of their neighbours.
+    The codebooks are fitted to at most ``sample_rows`` rows. ``PILOT_QUERIES`` other rows, or half
+    of a table too small for that, are searched by brute force, and the budget is the smallest that
+    finds ``recall`` of their neighbours.
 
     A row takes no part if its id is null, or if its vector is null, zero, not of the most common
     length, or holds a null or non-finite number. Of rows that share an id, the greatest vector
@@ -158,13 +159,12 @@ def build_index(
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     rows = _usable(vectors, width).withColumn("copy", copy).where(F.col("copy") <= k + 1)
     rows = scratch_table(rows.drop("copy"))
-    sample = bounded_sample(rows, "vec_id", sample_rows, "codebook").toArrow().sort_by("vec_id")
-    sample = sample.take(np.random.default_rng(SEED).permutation(sample.num_rows))
+    pilot, sample = _pilot_and_sample(rows, sample_rows)
 
     centroids = min(math.isqrt(count // CELL_ROWS) + 1, MAX_CENTROIDS)
     quantizer = Quantizer(tuple(_kmeans(half, centroids) for half in _halves(_matrix(sample))))
     quantizer, entries = _lay_out(rows, quantizer, slab_rows)
-    budget = _calibrate(quantizer, entries, sample.slice(0, PILOT_QUERIES), k, recall)
+    budget = _calibrate(quantizer, entries, pilot, k, recall)
     return MultiIndex(quantizer, entries, k, budget, slab_rows)
 
 
@@ -199,6 +199,19 @@ def _usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _pilot_and_sample(rows: DataFrame, sample_rows: int) -> tuple[pa.Table, pa.Table]:
+    """The pilot queries, and a shuffled sample of the other rows for the codebooks.
+
+    A row that shaped the centroids meets its neighbours sooner than an ordinary query does, so as
+    a pilot it would make the budget too small.
+    """
+    pilots = min(PILOT_QUERIES, rows.count() // 2)
+    pilot = bounded_sample(rows, "vec_id", pilots, "pilot").toArrow().sort_by("vec_id")
+    others = rows.where(~F.col("vec_id").isin(pilot["vec_id"].to_pylist()))
+    sample = bounded_sample(others, "vec_id", sample_rows, "codebook").toArrow().sort_by("vec_id")
+    return pilot, sample.take(np.random.default_rng(SEED).permutation(sample.num_rows))
+
+
 def _lay_out(rows: DataFrame, quantizer: Quantizer, slab_rows: int) -> tuple[Quantizer, DataFrame]:
     """Give each row its cell and slab, and the quantizer the cells' bounds."""
     shared = _shared(rows, quantizer)
@@ -224,6 +237,8 @@ def _calibrate(
     quantizer: Quantizer, entries: DataFrame, pilot: pa.Table, k: int, recall: float
 ) -> int:
     """How many entries the pilot queries must see to find ``recall`` of their true neighbours."""
+    if not pilot.num_rows:
+        return k + 1
     ids, vectors = pilot["vec_id"].to_numpy(), _matrix(pilot)
 
     def brute_force(batch: pa.RecordBatch):

@@ -52,6 +52,16 @@ def test_clusters_and_a_crowded_cell_are_searched_within_a_budget(spark):
     assert recall_of(found, vectors, range(0, 3000, 20)) >= 0.9
 
 
+def test_the_budget_serves_rows_that_did_not_shape_the_codebooks(spark):
+    # With about one sampled row per centroid, those rows are far easier queries than the rest.
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(30_000, 32)).tolist()))
+    frame = corpus(spark, vectors.items(), VECTORS)
+    index = build_index(frame, sample_rows=32)
+    assert index.budget < len(vectors) / 2
+    found = index.search(frame.where("vec_id % 200 = 0")).collect()
+    assert recall_of(found, vectors, range(0, 30_000, 200)) >= 0.9
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = {1: [1.0, 0.0, 0.0], 2: [1e200, 0.0, 0.0], 3: [1e-200, 0.0, 0.0], 4: [-1.0, 2.0, 0.5]}
     unusable = [None, [], [0.0] * 3, [1.0, None, 1.0], [math.nan, 1.0, 1.0], [-math.inf] * 3, [1.0]]
