@@ -4,7 +4,7 @@ Documents are paired through keys: hashes of lines that are too long to recur by
 line is hashed together with its neighbours. Each holder of a key is paired with the first holder
 and with the previous one, which is likely its closest revision. Only if lines of that key remain is
 it paired with holders ever further back, until they are gone or no holder is left. That finds every
-line which aligning all pairs would, while a group of copies takes two pairs per document.
+line in a long block of any pair, while a group of copies takes two pairs per document.
 
 Each pair is aligned by patience diff on line hashes. Texts move only once, to be rewritten.
 """
@@ -41,8 +41,11 @@ def repeated_blocks(documents: DataFrame, min_block_bytes: int = MIN_BLOCK_BYTES
 
     Returns ``doc_id``, ``first_line`` (from 0), ``n_lines``, and where the block was found:
     ``source_id`` and ``source_line``. Lines end at line feeds and are compared without the white
-    space around them. A block has at least ``min_block_bytes`` besides that. Blocks may overlap;
-    one that was found in several documents names the earliest of them.
+    space around them. Blocks may overlap; one that was found in several documents names the
+    earliest of them.
+
+    Only a block of ``min_block_bytes`` besides that white space, or an equal whole text, makes two
+    documents a pair. In the pairs that are aligned, shorter blocks count too unless they are blank.
     """
     if min_block_bytes < 1:
         raise ValueError("min_block_bytes must be positive")
@@ -198,7 +201,7 @@ def _key_spans(lines: list[int], sizes: list[int], min_block_bytes: int) -> list
             spans.add((line, bisect_left(before, offset + min_block_bytes)))
         if offset >= min_block_bytes:
             spans.add((bisect_right(before, offset - min_block_bytes) - 1, line))
-    if spans:
+    if any(sizes):
         spans.add((0, len(lines)))
     hashes = array("q", lines)
     return [(_hash(hashes[start:end].tobytes()), start, end) for start, end in spans]
@@ -211,8 +214,12 @@ def _hash(data: bytes) -> int:
 def _align(pair: dict, min_block_bytes: int) -> list[tuple]:
     # Lines weigh by size, so that a short one shared by chance cannot displace a passage.
     sizes = pair["sizes"]
+    blocks = common_blocks(pair["source"], pair["lines"], sizes)
+    weights = [sum(sizes[first : first + count]) for _, first, count in blocks]
+    if max(weights, default=0) < min_block_bytes and sum(weights) < sum(sizes):
+        return []
     return [
         (pair["doc_id"], first, count, pair["source_id"], source_line)
-        for source_line, first, count in common_blocks(pair["source"], pair["lines"], sizes)
-        if sum(sizes[first : first + count]) >= min_block_bytes
+        for (source_line, first, count), weight in zip(blocks, weights, strict=True)
+        if weight
     ]

@@ -108,6 +108,16 @@ def test_no_block_of_any_pair_is_missed(spark):
     assert found >= expected
 
 
+def test_copies_of_a_short_text_are_emptied(spark):
+    texts = ["Not found", "Not found", "a\n\nb", "a\n\nb", "Not found\nhere", " \n", " \n"]
+    assert cleaned(spark, texts) == ["Not found", "", "a\n\nb", "", *texts[4:]]
+
+
+def test_short_blocks_go_only_beside_a_long_one(spark):
+    texts = [f"Home\none\n\ntwo\n{A}", f"Home\nthree\n\nfour\n{A}", f"Home\nfive\n{B}"]
+    assert cleaned(spark, texts) == [texts[0], "three\n\nfour", texts[2]]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(corpus(spark, [])).collect() == []
 
