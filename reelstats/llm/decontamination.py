@@ -7,7 +7,8 @@ them that a document's sketch holds estimates how much of the item is there.
 
 Items are partitioned by size, and a partition's upper bound sets its signature length: more hashes
 than a contained item may miss. So no contained item escapes, however long the document. The
-candidates are then verified on all shingles.
+candidates are then verified on all shingles. An item that is shorter than a shingle is matched
+against the documents' shingles of its own width.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,23 +37,25 @@ def find_contamination(
     """``doc_id``, ``item_id`` and ``containment`` wherever that is ``threshold`` or more.
 
     ``benchmark`` has an integer ``item_id`` and ``text``. Words are runs of letters and digits,
-    in lower case. A text with too few words for a shingle is one shingle, so such an item matches
-    only a document of just those words. Texts without words match nothing. Rows that share an id
+    in lower case. An item with too few words for a shingle is one shorter shingle, found in every
+    document that has those words in a row. Texts without words match nothing. Rows that share an id
     pool their shingles, and so do the rows whose id is null.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     documents = documents.select(_identity("doc_id"), "text")
     benchmark = benchmark.select(_identity("item_id"), "text").where(F.size(_words()) > 0)
+    item_widths = benchmark.select(F.least(F.size(_words()), F.lit(shingle_words))).distinct()
+    widths = sorted({shingle_words, *(row[0] for row in item_widths.collect())})
 
     with staging_area(documents.sparkSession) as stage:
         size = F.count("*").over(Window.partitionBy("item_id"))
-        items = stage(_shingles(benchmark, shingle_words).distinct().withColumn("size", size))
+        items = stage(_shingles(benchmark, [shingle_words]).distinct().withColumn("size", size))
         signatures = stage(_signatures(items, threshold))
-        candidates = stage(_candidates(_shingles(documents, shingle_words), signatures))
+        candidates = stage(_candidates(_shingles(documents, widths), signatures))
 
         suspects = join_by_size(documents, candidates.select("doc_id"), "doc_id", "semi")
-        found = _verify(candidates, items, _shingles(suspects, shingle_words))
+        found = _verify(candidates, items, _shingles(suspects, widths))
         return scratch_table(
             found.where(F.col("containment") >= threshold).select(
                 *(F.nullif(name, F.lit(_NO_ID)).alias(name) for name in ("doc_id", "item_id")),
@@ -80,11 +83,16 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """The first column of ``texts`` with the hash of each shingle, repeats included."""
+def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """The first column of ``texts`` with the hash of each shingle of each width, repeats included.
+
+    The hash skips nulls, so a shingle that runs past the end equals that of the words it has.
+    """
     identity = texts.columns[0]
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
-    shingle = F.xxhash64(*(F.get("words", F.col("start") + step) for step in range(width)))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - min(widths), F.lit(0)))
+    words = [F.get("words", F.col("start") + step) for step in range(max(widths))]
+    hashes = [F.xxhash64(*words[:width]) for width in widths]
+    shingle = F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]
     return (
         texts.select(identity, _words().alias("words"))
         .select(identity, "words", F.explode(starts).alias("start"))

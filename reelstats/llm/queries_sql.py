@@ -7,12 +7,14 @@ WITH texts AS (
     SELECT true, item_id, text FROM benchmark
 ), worded AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE is_item AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+        [array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]
     ) AS shingle
-    FROM worded
-    WHERE len(words) > 0
+    FROM worded JOIN widths ON width <= len(words)
+    WHERE NOT is_item OR width = least(len(words), 5)
 ), items AS (
     SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
 )

@@ -1,5 +1,6 @@
 import random
 
+import duckdb
 import pytest
 
 from reelstats.llm import corpus as shared_steps
@@ -45,14 +46,29 @@ def test_every_contained_item_is_found_at_any_size(spark, monkeypatch, broadcast
 def test_only_contaminated_rows_are_dropped(spark):
     item = prose(1, 20)
     items = [(1, item), (1, item), (None, prose(2, 9)), (3, None), (4, "?!"), (5, "plain text")]
-    clean = [*enumerate(ODD_TEXTS), (3, "x")]
+    *odd, holds_short_item = enumerate(ODD_TEXTS)
+    clean = [*odd, (3, "x"), (8, "<|endoftext|> is plain old text")]
     disguised = item.upper().replace(" ", ",\n")
     leaks = [(20, disguised), (20, disguised), (None, prose(2, 30)), (21, "Plain text.")]
+    leaks.append(holds_short_item)
     kept = decontaminate(corpus(spark, clean + leaks), corpus(spark, items, ITEMS))
     assert_same_rows(kept.select("doc_id", "text").collect(), clean)
     assert_extras_kept(kept)
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = ["one", "two three", "four five six", "Three, four five six", "two three four five six"]
+    texts = ["one two three four five six", "three two someone five six", "so two three", "one"]
+    documents, benchmark = corpus(spark, enumerate(texts)), corpus(spark, enumerate(items), ITEMS)
+    expected = [*((0, item, 1.0) for item in range(5)), (2, 1, 1.0), (3, 0, 1.0)]
+    assert_same_rows(find_contamination(documents, benchmark).collect(), expected)
+
+    with duckdb.connect() as connection:
+        connection.register("documents", documents.select("doc_id", "text").toArrow())
+        connection.register("benchmark", benchmark.select("item_id", "text").toArrow())
+        assert_same_rows(connection.sql(queries_sql.BENCHMARK_LEAKS).fetchall(), expected)
+
+
 def test_empty_tables_match_nothing(spark):
     rows = [(1, prose(1, 9))]
     assert decontaminate(corpus(spark, rows), corpus(spark, [], ITEMS)).count() == 1
