@@ -69,6 +69,16 @@ def test_every_film_is_a_row_and_tasks_grow_with_them(spark, count, tasks):
     assert len(sizes) == tasks and max(sizes) < 1200
 
 
+def test_many_films_are_ordered_by_their_bins_and_learned_as_well(films, monkeypatch):
+    training = jobs.split_examples(films, REVENUE).where(~F.col("held_out"))
+    expected = TrainingSet(training, REVENUE.target).cross_validate([SMALL])
+    monkeypatch.setattr(forests, "MIN_FILMS_TO_ORDER", 100)
+    prepared = TrainingSet(training, REVENUE.target)
+    bins = prepared.rows.select(forests.BIN_COLUMNS).collect()
+    assert len(bins) == training.count() and bins == sorted(bins)
+    assert prepared.cross_validate([SMALL]) == pytest.approx(expected, rel=0.1)
+
+
 @pytest.mark.parametrize(("model", "score"), [(REVENUE, "rmse"), (PROFIT, "accuracy")])
 def test_cross_validation_equals_scoring_each_fold_apart(films, model, score):
     training = jobs.split_examples(films, model).where(~F.col("held_out"))
