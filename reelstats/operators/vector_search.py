@@ -5,7 +5,8 @@ unit vectors. ``excluded`` lists pairs of ``query_id`` and ``film_id`` that must
 
 Pairs of query and film never become rows. Tasks multiply blocks of vectors and emit only each
 query's picks or totals. Film vectors that are measured to be few are broadcast. Otherwise they are
-cut by hash into blocks as large as a broadcast may be, and each query visits each block once.
+cut by hash into blocks as large as a broadcast may be, and the queries into lanes. Both are stored
+once, and each pair of a lane and a block is a task, whose size does not depend on the tables'.
 """
 
 import math
@@ -18,16 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.draws import draw_below
 from reelstats.operators import vector_tasks
 from reelstats.operators.joins import join_lookup
 from reelstats.operators.sampling import uniform_sample
-from reelstats.operators.vector_index import (
-    TILE_ROWS,
-    TiledFilms,
-    TileTask,
-    VectorIndex,
-    has_direction,
-)
+from reelstats.operators.vector_index import TILE_ROWS, TileTask, VectorIndex, has_direction
 from reelstats.scratch import checkpoint
 from reelstats.session import local_frame, task_count
 
@@ -64,9 +60,8 @@ class FilmSearch:
             vectors = tuple(vector_tasks.sorted_films(self._films.toArrow()))
             self._shared = films.sparkSession.sparkContext.broadcast(vectors)
         elif self.blocks:
-            placed = checkpoint(self._films.withColumn("cell", F.lit(0)))
-            block_rows = math.ceil(film_count / self.blocks)
-            self._tiles = TiledFilms(placed, np.array([film_count]), block_rows)
+            self._lane_rows = limits.tile_rows
+            self._blocks = _packed(self._films, "film_id", self.blocks, "films")
 
     def top_matches(
         self,
@@ -87,20 +82,34 @@ class FilmSearch:
         if not self.blocks:
             return local_frame(queries.sparkSession, [], schema)
         if self.blocks == 1:
-            return self._scan_broadcast(queries, excluded, task, schema)
-        routed = checkpoint(queries.withColumn("cells", F.lit([0])))
-        return self._tiles.scan(routed, excluded, task, schema)
+            return self._scan_broadcast(self._with_excluded(queries, excluded), task, schema)
+        return self._scan_blocks(checkpoint(queries), excluded, task, schema)
 
-    def _scan_broadcast(
+    def _with_excluded(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        if excluded is None:
+            return queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
+        # Keeping only the searched films bounds each list by one id per measured vector.
+        searched = join_lookup(excluded, self._films.select("film_id"), "film_id", "left_semi")
+        lists = searched.groupBy("query_id").agg(F.collect_set("film_id").alias("excluded"))
+        return queries.join(lists, "query_id", "left")
+
+    def _scan_blocks(
         self, queries: DataFrame, excluded: DataFrame | None, task: TileTask, schema: str
     ) -> DataFrame:
-        if excluded is None:
-            queries = queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
-        else:
-            # Keeping only the searched films bounds each list by the checked size.
-            searched = join_lookup(excluded, self._films.select("film_id"), "film_id", "left_semi")
-            lists = searched.groupBy("query_id").agg(F.collect_set("film_id").alias("excluded"))
-            queries = queries.join(lists, "query_id", "left")
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        lane_count = math.ceil(max(queries.count() / self._lane_rows, cores / self.blocks))
+        lanes = _packed(self._with_excluded(queries, excluded), "query_id", lane_count, "queries")
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for lane, block in zip(batch["queries"], batch["films"], strict=True):
+                    films = vector_tasks.sorted_films(vector_tasks.unpack(block))
+                    yield from task(vector_tasks.unpack(lane), films).to_batches()
+
+        # This join reads each stored row where it is needed, instead of shuffling copies of it.
+        return self._blocks.hint("shuffle_replicate_nl").crossJoin(lanes).mapInArrow(run, schema)
+
+    def _scan_broadcast(self, queries: DataFrame, task: TileTask, schema: str) -> DataFrame:
         shared = self._shared
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,6 +195,12 @@ def _with_floor(queries: DataFrame, floor: float) -> DataFrame:
     return queries.select("query_id", "features", F.lit(float(floor)).alias("floor"))
 
 
+def _packed(rows: DataFrame, key: str, parts: int, name: str) -> DataFrame:
+    """The rows dealt out by ``key``, each part stored as one value in a partition of its own."""
+    dealt = rows.repartitionById(parts, draw_below(parts, "shard", [key]))
+    return checkpoint(dealt.mapInArrow(partial(vector_tasks.pack, name=name), f"{name} binary"))
+
+
 def _measure(films: DataFrame) -> tuple[int, int]:
     """The number of films, and the bytes that their ids and vectors take in a task."""
     return films.agg(F.count("*"), F.zeroifnull(F.sum(8 * (F.size("features") + 1)))).first()

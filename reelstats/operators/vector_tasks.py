@@ -1,6 +1,7 @@
 """The matrix arithmetic that one task of a vector search does on its Arrow batches."""
 
 import sys
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,20 @@ def list_column(entries: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), entries)
 
 
+def pack(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """All the rows, if there are any, as a single binary value in the column ``name``."""
+    if batches := list(batches):
+        table, sink = pa.Table.from_batches(batches).combine_chunks(), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_table(table)
+        yield pa.record_batch({name: [sink.getvalue().to_pybytes()]})
+
+
+def unpack(packed: pa.BinaryScalar) -> pa.Table:
+    """The rows that :func:`pack` was given, without copying them."""
+    return pa.ipc.open_stream(packed.as_buffer()).read_all()
+
+
 class Films(NamedTuple):
     """Film vectors by ascending id."""
 
@@ -69,6 +84,26 @@ class _Queries:
         return scores
 
 
+class _RoughFilms:
+    """Blocks of film vectors in single precision, for quick passes that exact ones follow up.
+
+    Scaled to lengths of at most 1, no score overflows and all share one error bound.
+    """
+
+    def __init__(self, films: Films):
+        blocks = _blocks(films.vectors, BLOCK_FILMS)
+        squares = np.einsum("ij,ij->i", films.vectors, films.vectors)
+        self.longest = max(np.sqrt(squares.max()), 1e-100)
+        self.blocks = [(block / self.longest).astype(np.float32) for block in blocks]
+
+    def scaled(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The queries' directions, what their scores are divided by, and the error of those."""
+        lengths = np.linalg.norm(vectors, axis=1).clip(min=1e-100)
+        scale, rounding = lengths * self.longest, np.finfo(np.float32).eps
+        error = 2 * (vectors.shape[1] + 2) * rounding + 10.0**-RANKED_DECIMALS / scale
+        return (vectors / lengths[:, None]).astype(np.float32), scale, error
+
+
 def best_matches(queries: pa.Table, films: Films, count: int) -> pa.Table:
     """Each query's ``count`` best films among those that score above its floor."""
     chunks = queries.combine_chunks().to_batches(CHUNK_QUERIES)
@@ -157,20 +192,50 @@ def _totals_of_block(queries: _Queries) -> pa.Table:
 
 def films_ahead(queries: pa.Table, films: Films) -> pa.Table:
     """Per query, how many films above its floor rank ``ahead`` of its rival, by score then id."""
-    counts = []
+    rough, counts = _RoughFilms(films), []
     for block in queries.combine_chunks().to_batches(BLOCK_QUERIES):
-        asking, rows = _Queries(block, films), np.arange(block.num_rows)
-        rivals = block["rival_id"].to_numpy()[:, None]
+        asking, rivals = _Queries(block, films), block["rival_id"].to_numpy()[:, None]
         bars = block["rival_score"].to_numpy().round(RANKED_DECIMALS)[:, None]
-        counts.append(np.zeros_like(rows))
-        for first in range(0, len(films.ids), BLOCK_FILMS):
+        levels = np.maximum(bars[:, 0], asking.floors)
+        found, undecided = _count_clearly_above(asking, rough, levels)
+        for first, rows in undecided:
             scores, ids = asking.scores(rows, first), films.ids[first : first + BLOCK_FILMS]
             ranked = scores.round(RANKED_DECIMALS)
-            ahead = (ranked > bars) | (ranked == bars) & (ids < rivals)
-            counts[-1] += (ahead & (scores > asking.floors[:, None])).sum(axis=1)
+            ahead = (ranked > bars[rows]) | (ranked == bars[rows]) & (ids < rivals[rows])
+            found[rows] += (ahead & (scores > asking.floors[rows, None])).sum(axis=1)
+        counts.append(found)
     return pa.table({"query_id": queries["query_id"], "ahead": np.concatenate(counts)})
 
 
+def _count_clearly_above(
+    queries: _Queries, rough: _RoughFilms, levels: np.ndarray
+) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """Count the scores above each query's level in a quick pass in single precision.
+
+    A block of films is not counted for a query if one of its scores lies within the rounding error
+    of the level. Those cases are returned too, as the block's first film and the query rows.
+    """
+    directions, scale, error = rough.scaled(queries.vectors)
+    # With the level as one more entry, the product is a score's lead over it.
+    columns = np.vstack([directions.T, -levels / scale]).astype(np.float32)
+    margins = (error * np.maximum(np.abs(columns[-1]), 1) * 2).astype(np.float32)
+    counts, undecided = np.zeros(len(levels), dtype=np.int64), []
+    films = np.ones((BLOCK_FILMS, len(columns)), dtype=np.float32)
+    firsts = np.arange(len(rough.blocks) + 1) * BLOCK_FILMS
+    bounds = np.searchsorted(queries.excluded_films, firsts)
+    for block, first, start, stop in zip(rough.blocks, firsts, bounds, bounds[1:]):
+        films[: len(block), :-1] = block
+        leads = films[: len(block)] @ columns
+        excluded = queries.excluded_films[start:stop] - first, queries.excluded_rows[start:stop]
+        leads[excluded] = -np.inf
+        above = (leads > 0).view(np.uint8).sum(axis=0, dtype=np.uint16)
+        clear = np.abs(leads, out=leads).min(axis=0) > margins
+        counts += above * clear
+        if not clear.all():
+            undecided.append((first, np.flatnonzero(~clear)))
+    return counts, undecided
+
+
 def closest_centres(points: pa.Table, centres: Films) -> pa.Table:
     """Per point, the centre of least squared distance plus variance, which is its last entry.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import recommend, vector_search
+from reelstats.operators import recommend, vector_search, vector_tasks
 from reelstats.operators.requests import liked_films
 from reelstats.operators.vector_index import VectorIndex
 from reelstats.operators.vector_search import FilmSearch, SearchLimits
@@ -153,3 +153,35 @@ def test_likes_worked_out_by_hand(spark, odd_dir):
     assert films[2] == [3, 4, 5]
     assert films[3] == [5, 3, 4]
     assert not {4, 5, 6} & films.keys()
+
+
+def test_a_task_meets_one_block_of_films_with_a_bounded_lane_of_queries(spark):
+    problem = Problem(spark, query_count=600)
+    search = FilmSearch(problem.films, SearchLimits(broadcast_bytes=30_000, tile_rows=100))
+
+    def meet(queries, films):
+        return queries.select(["query_id"])
+
+    met = search.scan(problem.queries, None, meet, "query_id bigint")
+    sizes = [size for _, size in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 2 * 6 and sum(sizes) == 2 * 600 and max(sizes) < 140
+
+
+@both_ways
+@pytest.mark.parametrize("signed", [False, True])
+def test_the_films_ahead_of_a_rival_are_counted_exactly(spark, limits, signed):
+    problem = Problem(spark, signed)
+    rankings = {query: problem.ranked(query, 0.6) for query in range(len(problem.scores))}
+    places = {query: query * 7 % len(ranked) for query, ranked in rankings.items() if ranked}
+    rivals = local_frame(
+        spark,
+        [(query, 0.6, *rankings[query][place]) for query, place in places.items()],
+        "query_id bigint, floor double, rival_id bigint, rival_score double",
+    )
+    counts = FilmSearch(problem.films, limits).scan(
+        problem.queries.join(rivals, "query_id"),
+        problem.excluded,
+        vector_tasks.films_ahead,
+        "query_id bigint, ahead bigint",
+    )
+    assert dict(counts.groupBy("query_id").sum("ahead").collect()) == places
