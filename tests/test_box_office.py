@@ -242,3 +242,19 @@ def test_all_three_models_answer_the_same_after_reloading(spark, odd_dir):
     rows = operations.reload_saved_models(spark, odd_dir).toPandas()
     assert rows.model_id.value_counts().to_dict() == {"model_a": 6, "model_b": 7, "model_c": 7}
     assert (rows.fitted == rows.reloaded).all()
+
+
+def test_folds_are_fitted_to_all_their_films_in_fewer_tasks(films, monkeypatch):
+    fitted, fit = [], RandomForestRegressor.fit
+
+    def recording(estimator, rows):
+        fitted.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recording)
+    training = jobs.split_examples(films, REVENUE).where(~F.col("held_out"))
+    count = training.count()
+    prepared = TrainingSet(training, REVENUE.target, films_per_task=count // 6 + 1)
+    prepared.cross_validate([SMALL])
+    tasks, sizes = zip(*fitted)
+    assert prepared.tasks == 6 and tasks == (2, 2, 2) and sum(sizes) == 2 * count
