@@ -23,7 +23,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner"
 def join_narrow_lookup(
     facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner"
 ) -> DataFrame:
-    """:func:`join_lookup` for a lookup of a few values per key, without sorting the facts.
+    """:func:`join_lookup` for a lookup of one short row per key, without sorting the facts.
 
     A task hashes its share of the lookup and streams the facts past it, so its memory does not
     grow with a hot key. A lookup that Spark would broadcast is left to that.

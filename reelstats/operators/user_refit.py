@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from reelstats.operators.joins import join_lookup
+from reelstats.operators.joins import join_narrow_lookup
+from reelstats.operators.ratings import rating_tasks, spread_ratings
 from reelstats.operators.recommend import vector_width
 from reelstats.operators.vector_tasks import list_column, matrix
 from reelstats.session import task_count
@@ -37,12 +38,13 @@ def refit_users(
     """
     if regularization <= 0:
         raise ValueError("Without regularization, few ratings do not determine a vector")
-    tasks = task_count(ratings.sparkSession)
-    given = ratings.dropna(subset=["user_id", "rating"])
+    least_tasks = rating_tasks(ratings)
+    tasks = max(task_count(ratings.sparkSession), least_tasks)
+    given = spread_ratings(ratings.dropna(subset=["user_id", "rating"]), least_tasks)
     counted = given.groupBy("user_id", "film_id", "rating").count()
     solve = partial(_solve, width=vector_width(film_vectors), regularization=regularization)
     return (
-        join_lookup(counted, film_vectors.select("film_id", "features"), "film_id")
+        join_narrow_lookup(counted, film_vectors.select("film_id", "features"), "film_id")
         .repartitionByRange(tasks, "user_id", "film_id")
         .sortWithinPartitions("user_id")
         .mapInArrow(_partial_sums, "user_id bigint, sums array<double>")

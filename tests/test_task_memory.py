@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import factorization, ratings
+from reelstats.operators import factorization, ratings, user_refit
 from tests.support import assert_same_rows, configured, executed_plan
 
 
@@ -56,3 +56,13 @@ def test_copies_are_counted_in_tasks_that_grow_in_number(monkeypatch, raw_rating
     given = raw_ratings.withColumnRenamed("movie_id", "film_id")
     plan = in_small_tasks(monkeypatch, lambda: factorization.split_ratings(given))
     assert tasks_by_pair(plan) >= 12
+
+
+def test_users_are_refitted_in_tasks_that_grow_in_number(monkeypatch, spark, raw_ratings):
+    given = raw_ratings.withColumnRenamed("movie_id", "film_id")
+    films = spark.range(40).selectExpr("id AS film_id", "array(id / 9, 1D) AS features")
+    plan = in_small_tasks(
+        monkeypatch, lambda: user_refit.refit_users(given, films).drop("features")
+    )
+    assert tasks_by_pair(plan) >= 12 and "SortMergeJoin" not in plan
+    assert int(re.search(r"rangepartitioning\(.*, (\d+)\)", plan)[1]) >= 12
