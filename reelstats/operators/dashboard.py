@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelstats.functions import display
 from reelstats.functions.draws import SEED
-from reelstats.operators.joins import join_lookup
+from reelstats.operators.joins import join_lookup, join_narrow_lookup
+from reelstats.operators.ratings import rating_tasks, spread_ratings
 from reelstats.operators.sampling import uniform_sample
 
 TOP_GENRES = 10
@@ -96,8 +97,9 @@ def segment_rating_summary(
     segments = join_lookup(mapping, catalog, "film_id", "left").select(
         "movie_id", "film_id", display.segment_label(F.col("cluster_name")).alias("segment")
     )
+    mapped = join_narrow_lookup(raw_ratings, segments, "movie_id").drop("movie_id")
     return (
-        join_lookup(raw_ratings, segments, "movie_id")
+        spread_ratings(mapped, rating_tasks(raw_ratings))
         .groupBy("segment")
         .agg(
             F.count("*").alias("ratings"),

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import factorization, ratings, user_refit
+from reelstats.operators import dashboard, factorization, ratings, user_refit
 from tests.support import assert_same_rows, configured, executed_plan
 
 
@@ -66,3 +66,11 @@ def test_users_are_refitted_in_tasks_that_grow_in_number(monkeypatch, spark, raw
     )
     assert tasks_by_pair(plan) >= 12 and "SortMergeJoin" not in plan
     assert int(re.search(r"rangepartitioning\(.*, (\d+)\)", plan)[1]) >= 12
+
+
+def test_segments_are_summed_up_in_tasks_that_grow_in_number(monkeypatch, raw_ratings, mapping):
+    catalog = mapping.selectExpr("film_id", "string(film_id % 3) AS cluster_name")
+    plan = in_small_tasks(
+        monkeypatch, lambda: dashboard.segment_rating_summary(raw_ratings, mapping, catalog)
+    )
+    assert tasks_by_pair(plan) >= 12 and "Sort [movie_id" not in plan
