@@ -61,7 +61,9 @@ class FilmSearch:
             self._shared = films.sparkSession.sparkContext.broadcast(vectors)
         elif self.blocks:
             self._lane_rows = limits.tile_rows
-            self._blocks = _packed(self._films, "film_id", self.blocks, "films")
+            # Sorted and in double precision, a block can be searched without being copied.
+            doubles = self._films.withColumn("features", F.col("features").cast("array<double>"))
+            self._blocks = _packed(doubles, "film_id", self.blocks, "films")
 
     def top_matches(
         self,
@@ -103,7 +105,7 @@ class FilmSearch:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for lane, block in zip(batch["queries"], batch["films"], strict=True):
-                    films = vector_tasks.sorted_films(vector_tasks.unpack(block))
+                    films = vector_tasks.as_films(vector_tasks.unpack(block))
                     yield from task(vector_tasks.unpack(lane), films).to_batches()
 
         # This join reads each stored row where it is needed, instead of shuffling copies of it.
@@ -196,8 +198,8 @@ def _with_floor(queries: DataFrame, floor: float) -> DataFrame:
 
 
 def _packed(rows: DataFrame, key: str, parts: int, name: str) -> DataFrame:
-    """The rows dealt out by ``key``, each part stored as one value in a partition of its own."""
-    dealt = rows.repartitionById(parts, draw_below(parts, "shard", [key]))
+    """The rows dealt out and sorted by ``key``, each part stored as a partition's only value."""
+    dealt = rows.repartitionById(parts, draw_below(parts, "shard", [key])).sortWithinPartitions(key)
     return checkpoint(dealt.mapInArrow(partial(vector_tasks.pack, name=name), f"{name} binary"))
 
 

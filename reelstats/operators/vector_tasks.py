@@ -20,7 +20,9 @@ BLOCK_QUERIES = 512
 BLOCK_FILMS = 256
 
 # A search remembers one number per query and block of films, for this many queries at a time.
+# Among many films it takes fewer, so as to remember no more numbers than the second bound.
 CHUNK_QUERIES = 4096
+CHUNK_PEAKS = 2**22
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,7 +59,11 @@ class Films(NamedTuple):
 
 def sorted_films(table: pa.Table) -> Films:
     """The ``film_id`` and ``features`` of an Arrow table."""
-    table = table.sort_by("film_id")
+    return as_films(table.sort_by("film_id"))
+
+
+def as_films(table: pa.Table) -> Films:
+    """Like :func:`sorted_films`, for a table that is in the order of its ids already."""
     return Films(table["film_id"].to_numpy(), matrix(table["features"]))
 
 
@@ -106,14 +112,16 @@ class _RoughFilms:
 
 def best_matches(queries: pa.Table, films: Films, count: int) -> pa.Table:
     """Each query's ``count`` best films among those that score above its floor."""
-    chunks = queries.combine_chunks().to_batches(CHUNK_QUERIES)
-    return pa.concat_tables([_best_of_chunk(_Queries(chunk, films), count) for chunk in chunks])
+    rough = _RoughFilms(films)
+    chunk_rows = min(CHUNK_QUERIES, max(CHUNK_PEAKS // len(rough.blocks), 1))
+    chunks = (_Queries(chunk, films) for chunk in queries.combine_chunks().to_batches(chunk_rows))
+    return pa.concat_tables([_best_of_chunk(chunk, rough, count) for chunk in chunks])
 
 
-def _best_of_chunk(queries: _Queries, count: int) -> pa.Table:
+def _best_of_chunk(queries: _Queries, rough: _RoughFilms, count: int) -> pa.Table:
     best_scores = np.full((len(queries.ids), count), -np.inf)
     best_films = np.zeros((len(queries.ids), count), dtype=np.int64)
-    for block, contenders in enumerate(_contenders(queries, count)):
+    for block, contenders in enumerate(_contenders(queries, rough, count)):
         if not contenders.any():
             continue
         rows, first = np.flatnonzero(contenders), block * BLOCK_FILMS
@@ -144,7 +152,7 @@ def _best_of_chunk(queries: _Queries, count: int) -> pa.Table:
     )
 
 
-def _contenders(queries: _Queries, count: int) -> np.ndarray:
+def _contenders(queries: _Queries, rough: _RoughFilms, count: int) -> np.ndarray:
     """Per block of films, the queries that may have a pick in it.
 
     A quick pass in single precision finds each block's peak score. A query's picks reach at least
@@ -153,21 +161,23 @@ def _contenders(queries: _Queries, count: int) -> np.ndarray:
     """
     as_bytes = queries.vectors.view(f"V{queries.vectors[0].nbytes}").ravel()
     _, originals, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
-    distinct = queries.vectors[originals]
-    # Scaled to lengths of at most 1, no score overflows and all share one error bound.
-    lengths = np.linalg.norm(distinct, axis=1).clip(min=1e-100)
-    longest_film = max(np.linalg.norm(queries.films.vectors, axis=1).max(), 1e-100)
-    films = _blocks((queries.films.vectors / longest_film).astype(np.float32), BLOCK_FILMS)
-    directions = _blocks((distinct / lengths[:, None]).astype(np.float32))
-    peaks = np.hstack([[(block @ some.T).max(axis=0) for block in films] for some in directions])
-    peaks, scale = peaks[:, copy_of], lengths[copy_of] * longest_film
+    directions, scale, error = rough.scaled(queries.vectors)
+    distinct_peaks = np.empty((len(originals), len(rough.blocks)), dtype=np.float32)
+    for some, peaks in zip(_blocks(directions[originals]), _blocks(distinct_peaks), strict=True):
+        peaks.T[:] = [(block @ some.T).max(axis=0) for block in rough.blocks]
 
     # A peak may belong to an excluded film, so such a block proves nothing about the others.
-    proven = np.pad(peaks.T, [(0, 0), (0, count)], constant_values=-np.inf)
-    proven[queries.excluded_rows, queries.excluded_films // BLOCK_FILMS] = -np.inf
-    bar = np.maximum(np.partition(proven, -count, axis=1)[:, -count], queries.floors / scale)
-    error = 2 * (distinct.shape[1] + 2) * np.finfo(np.float32).eps + 10.0**-RANKED_DECIMALS / scale
-    return peaks >= bar - error
+    doubtful = np.zeros((len(copy_of), len(rough.blocks)), dtype=bool)
+    doubtful[queries.excluded_rows, queries.excluded_films // BLOCK_FILMS] = True
+    contenders = np.empty(doubtful.T.shape, dtype=bool)
+    for rows in _blocks(np.arange(len(copy_of))):
+        peaks = distinct_peaks[copy_of[rows]]
+        proven = np.where(doubtful[rows], -np.inf, peaks)
+        proven = np.pad(proven, [(0, 0), (0, count)], constant_values=-np.inf)
+        proven.partition(-count, axis=1)
+        bar = np.maximum(proven[:, -count], queries.floors[rows] / scale[rows])
+        contenders[:, rows] = peaks.T >= bar - error[rows]
+    return contenders
 
 
 def match_totals(queries: pa.Table, films: Films) -> pa.Table:

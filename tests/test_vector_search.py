@@ -1,8 +1,10 @@
 """Both ways of searching against a brute-force ranking, on vectors with copies and zeros."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,3 +187,21 @@ def test_the_films_ahead_of_a_rival_are_counted_exactly(spark, limits, signed):
         "query_id bigint, ahead bigint",
     )
     assert dict(counts.groupBy("query_id").sum("ahead").collect()) == places
+
+
+def test_searching_a_full_block_takes_little_more_memory_than_its_vectors():
+    random, count = np.random.default_rng(2), 4096
+    films = vector_tasks.Films(np.arange(300_000), random.random((300_000, 20)))
+    queries = {
+        "query_id": np.arange(count),
+        "features": random.random((count, 20)).tolist(),
+        "floor": np.zeros(count),
+        "excluded": pa.nulls(count, pa.list_(pa.int64())),
+    }
+    tracemalloc.start()
+    try:
+        picks = vector_tasks.best_matches(pa.table(queries), films, 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert picks.num_rows == 5 * count and peak < 1.5 * films.vectors.nbytes
