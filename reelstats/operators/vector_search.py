@@ -5,8 +5,8 @@ unit vectors. ``excluded`` lists pairs of ``query_id`` and ``film_id`` that must
 
 Pairs of query and film never become rows. Tasks multiply blocks of vectors and emit only each
 query's picks or totals. Film vectors that are measured to be few are broadcast. Otherwise they are
-cut by hash into blocks as large as a broadcast may be, and the queries into lanes. Both are stored
-once, and each pair of a lane and a block is a task, whose size does not depend on the tables'.
+cut by hash into blocks, and the queries into lanes. Both are stored once, and each pair of a lane
+and a block is a task, so larger tables make more tasks but not larger ones.
 """
 
 import math
@@ -44,6 +44,7 @@ class SearchLimits:
     broadcast_bytes: int = 64 * 2**20
     films_per_cell: int = 4096
     tile_rows: int = TILE_ROWS
+    block_bytes: int = 24 * 2**20
 
 
 DEFAULT_LIMITS = SearchLimits()
@@ -55,7 +56,11 @@ class FilmSearch:
     def __init__(self, films: DataFrame, limits: SearchLimits = DEFAULT_LIMITS):
         self._films = films.select("film_id", "features")
         film_count, size = _measure(films)
-        self.blocks = min(math.ceil(size / limits.broadcast_bytes), film_count)
+        block_bytes = limits.broadcast_bytes
+        if size > block_bytes:
+            # A block is copied several times while it is packed, so it is smaller than a broadcast.
+            block_bytes = min(block_bytes, limits.block_bytes)
+        self.blocks = min(math.ceil(size / block_bytes), film_count)
         if self.blocks == 1:
             vectors = tuple(vector_tasks.sorted_films(self._films.toArrow()))
             self._shared = films.sparkSession.sparkContext.broadcast(vectors)

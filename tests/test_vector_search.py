@@ -205,3 +205,9 @@ def test_searching_a_full_block_takes_little_more_memory_than_its_vectors():
     finally:
         tracemalloc.stop()
     assert picks.num_rows == 5 * count and peak < 1.5 * films.vectors.nbytes
+
+
+def test_films_that_exceed_a_broadcast_are_cut_into_smaller_blocks(spark):
+    films = Problem(spark).films
+    assert FilmSearch(films, SearchLimits(60_000, block_bytes=10_000)).blocks == 1
+    assert FilmSearch(films, SearchLimits(59_000, block_bytes=10_000)).blocks == 6
