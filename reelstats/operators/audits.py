@@ -13,7 +13,8 @@ from reelstats.operators.films import (
     impute_amounts,
     positive_mean,
 )
-from reelstats.operators.ratings import film_mapping
+from reelstats.operators.joins import join_narrow_lookup
+from reelstats.operators.ratings import film_mapping, rating_tasks, spread_ratings
 
 # Stored and fresh amounts count as equal up to this many dollars apart.
 AMOUNT_TOLERANCE = 0.01
@@ -95,12 +96,12 @@ def unmapped_ratings(raw_ratings: DataFrame, raw_links: DataFrame, films: DataFr
     links = raw_links.groupBy("movie_id").agg(
         F.max_by("film_id", named_line).alias("film_id"), F.count("*").alias("lines")
     )
-    # Counting comes before the join, which then sees each movie once however often it is rated.
+    rated = raw_ratings.where(F.col("movie_id").isNotNull())
+    unmapped = join_narrow_lookup(rated, film_mapping(raw_links, films), "movie_id", "left_anti")
     lost = (
-        raw_ratings.where(F.col("movie_id").isNotNull())
+        spread_ratings(unmapped, rating_tasks(raw_ratings), "movie_id")
         .groupBy("movie_id")
         .agg(F.count("*").alias("ratings"), F.count_distinct("user_id").alias("users"))
-        .join(film_mapping(raw_links, films), "movie_id", "left_anti")
     )
     reason = (
         F.when(F.col("lines").isNull(), "no_link")

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import dashboard, factorization, ratings, user_refit
+from reelstats.operators import audits, dashboard, factorization, ratings, user_refit
 from tests.support import assert_same_rows, configured, executed_plan
 
 
@@ -74,3 +74,9 @@ def test_segments_are_summed_up_in_tasks_that_grow_in_number(monkeypatch, raw_ra
         monkeypatch, lambda: dashboard.segment_rating_summary(raw_ratings, mapping, catalog)
     )
     assert tasks_by_pair(plan) >= 12 and "Sort [movie_id" not in plan
+
+
+def test_the_raters_of_a_hot_unmapped_movie_are_counted_in_parts(monkeypatch, raw_ratings, mapping):
+    links = mapping.where("movie_id != 7").withColumn("line_no", F.col("movie_id"))
+    plan = in_small_tasks(monkeypatch, lambda: audits.unmapped_ratings(raw_ratings, links, links))
+    assert tasks_by_pair(plan) >= 12 and not re.search("SortMergeJoin.*LeftAnti", plan)
