@@ -13,7 +13,7 @@ from reelstats.functions import display
 from reelstats.functions.vectors import dot, mean_vector, unit_vector
 from reelstats.operators.catalog import translate_genres
 from reelstats.operators.evaluation import rmse
-from reelstats.operators.joins import join_lookup
+from reelstats.operators.joins import join_lookup, join_narrow_lookup
 from reelstats.operators.requests import liked_films
 from reelstats.operators.vector_search import FilmSearch, match_statistics, top_matches
 from reelstats.scratch import checkpoint
@@ -51,7 +51,9 @@ def predict_ratings(
     how = "left" if keep_unknown else "inner"
     users = user_vectors.select("user_id", F.col("features").alias("taste"))
     films = film_vectors.select("film_id", F.col("features").alias("traits"))
-    joined = join_lookup(join_lookup(pairs, users, "user_id", how), films, "film_id", how)
+    # Sorted by user, the copies of a vector compress well. Sorting them again would spill them.
+    with_tastes = join_lookup(pairs, users, "user_id", how)
+    joined = join_narrow_lookup(with_tastes, films, "film_id", how)
     prediction = dot("taste", "traits", width or vector_width(film_vectors))
     return joined.select(*pairs.columns, prediction.alias("prediction"))
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import audits, dashboard, factorization, ratings, user_refit
+from reelstats.operators import audits, dashboard, factorization, ratings, recommend, user_refit
 from tests.support import assert_same_rows, configured, executed_plan
 
 
@@ -80,3 +80,18 @@ def test_the_raters_of_a_hot_unmapped_movie_are_counted_in_parts(monkeypatch, ra
     links = mapping.where("movie_id != 7").withColumn("line_no", F.col("movie_id"))
     plan = in_small_tasks(monkeypatch, lambda: audits.unmapped_ratings(raw_ratings, links, links))
     assert tasks_by_pair(plan) >= 12 and not re.search("SortMergeJoin.*LeftAnti", plan)
+
+
+@pytest.mark.parametrize("keep_unknown", [False, True])
+def test_ratings_that_carry_a_vector_are_not_sorted(spark, raw_ratings, keep_unknown):
+    given = raw_ratings.withColumnRenamed("movie_id", "film_id")
+    users = spark.range(900).selectExpr("id AS user_id", "array(1D, id) AS features")
+    films = spark.range(40).selectExpr("id AS film_id", "array(id, 2D) AS features")
+    predicted = recommend.predict_ratings(given, users, films, keep_unknown)
+    expected = given.selectExpr(
+        "*", "IF(user_id < 900 AND film_id < 40, film_id + 2D * user_id, NULL) AS prediction"
+    )
+    assert_same_rows(
+        predicted.collect(), (expected if keep_unknown else expected.dropna()).collect()
+    )
+    assert "Sort [film_id" not in executed_plan(predicted)
