@@ -258,3 +258,11 @@ def test_folds_are_fitted_to_all_their_films_in_fewer_tasks(films, monkeypatch):
     prepared.cross_validate([SMALL])
     tasks, sizes = zip(*fitted)
     assert prepared.tasks == 6 and tasks == (2, 2, 2) and sum(sizes) == 2 * count
+
+
+@pytest.mark.parametrize(("count", "tasks"), [(1200, 12), (4800, 12), (9600, 24)])
+def test_tasks_grow_fourfold_before_more_of_them_repeat_the_work_per_node(spark, count, tasks):
+    figures = [f"id % {n} * 1D AS {name}" for n, name in zip((2, 3, 5), FOREST_FEATURES)]
+    examples = spark.range(count).selectExpr("id AS film_id", *figures, "id % 2 AS profitable")
+    rows = TrainingSet(examples, PROFIT.target, films_per_task=100).rows
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (tasks, count)
