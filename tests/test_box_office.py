@@ -2,6 +2,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
@@ -266,3 +267,19 @@ def test_tasks_grow_fourfold_before_more_of_them_repeat_the_work_per_node(spark,
     examples = spark.range(count).selectExpr("id AS film_id", *figures, "id % 2 AS profitable")
     rows = TrainingSet(examples, PROFIT.target, films_per_task=100).rows
     assert (rows.rdd.getNumPartitions(), rows.count()) == (tasks, count)
+
+
+def test_validation_walks_the_trees_once_per_combination_of_bins(spark, monkeypatch):
+    walked, transform = [], RandomForestClassificationModel.transform
+
+    def recording(trees, rows):
+        walked.append(rows.count())
+        return transform(trees, rows)
+
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", recording)
+    figures = [f"id % {n} * 1D AS {name}" for n, name in zip((2, 5, 7), FOREST_FEATURES)]
+    examples = spark.range(6300).selectExpr(
+        "id AS film_id", *figures, "int(id % 2 = 1 AND id >= 630) AS profitable", "id % 3 AS fold"
+    )
+    scores = TrainingSet(examples, PROFIT.target).cross_validate([SMALL])
+    assert walked == [2 * 5 * 7] * 3 and scores[SMALL] == pytest.approx(0.95)
