@@ -40,9 +40,14 @@ def pack(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatc
     """All the rows, if there are any, as a single binary value in the column ``name``."""
     if batches := list(batches):
         table, sink = pa.Table.from_batches(batches).combine_chunks(), pa.BufferOutputStream()
+        # Each form of the rows is dropped once the next exists, so that there are at most two.
+        del batches
         with pa.ipc.new_stream(sink, table.schema) as writer:
             writer.write_table(table)
-        yield pa.record_batch({name: [sink.getvalue().to_pybytes()]})
+        del table
+        packed = sink.getvalue()
+        bounds = pa.py_buffer(np.array([0, packed.size], dtype=np.int32))
+        yield pa.record_batch({name: pa.Array.from_buffers(pa.binary(), 1, [None, bounds, packed])})
 
 
 def unpack(packed: pa.BinaryScalar) -> pa.Table:

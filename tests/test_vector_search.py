@@ -211,3 +211,12 @@ def test_films_that_exceed_a_broadcast_are_cut_into_smaller_blocks(spark):
     films = Problem(spark).films
     assert FilmSearch(films, SearchLimits(60_000, block_bytes=10_000)).blocks == 1
     assert FilmSearch(films, SearchLimits(59_000, block_bytes=10_000)).blocks == 6
+
+
+def test_a_packed_block_is_handed_on_without_its_copies():
+    table = pa.table({"film_id": np.arange(1_000_000)})
+    batches = (batch.take(np.arange(len(batch))) for batch in table.to_batches(10_000))
+    packing, before = vector_tasks.pack(batches, "films"), pa.total_allocated_bytes()
+    packed = next(packing)
+    assert pa.total_allocated_bytes() - before < 1.5 * table.nbytes
+    assert vector_tasks.unpack(packed["films"][0]).equals(table)
