@@ -19,6 +19,10 @@ RANKED_DECIMALS = 9
 BLOCK_QUERIES = 512
 BLOCK_FILMS = 256
 
+# Totals pass over a block of scores several times, so theirs is smaller. Its counts fit a byte.
+TOTALS_QUERIES = 256
+TOTALS_FILMS = 128
+
 # A search remembers one number per query and block of films, for this many queries at a time.
 # Among many films it takes fewer, so as to remember no more numbers than the second bound.
 CHUNK_QUERIES = 4096
@@ -187,20 +191,36 @@ def _contenders(queries: _Queries, rough: _RoughFilms, count: int) -> np.ndarray
 
 def match_totals(queries: pa.Table, films: Films) -> pa.Table:
     """Per query, the number, the highest and the sum of the scores above its floor."""
-    blocks = queries.combine_chunks().to_batches(BLOCK_QUERIES)
-    return pa.concat_tables([_totals_of_block(_Queries(block, films)) for block in blocks])
-
-
-def _totals_of_block(queries: _Queries) -> pa.Table:
-    rows = np.arange(len(queries.ids))
-    matches, total, best = np.zeros_like(rows), np.zeros(len(rows)), np.full(len(rows), -np.inf)
-    for first in range(0, len(queries.films.ids), BLOCK_FILMS):
-        scores = queries.scores(rows, first)
-        best = np.maximum(best, scores.max(axis=1))
-        passed = scores > queries.floors[:, None]
-        matches += passed.sum(axis=1, dtype=np.int16)
-        # Excluded films get a finite score here, since -inf times zero is no number.
-        total += np.einsum("ij,ij->i", scores.clip(-1e300, 1e300, out=scores), passed)
+    longest = np.sqrt(np.einsum("ij,ij->i", films.vectors, films.vectors).max())
+    blocks = queries.combine_chunks().to_batches(TOTALS_QUERIES)
+    return pa.concat_tables([_totals_of_block(_Queries(block, films), longest) for block in blocks])
+
+
+def _totals_of_block(queries: _Queries, longest_film: float) -> pa.Table:
+    """Sum by how much the scores lead their floor, which unlike the scores needs no mask."""
+    # A floor far below any possible score would drown the scores in that sum.
+    reach = 2 * longest_film * np.linalg.norm(queries.vectors, axis=1) + 2.0**-500
+    floors, columns = np.fmax(queries.floors, -reach), queries.vectors.T.copy()
+    # NumPy is fastest on operands of equal shape.
+    levels = np.tile(floors, (TOTALS_FILMS, 1))
+    scores, zeros, ones = np.empty_like(levels), np.zeros_like(levels), np.ones(TOTALS_FILMS)
+    matches, total = np.zeros(len(floors), dtype=np.int64), np.zeros(len(floors))
+    best = np.full(len(floors), -np.inf)
+    firsts = range(0, len(queries.films.ids) + TOTALS_FILMS, TOTALS_FILMS)
+    bounds = np.searchsorted(queries.excluded_films, firsts).tolist()
+    for first, start, stop in zip(firsts, bounds, bounds[1:]):
+        block = queries.films.vectors[first : first + TOTALS_FILMS]
+        if (size := len(block)) < TOTALS_FILMS:
+            scores, levels, zeros, ones = scores[:size], levels[:size], zeros[:size], ones[:size]
+        np.matmul(block, columns, out=scores)
+        if start < stop:
+            excluded = queries.excluded_films[start:stop] - first, queries.excluded_rows[start:stop]
+            scores[excluded] = -np.inf
+        np.maximum(best, scores.max(axis=0), out=best)
+        leads = np.subtract(scores, levels, out=scores)
+        matches += (leads > 0).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        total += ones @ np.maximum(leads, zeros, out=leads)
+    total += np.where(matches > 0, floors, 0) * matches
     best = pa.array(best, mask=matches == 0)
     return pa.table({"query_id": queries.ids, "matches": matches, "best": best, "total": total})
 

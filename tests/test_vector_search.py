@@ -220,3 +220,31 @@ def test_a_packed_block_is_handed_on_without_its_copies():
     packed = next(packing)
     assert pa.total_allocated_bytes() - before < 1.5 * table.nbytes
     assert vector_tasks.unpack(packed["films"][0]).equals(table)
+
+
+def plain_queries(vectors, floor):
+    columns = {
+        "query_id": np.arange(len(vectors)),
+        "features": vectors.tolist(),
+        "floor": np.full(len(vectors), floor),
+        "excluded": pa.nulls(len(vectors), pa.list_(pa.int64())),
+    }
+    return pa.table(columns)
+
+
+@pytest.mark.parametrize("floor", [-math.inf, -1e300, -2.0, 0.0, 12.0, math.inf])
+def test_totals_are_exact_at_any_floor_and_stay_within_the_processors_cache(floor):
+    random = np.random.default_rng(4)
+    vectors = np.vstack([np.zeros(20), random.normal(size=(600, 20))])
+    films = vector_tasks.Films(np.arange(1000), random.normal(size=(1000, 20)))
+    queries = plain_queries(vectors, floor)
+    tracemalloc.start()
+    try:
+        totals = vector_tasks.match_totals(queries, films)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    scores = vectors @ films.vectors.T
+    assert totals["matches"].to_pylist() == (scores > floor).sum(axis=1).tolist()
+    assert np.allclose(totals["total"], scores.sum(axis=1, where=scores > floor), 0, 1e-9)
+    assert peak < 1.25 * 2**20
