@@ -19,6 +19,9 @@ RANKED_DECIMALS = 9
 BLOCK_QUERIES = 512
 BLOCK_FILMS = 256
 
+# With so few queries, the product with a block is small enough for BLAS not to copy its operands.
+PEAK_QUERIES = 192
+
 # Totals pass over a block of scores several times, so theirs is smaller. Its counts fit a byte.
 TOTALS_QUERIES = 256
 TOTALS_FILMS = 128
@@ -118,6 +121,22 @@ class _RoughFilms:
         error = 2 * (vectors.shape[1] + 2) * rounding + 10.0**-RANKED_DECIMALS / scale
         return (vectors / lengths[:, None]).astype(np.float32), scale, error
 
+    def peaks(self, directions: np.ndarray) -> np.ndarray:
+        """Per direction, its highest score in each block."""
+        found = np.empty((len(directions), len(self.blocks)), dtype=np.float32)
+        for first in range(0, len(directions), PEAK_QUERIES):
+            columns = directions[first : first + PEAK_QUERIES].T.copy()
+            peaks = np.empty((len(self.blocks), columns.shape[1]), dtype=np.float32)
+            scores = np.empty((BLOCK_FILMS, columns.shape[1]), dtype=np.float32)
+            # NumPy pays per row, so the block is first folded as a few long rows.
+            long_rows = scores.reshape(16, -1)
+            for block, peak in zip(self.blocks[:-1], peaks):
+                np.matmul(block, columns, out=scores)
+                long_rows.max(axis=0).reshape(-1, len(peak)).max(axis=0, out=peak)
+            peaks[-1] = (self.blocks[-1] @ columns).max(axis=0)
+            found[first : first + PEAK_QUERIES] = peaks.T
+        return found
+
 
 def best_matches(queries: pa.Table, films: Films, count: int) -> pa.Table:
     """Each query's ``count`` best films among those that score above its floor."""
@@ -171,9 +190,7 @@ def _contenders(queries: _Queries, rough: _RoughFilms, count: int) -> np.ndarray
     as_bytes = queries.vectors.view(f"V{queries.vectors[0].nbytes}").ravel()
     _, originals, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
     directions, scale, error = rough.scaled(queries.vectors)
-    distinct_peaks = np.empty((len(originals), len(rough.blocks)), dtype=np.float32)
-    for some, peaks in zip(_blocks(directions[originals]), _blocks(distinct_peaks), strict=True):
-        peaks.T[:] = [(block @ some.T).max(axis=0) for block in rough.blocks]
+    distinct_peaks = rough.peaks(directions[originals])
 
     # A peak may belong to an excluded film, so such a block proves nothing about the others.
     doubtful = np.zeros((len(copy_of), len(rough.blocks)), dtype=bool)

@@ -248,3 +248,14 @@ def test_totals_are_exact_at_any_floor_and_stay_within_the_processors_cache(floo
     assert totals["matches"].to_pylist() == (scores > floor).sum(axis=1).tolist()
     assert np.allclose(totals["total"], scores.sum(axis=1, where=scores > floor), 0, 1e-9)
     assert peak < 1.25 * 2**20
+
+
+@pytest.mark.parametrize("film_count", [1, 256, 512, 700])
+def test_the_quick_pass_finds_the_peak_of_every_block_within_its_error(film_count):
+    random = np.random.default_rng(6)
+    vectors, films = random.normal(size=(401, 20)), random.normal(size=(film_count, 20))
+    rough = vector_tasks._RoughFilms(vector_tasks.Films(np.arange(film_count), films))
+    directions, scale, error = rough.scaled(vectors)
+    firsts = np.arange(0, film_count, vector_tasks.BLOCK_FILMS)
+    expected = np.maximum.reduceat(vectors @ films.T, firsts, axis=1) / scale[:, None]
+    assert (np.abs(rough.peaks(directions) - expected) <= error[:, None] / 2).all()
