@@ -95,3 +95,11 @@ def test_ratings_that_carry_a_vector_are_not_sorted(spark, raw_ratings, keep_unk
         predicted.collect(), (expected if keep_unknown else expected.dropna()).collect()
     )
     assert "Sort [film_id" not in executed_plan(predicted)
+
+
+def test_fitted_vectors_get_their_ids_back_without_being_sorted(raw_ratings):
+    codes = factorization._Codes(raw_ratings, "movie_id", ratings_per_code=1000)
+    vectors = codes.encode(raw_ratings, "id").selectExpr("id", "array(float(movie_id)) AS features")
+    decoded = codes.decode(vectors.distinct(), 1).selectExpr("movie_id", "features[0]")
+    assert sorted(decoded.collect()) == [(movie, movie) for movie in range(50)]
+    assert "SortMergeJoin" not in executed_plan(decoded)
