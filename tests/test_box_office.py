@@ -283,3 +283,17 @@ def test_validation_walks_the_trees_once_per_combination_of_bins(spark, monkeypa
     )
     scores = TrainingSet(examples, PROFIT.target).cross_validate([SMALL])
     assert walked == [2 * 5 * 7] * 3 and scores[SMALL] == pytest.approx(0.95)
+
+
+def test_training_reads_the_films_once_to_count_them_and_once_to_learn(spark, workspace, films):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counted = films.mapInArrow(counting, films.schema)
+    run = jobs.train_forest(workspace, counted, REVENUE, [SMALL])
+    assert_same_rows(run.examples.collect(), jobs.split_examples(films, REVENUE).collect())
+    assert rows_read.value == 2 * films.count()
