@@ -5,6 +5,7 @@ Where a function takes ``search``, pass ``approx_top_matches`` to trade exactnes
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,16 @@ def vector_width(vectors: DataFrame) -> int:
     return first[0] if first else 1
 
 
+def of_modelled_films(ratings: DataFrame, film_vectors: DataFrame) -> DataFrame:
+    """The ratings of the films that have a vector.
+
+    If the ratings come straight from ``map_ratings``, Spark applies this to the mapping, and the
+    other ratings never leave that join. On stored ratings it takes a shuffle of its own.
+    """
+    modelled = film_vectors.select("film_id")
+    return join_narrow_lookup(ratings, modelled, "film_id", "left_semi").select(*ratings.columns)
+
+
 def predict_ratings(
     pairs: DataFrame,
     user_vectors: DataFrame,
@@ -168,10 +179,13 @@ def recommend_cold_users(
     ratings: DataFrame, user_vectors: DataFrame, film_vectors: DataFrame
 ) -> DataFrame:
     """Picks for the raters without a vector, taking the films they rated well as their likes."""
+    cold = join_narrow_lookup(ratings, user_vectors.select("user_id"), "user_id", "left_anti")
     # Spark does not split a hot user in a join whose partitioning a later step would reuse.
-    likes = praised(ratings).select("user_id", "film_id").distinct()
-    cold = join_lookup(likes, user_vectors.select("user_id"), "user_id", "left_anti")
-    return recommend_from_likes(cold, film_vectors, key="user_id")
+    # Recomputing the key, as join_lookup does, hides that partitioning.
+    cold = cold.withColumn("user_id", F.greatest("user_id", "user_id"))
+    likes = praised(cold).select("user_id", "film_id").distinct()
+    search = partial(top_matches, distinct_exclusions=True)
+    return recommend_from_likes(likes, film_vectors, key="user_id", search=search)
 
 
 def similar_films(

@@ -51,10 +51,20 @@ DEFAULT_LIMITS = SearchLimits()
 
 
 class FilmSearch:
-    """Film vectors, measured and handed out once for any number of exact searches."""
+    """Film vectors, measured and handed out once for any number of exact searches.
 
-    def __init__(self, films: DataFrame, limits: SearchLimits = DEFAULT_LIMITS):
+    ``distinct_exclusions`` promises that no excluded pair comes twice, which saves a shuffle of the
+    queries. Repeats would not change a result, but all those of a query would meet in one task.
+    """
+
+    def __init__(
+        self,
+        films: DataFrame,
+        limits: SearchLimits = DEFAULT_LIMITS,
+        distinct_exclusions: bool = False,
+    ):
         self._films = films.select("film_id", "features")
+        self._distinct_exclusions = distinct_exclusions
         film_count, size = _measure(films)
         block_bytes = limits.broadcast_bytes
         if size > block_bytes:
@@ -68,7 +78,7 @@ class FilmSearch:
             self._lane_rows = limits.tile_rows
             # Sorted and in double precision, a block can be searched without being copied.
             doubles = self._films.withColumn("features", F.col("features").cast("array<double>"))
-            self._blocks = _packed(doubles, "film_id", self.blocks, "films")
+            self._blocks = _packed(_dealt(doubles, "film_id", self.blocks), "film_id", "films")
 
     def top_matches(
         self,
@@ -89,23 +99,33 @@ class FilmSearch:
         if not self.blocks:
             return local_frame(queries.sparkSession, [], schema)
         if self.blocks == 1:
-            return self._scan_broadcast(self._with_excluded(queries, excluded), task, schema)
+            return self._scan_broadcast(queries, excluded, task, schema)
         return self._scan_blocks(checkpoint(queries), excluded, task, schema)
 
-    def _with_excluded(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    def _with_excluded(
+        self, queries: DataFrame, excluded: DataFrame | None, parts: int
+    ) -> DataFrame:
+        """The queries, each with its list of ``excluded`` films, in so many partitions."""
         if excluded is None:
-            return queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
+            listed = queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
+            return _dealt(listed, "query_id", parts)
         # Keeping only the searched films bounds each list by one id per measured vector.
         searched = join_lookup(excluded, self._films.select("film_id"), "film_id", "left_semi")
-        lists = searched.groupBy("query_id").agg(F.collect_set("film_id").alias("excluded"))
-        return queries.join(lists, "query_id", "left")
+        film_ids = F.collect_set("film_id").alias("excluded")
+        if not self._distinct_exclusions:
+            lists = searched.groupBy("query_id").agg(film_ids)
+            return _dealt(queries.join(lists, "query_id", "left"), "query_id", parts)
+        # With no repeats to drop first, the lists can be gathered and joined where they are needed.
+        # Only a join that is not a broadcast keeps both of its sides in that many partitions.
+        lists = searched.repartition(parts, "query_id").groupBy("query_id").agg(film_ids)
+        return queries.repartition(parts, "query_id").join(lists.hint("merge"), "query_id", "left")
 
     def _scan_blocks(
         self, queries: DataFrame, excluded: DataFrame | None, task: TileTask, schema: str
     ) -> DataFrame:
         cores = queries.sparkSession.sparkContext.defaultParallelism
         lane_count = math.ceil(max(queries.count() / self._lane_rows, cores / self.blocks))
-        lanes = _packed(self._with_excluded(queries, excluded), "query_id", lane_count, "queries")
+        lanes = _packed(self._with_excluded(queries, excluded, lane_count), "query_id", "queries")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -116,7 +136,9 @@ class FilmSearch:
         # This join reads each stored row where it is needed, instead of shuffling copies of it.
         return self._blocks.hint("shuffle_replicate_nl").crossJoin(lanes).mapInArrow(run, schema)
 
-    def _scan_broadcast(self, queries: DataFrame, task: TileTask, schema: str) -> DataFrame:
+    def _scan_broadcast(
+        self, queries: DataFrame, excluded: DataFrame | None, task: TileTask, schema: str
+    ) -> DataFrame:
         shared = self._shared
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +146,7 @@ class FilmSearch:
                 yield from task(pa.table(batch), vector_tasks.Films(*shared.value)).to_batches()
 
         # Queries are few bytes but much work, so they are spread by count rather than by size.
-        spread = queries.repartition(task_count(queries.sparkSession), F.xxhash64("query_id"))
+        spread = self._with_excluded(queries, excluded, task_count(queries.sparkSession))
         return spread.mapInArrow(run, schema)
 
 
@@ -135,13 +157,15 @@ def top_matches(
     above: float = -math.inf,
     excluded: DataFrame | None = None,
     limits: SearchLimits = DEFAULT_LIMITS,
+    distinct_exclusions: bool = False,
 ) -> DataFrame:
     """Exactly each query's ``count`` highest scores strictly ``above`` a threshold.
 
     Returns ``query_id``, ``pick_no``, ``film_id`` and ``score``. Scores are ranked as rounded to
-    nine decimals, ties by lower film id.
+    nine decimals, ties by lower film id. For ``distinct_exclusions``, see :class:`FilmSearch`.
     """
-    return FilmSearch(films, limits).top_matches(queries, count, above, excluded)
+    search = FilmSearch(films, limits, distinct_exclusions)
+    return search.top_matches(queries, count, above, excluded)
 
 
 def approx_top_matches(
@@ -202,10 +226,15 @@ def _with_floor(queries: DataFrame, floor: float) -> DataFrame:
     return queries.select("query_id", "features", F.lit(float(floor)).alias("floor"))
 
 
-def _packed(rows: DataFrame, key: str, parts: int, name: str) -> DataFrame:
-    """The rows dealt out and sorted by ``key``, each part stored as a partition's only value."""
-    dealt = rows.repartitionById(parts, draw_below(parts, "shard", [key])).sortWithinPartitions(key)
-    return checkpoint(dealt.mapInArrow(partial(vector_tasks.pack, name=name), f"{name} binary"))
+def _dealt(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    """The rows dealt out by ``key`` to so many partitions, however few bytes they are."""
+    return rows.repartitionById(parts, draw_below(parts, "shard", [key]))
+
+
+def _packed(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Each partition's rows, sorted by ``key`` and stored as its only value."""
+    parts = rows.sortWithinPartitions(key)
+    return checkpoint(parts.mapInArrow(partial(vector_tasks.pack, name=name), f"{name} binary"))
 
 
 def _measure(films: DataFrame) -> tuple[int, int]:

@@ -104,7 +104,8 @@ def recommend_unseen_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_cold_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five films for each rater whom the stored recommender lacks, from what they rated well."""
     ratings = mapped_ratings(spark, data_dir)
-    return recommend.recommend_cold_users(ratings, *_vectors(spark, data_dir))
+    users, films = _vectors(spark, data_dir)
+    return recommend.recommend_cold_users(recommend.of_modelled_films(ratings, films), users, films)
 
 
 def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
