predict_ratings: drop unpredictable ratings before shuffling

Symptom: predict_ratings wrote and read 185 MB of shuffle for 88 MB of input.
Evidence: 5.0 million ratings were shuffled by movie and 4.5 million by user, although only 1.2 million have both vectors and get a prediction.
Fix: Drop the others early: films without a vector are taken out of the mapping, and a Bloom filter of the stored users (at most 8 MB, skipped above 16 million users) screens ratings where they are read. The joins still decide the result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 191 -> 250 s, shuffle 2.52 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.45 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 337 -> 169 MB; at 6 GB of input CPU 916 -> 672 s, shuffle 15.41 -> 8.87 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.67 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 338 -> 474 MB; with hot keys, at 1 GB of input CPU 252 -> 187 s, shuffle 2.14 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -1,6 +1,6 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.draws import draw_below
@@ -9,6 +9,9 @@ from reelstats.functions.draws import draw_below
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 32
 
+# Spark keeps a Bloom filter within 8 MB. With this many ids, it lets half of all others through.
+MAX_SCREENED_IDS = 16_000_000
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join facts to a lookup table so that adaptive execution can split the facts' hot keys.
@@ -34,6 +37,25 @@ def join_narrow_lookup(
     return join_lookup(facts, lookup, on, how)
 
 
+def screen_by_lookup(facts: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """Drop most facts whose integer id a stored lookup lacks, where they are read.
+
+    No fact with a match is lost, but some without one stay, so an inner join must follow. This is
+    the Bloom filter that Spark adds by itself only to joins with a selectively filtered side.
+    """
+    id_count = lookup.count()
+    if not 0 < id_count <= MAX_SCREENED_IDS:
+        return facts
+    # PySpark has no functions for the two expressions that build and ask the filter.
+    sql = facts.sparkSession._jvm.org.apache.spark.sql
+    expressions, convert = sql.catalyst.expressions, sql.classic.ExpressionUtils
+    hashed = convert.expression(F.xxhash64(F.col(on).cast("bigint"))._jc)
+    gathered = expressions.aggregate.BloomFilterAggregate(hashed, id_count)
+    bloom = lookup.agg(Column(convert.column(gathered)).alias("bloom")).scalar()
+    passes = expressions.BloomFilterMightContain(convert.expression(bloom._jc), hashed)
+    return facts.where(Column(convert.column(passes)))
+
+
 def join_stream_lookup(
     stream: DataFrame,
     lookup: DataFrame,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import backtests, evaluation, factorization, recommend
+from reelstats.operators.joins import screen_by_lookup
 from reelstats.operators.ratings import map_ratings
 from reelstats.operators.requests import liked_films
 from reelstats.operators.user_refit import refit_users
@@ -69,7 +70,10 @@ def refit_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored recommender's prediction for each rating whose user and film it knows."""
-    return recommend.predict_ratings(mapped_ratings(spark, data_dir), *_vectors(spark, data_dir))
+    ratings = mapped_ratings(spark, data_dir)
+    users, films = _vectors(spark, data_dir)
+    screened = screen_by_lookup(recommend.of_modelled_films(ratings, films), users, "user_id")
+    return recommend.predict_ratings(screened, users, films)
 
 
 def rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import recommend, vector_search
+from reelstats.operators import joins, recommend, vector_search
 from reelstats.operators.vector_search import SearchLimits, top_matches
 from reelstats.queries import recommender, recommender_sql
 from reelstats.scratch import checkpoint
@@ -113,3 +113,32 @@ def test_cold_users_picks_with_nulls_repeats_and_empty_tables(spark, tmp_path, e
     data_dir = write_tables(tmp_path, **dict.fromkeys(emptied, ()))
     picks = recommender.recommend_cold_users(spark, data_dir)
     assert_matches_sql(picks, data_dir, recommender_sql.RECOMMEND_COLD_USERS)
+
+
+def test_ratings_without_a_vector_are_not_shuffled_for_a_prediction(spark, tmp_path):
+    predicted = recommender.predict_ratings(spark, write_tables(tmp_path))
+    assert len(predicted.collect()) == 7
+    assert shuffled_rows(predicted, "user_id", "movie_id") == [17]
+    assert shuffled_rows(predicted, "user_id", "film_id") == [7, 7]
+
+
+def test_screening_keeps_every_match_and_few_other_facts(spark, monkeypatch):
+    facts = spark.range(-50_000, 50_000).selectExpr("int(id) AS user_id")
+    lookup = spark.range(-50_000, 50_000, 10).toDF("user_id")
+    kept = joins.screen_by_lookup(facts, lookup, "user_id")
+    assert kept.where("user_id % 10 = 0").count() == 10_000 and kept.count() < 15_000
+    monkeypatch.setattr(joins, "MAX_SCREENED_IDS", 9_999)
+    assert joins.screen_by_lookup(facts, lookup, "user_id").count() == 100_000
+
+
+@pytest.mark.parametrize("emptied", [(), ("raw_ratings",), ("user_factors",), ("item_factors",)])
+def test_predictions_with_nulls_repeats_and_empty_tables(spark, tmp_path, emptied):
+    data_dir = write_tables(tmp_path, **dict.fromkeys(emptied, ()))
+    predicted = recommender.predict_ratings(spark, data_dir)
+    assert_matches_sql(predicted, data_dir, recommender_sql.PREDICT_RATINGS)
+
+
+def test_a_repeated_or_null_film_vector_still_gives_its_rows(spark, tmp_path):
+    vectors = [(11, [1.0, 1.0]), (11, [1.0, 1.0]), (11, None), (None, [1.0, 1.0])]
+    predicted = recommender.predict_ratings(spark, write_tables(tmp_path, item_factors=vectors))
+    assert_same_rows(predicted.collect(), [(1, 11, 4.0, score) for score in (3.0, 3.0, None)])
