@@ -76,6 +76,18 @@ def test_coverage_splits_a_hot_movie(spark):
         assert "movie_id" in split_joins(executed_plan(coverage))
 
 
+def test_a_third_of_all_ratings_without_a_movie_are_kept_and_split(spark):
+    links = spark.range(900).selectExpr("id AS line_no", "id AS movie_id", "id AS film_id")
+    with configured(spark, NOTHING_IS_SMALL):
+        given = skewed_ids(spark, "key").selectExpr(
+            "nullif(key, 7) AS movie_id", "payload AS user_id", "5D AS rating"
+        )
+        kept = ratings.curate_ratings(given, links, links, keep_unmapped=True)
+        totals = kept.agg(F.count("*"), *map(F.max, kept.columns))
+        assert "movie_id" in split_joins(executed_plan(totals))
+        assert totals.collect()[0][0] == given.count()
+
+
 def test_a_film_with_a_third_of_all_credits_is_split(spark):
     crew = F.format_string('[{"job": "Director", "name": "%s"}]', "payload")
     with configured(spark, NOTHING_IS_SMALL):
